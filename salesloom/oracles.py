@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each statement reads the input tables as views named after them and returns
+the same rows as the job of the same name; tests compare the two as bags.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

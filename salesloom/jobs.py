@@ -517,3 +517,39 @@ def jdbc_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_direct_sales_ranges(spark: SparkSession, url: str, table: str, lower: int, upper: int, partitions: int) -> DataFrame:
     """Direct sales read from a database in parallel ranges of transaction_id."""
     return jdbc_source.read_ranges(spark, url, table, "transaction_id", lower, upper, partitions)
+
+
+# Reference SQL (DuckDB) for the jobs defined in this module.
+SORT_ROWS_SQL = """SELECT transaction_id, transaction_date FROM direct_transactions
+ORDER BY transaction_date ASC NULLS LAST"""
+
+PRIMARY_KEY_CHECK_SQL = """WITH d AS (SELECT *, count(*) AS copies FROM direct_transactions GROUP BY ALL),
+p AS (SELECT *, count(*) AS copies FROM products GROUP BY ALL)
+SELECT 'direct_transactions' AS table_name, transaction_id AS key_value, CAST(sum(copies) AS BIGINT) AS row_count,
+  CAST(count(*) AS BIGINT) AS distinct_rows FROM d GROUP BY transaction_id
+HAVING transaction_id IS NULL OR sum(copies) > 1
+UNION ALL
+SELECT 'products', product_id, CAST(sum(copies) AS BIGINT), CAST(count(*) AS BIGINT) FROM p GROUP BY product_id
+HAVING product_id IS NULL OR sum(copies) > 1"""
+
+FEED_DATES_SQL = """SELECT DISTINCT transaction_date AS sales_date, strftime(transaction_date, '%Y-%m-%d') AS iso_text,
+  strftime(transaction_date, '%Y%m%d') AS compact_text, strftime(transaction_date, '%Y%d%m') AS name_text
+FROM direct_transactions WHERE transaction_date IS NOT NULL"""
+
+DATE_SPINE_SQL = """SELECT CAST(generate_series AS DATE) AS sales_date
+FROM generate_series(DATE '2024-06-01', (SELECT max(transaction_date) FROM direct_transactions), INTERVAL 1 DAY)"""
+
+FEED_FILENAME_SQL = """SELECT r.reseller_id, CAST(d.generate_series AS DATE) AS sales_date,
+  'DailySales_' || strftime(d.generate_series, '%Y%d%m') || '_' || CAST(r.reseller_id AS VARCHAR) || '.'
+  || CASE WHEN r.reseller_id % 2 = 0 THEN 'csv' ELSE 'xml' END AS file_name
+FROM (SELECT DISTINCT reseller_id FROM resellers) r,
+     generate_series(DATE '2024-06-01', DATE '2024-06-30', INTERVAL 1 DAY) d"""
+
+LOAD_TIMESTAMP_SQL = "SELECT product_id, TIMESTAMPTZ '2025-06-01 00:00:00+00' AS load_timestamp FROM products"
+
+RESELLER_FROM_FILENAME_SQL = """WITH f AS (SELECT file_path FROM feed_csv_files UNION ALL SELECT file_path FROM feed_xml_files)
+SELECT file_path, regexp_extract(file_path, '[^/]*$') AS imported_file,
+  CAST(split_part(split_part(regexp_extract(file_path, '[^/]*$'), '_', 3), '.', 1) AS INTEGER) AS reseller_id FROM f"""
+
+DIRECT_SALES_SQL = "SELECT * FROM direct_transactions"
+CUSTOMERS_SQL = "SELECT * FROM customers"

@@ -44,3 +44,15 @@ def product_sequence(products: DataFrame) -> DataFrame:
         "city",
         ((F.col("name_pos") - 1) * F.col("_n") + F.col("_pos") + 1).cast("bigint").alias("product_seq"),
     )
+
+
+# Reference SQL (DuckDB) for the catalogue jobs.
+PRODUCT_CITY_CROSS_SQL = """WITH names AS (SELECT row_number() OVER (ORDER BY product_id) AS name_pos, product_name FROM products),
+cities AS (SELECT DISTINCT city FROM products)
+SELECT CAST(name_pos AS BIGINT) AS name_pos, product_name, city FROM names, cities"""
+
+PRODUCT_SEQUENCE_SQL = """WITH names AS (SELECT row_number() OVER (ORDER BY product_id) AS name_pos, product_name FROM products),
+cities AS (SELECT city, row_number() OVER (ORDER BY city) AS city_pos FROM (SELECT DISTINCT city FROM products WHERE city IS NOT NULL)),
+n AS (SELECT count(*) AS k FROM cities)
+SELECT CAST(name_pos AS BIGINT) AS name_pos, CAST(city_pos AS BIGINT) AS city_pos, product_name, city,
+  CAST((name_pos - 1) * k + city_pos AS BIGINT) AS product_seq FROM names, cities, n"""

@@ -39,3 +39,17 @@ def customer_identity_clusters(customers: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+# Reference SQL (DuckDB) for the customer jobs.
+DERIVED_EMAILS_SQL = """SELECT customer_id, email,
+  CASE WHEN strpos(email, '@') > 0 THEN first_name || '.' || last_name || '@' || split_part(email, '@', 2) END AS derived_email
+FROM customers"""
+
+CUSTOMER_EMAIL_AUDIT_SQL = """SELECT customer_id, first_name, last_name, email,
+  CASE WHEN email IS NULL THEN 'missing'
+       WHEN len(string_split(email, '@')) <> 2 OR split_part(email, '@', 1) = '' OR split_part(email, '@', 2) = '' THEN 'malformed'
+       WHEN first_name IS NULL OR last_name IS NULL THEN 'nonstandard'
+       WHEN lower(email) <> lower(trim(first_name) || '.' || trim(last_name) || '@' || split_part(email, '@', 2)) THEN 'nonstandard'
+       ELSE 'ok' END AS status
+FROM (SELECT DISTINCT customer_id, first_name, last_name, email FROM customers)"""

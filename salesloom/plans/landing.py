@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.files import reseller_from_filename
 from salesloom.sources.csv_feed import explode_rows, typed_feed_rows
 from salesloom.schemas import FEED_REQUIRED_COLUMNS
+from salesloom.sources.csv_feed import CSV_FEED_SQL_CTES as _CSV
 
 
 def landed_text_rows(feed_files: DataFrame) -> DataFrame:
@@ -128,3 +129,48 @@ def sample_loaded_rows(feed_files: DataFrame, per_file: int = 5, seed: int = 17)
         F.col("s.r.customer_id").alias("customer_id"),
         F.col("s.r.total_amount").alias("total_amount"),
     )
+
+
+# Reference SQL (DuckDB) for the landing checks, over the input tables.
+
+LANDING_OUTCOMES_SQL = f"""WITH {_CSV}
+SELECT file_path, imported_file, outcome,
+  CASE WHEN outcome = 'skipped' THEN missing_columns ELSE []::VARCHAR[] END AS missing_columns,
+  CAST(CASE WHEN outcome = 'loaded' THEN good_rows ELSE 0 END AS BIGINT) AS rows_loaded
+FROM csv_outcome"""
+
+REQUIRED_COLUMNS_GATE_SQL = f"""WITH {_CSV}
+SELECT file_path, missing_columns, len(missing_columns) = 0 AS accepted FROM csv_outcome"""
+
+REJECT_BAD_FILES_SQL = f"""WITH {_CSV}
+SELECT file_path, CAST(good_rows AS BIGINT) AS good_rows, CAST(bad_rows AS BIGINT) AS bad_rows,
+  bad_rows > 0 OR byte_length = 0 AS rejected
+FROM csv_outcome WHERE len(missing_columns) = 0"""
+
+COERCE_TYPES_SQL = f"""WITH {_CSV}
+SELECT c.file_path, CAST(c.line_number AS INTEGER) AS line_number, transaction_id, reseller_id, quantity,
+  total_amount, transaction_date, customer_id, row_ok
+FROM csv_checked c JOIN csv_outcome o USING (file_path) WHERE len(o.missing_columns) = 0"""
+
+FILE_LINEAGE_SQL = f"""WITH {_CSV}
+SELECT file_path, imported_file, CAST(line_number AS INTEGER) AS line_number FROM csv_split"""
+
+LANDED_TEXT_ROWS_SQL = f"""WITH {_CSV}
+SELECT t_transaction_id AS transaction_id, t_reseller_id AS reseller_id, t_product_name AS product_name,
+  t_quantity AS quantity, t_total_amount AS total_amount, t_order_method AS order_method,
+  t_customer_id AS customer_id, t_city AS city, t_transaction_date AS transaction_date, imported_file
+FROM csv_text"""
+
+RAW_RESELLERSCSV_SQL = f"""WITH {_CSV}
+SELECT reseller_id, transaction_id, t_product_name AS product_name, quantity, total_amount,
+  t_order_method AS order_method, customer_id, t_customer_first_name AS customer_first_name,
+  t_customer_last_name AS customer_last_name, t_city AS city, transaction_date, imported_file,
+  TIMESTAMPTZ '2025-06-01 00:00:00+00' AS load_timestamp
+FROM csv_loaded"""
+
+FEED_RESELLER_MISMATCH_SQL = f"""WITH {_CSV}
+SELECT o.file_path, CAST(split_part(split_part(o.imported_file, '_', 3), '.', 1) AS INTEGER) AS sender,
+  CAST(count(c.line_number) AS BIGINT) AS data_rows,
+  CAST(count(*) FILTER (WHERE c.reseller_id <> CAST(split_part(split_part(o.imported_file, '_', 3), '.', 1) AS INTEGER)) AS BIGINT) AS mismatched_rows
+FROM csv_outcome o LEFT JOIN csv_checked c USING (file_path)
+WHERE o.outcome = 'loaded' GROUP BY o.file_path, o.imported_file"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from salesloom.functions.files import reseller_from_filename
 from salesloom.functions.keys import surrogate_key
 from salesloom.operators.relational import distinct_union, left_join_exact
+from salesloom.sources.csv_feed import CSV_FEED_SQL_CTES as _CSV
+from salesloom.sources.xml_feed import XML_FEED_SQL_CTES as _XML
 
 
 def raw_customers(customers: DataFrame) -> DataFrame:
@@ -135,3 +137,54 @@ __all__ = [
     "staging_order_method",
     "surrogate_keys",
 ]
+
+
+# Reference SQL (DuckDB) for the models, over the input tables.
+
+RAW_CUSTOMERS_SQL = "SELECT customer_id, first_name, last_name, email FROM customers"
+RAW_ORDER_METHODS_SQL = "SELECT order_method_id, order_method_name FROM order_methods"
+RAW_RESELLERS_SQL = "SELECT reseller_id, reseller_name FROM resellers"
+RAW_PRODUCTS_SQL = """SELECT product_id, product_name, price, city,
+  TIMESTAMPTZ '2025-06-01 00:00:00+00' AS load_timestamp FROM products"""
+RAW_TRANSACTIONS_SQL = """SELECT customer_id, product_id, amount, quantity, order_method_id, transaction_date,
+  transaction_id, TIMESTAMPTZ '2025-06-01 00:00:00+00' AS loaded_timestamp
+FROM direct_transactions ORDER BY transaction_date ASC NULLS LAST"""
+STAGING_ORDER_METHOD_SQL = """SELECT order_method_id AS order_method_key, order_method_id, order_method_name
+FROM order_methods"""
+
+_CHANNEL_UNION_CTE = """channel_union AS (
+  SELECT sender AS reseller_id, transaction_id, customer_id FROM csv_loaded
+  UNION SELECT reseller_id, transaction_id, customer_id FROM xml_rows
+  UNION SELECT 0, CAST(NULL AS INTEGER), customer_id FROM customers
+)"""
+
+CHANNEL_UNION_SQL = f"""WITH {_CSV}, {_XML}, {_CHANNEL_UNION_CTE}
+SELECT * FROM channel_union"""
+
+SURROGATE_KEY_SQL = f"""WITH {_CSV}, {_XML}, {_CHANNEL_UNION_CTE}
+SELECT reseller_id, customer_id,
+  md5(CAST(reseller_id AS VARCHAR) || '-' || coalesce(customer_id, '_dbt_utils_surrogate_key_null_')) AS customer_key
+FROM (SELECT DISTINCT reseller_id, customer_id FROM channel_union)"""
+
+STAGING_CUSTOMERS_SQL = f"""WITH {_CSV}, {_XML}, {_CHANNEL_UNION_CTE}
+SELECT md5(CAST(u.reseller_id AS VARCHAR) || '-' || coalesce(u.customer_id, '_dbt_utils_surrogate_key_null_')) AS customer_key,
+  u.reseller_id, u.transaction_id, u.customer_id
+FROM channel_union u LEFT JOIN customers c ON u.customer_id = c.customer_id"""
+
+CUSTOMER_KEY_MULTIPLICITY_SQL = f"""WITH {_CSV}, {_XML}, {_CHANNEL_UNION_CTE},
+staged AS (
+  SELECT md5(CAST(u.reseller_id AS VARCHAR) || '-' || coalesce(u.customer_id, '_dbt_utils_surrogate_key_null_')) AS customer_key,
+    u.reseller_id, u.transaction_id, u.customer_id
+  FROM channel_union u LEFT JOIN customers c ON u.customer_id = c.customer_id
+)
+SELECT customer_key, any_value(reseller_id) AS reseller_id, any_value(customer_id) AS customer_id,
+  CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT transaction_id) AS BIGINT) AS sales
+FROM staged GROUP BY customer_key"""
+
+CUSTOMER_LEFT_JOIN_SQL = f"""WITH {_CSV}
+SELECT l.imported_file, l.transaction_id, l.customer_id, c.first_name, c.last_name, c.email
+FROM csv_loaded l LEFT JOIN customers c ON l.customer_id = c.customer_id"""
+
+XML_FEED_EXTRACT_SQL = f"""WITH {_XML}
+SELECT reseller_id, transaction_id, customer_id, product_name, order_method_id, quantity, total_amount, city,
+  transaction_date, create_date, imported_file FROM xml_rows"""

@@ -9,6 +9,8 @@ from salesloom.functions.dates import CALENDAR_START, date_spine
 from salesloom.functions.files import file_day, reseller_from_filename
 from salesloom.functions.keys import surrogate_key
 from salesloom.operators.relational import broadcast_if_small, latest_per_key, top_n_per_group
+from salesloom.sources.csv_feed import CSV_FEED_SQL_CTES as _CSV
+from salesloom.sources.xml_feed import XML_FEED_SQL_CTES as _XML
 
 # Catalogue-sized inputs (products, order methods) are broadcast up to this many rows.
 SMALL_TABLE_ROWS = 2_000_000
@@ -482,3 +484,156 @@ def daily_demand_forecast(fact: DataFrame, horizon: int = 28, window_days: int =
         "forecast_date",
         F.round(F.col("level") * F.coalesce("factor", F.lit(0.0)), 4).cast("double").alias("forecast_units"),
     )
+
+
+# Reference SQL (DuckDB) for the sales jobs, over the input tables.
+_FEED_CURRENT_CTE = """feed_all AS (
+  SELECT sender AS reseller_id, transaction_id, 'csv' AS channel, customer_id, t_product_name AS product_name,
+    quantity, total_amount,
+    CASE WHEN regexp_full_match(t_order_method, '[+-]?[0-9]+') THEN TRY_CAST(t_order_method AS INTEGER) END AS order_method_id,
+    t_city AS city, transaction_date, imported_file, received_at, file_path
+  FROM csv_loaded
+  UNION ALL
+  SELECT reseller_id, transaction_id, 'xml', customer_id, product_name, quantity, total_amount, order_method_id,
+    city, transaction_date, imported_file, received_at, file_path
+  FROM xml_rows
+),
+feed_current AS (
+  SELECT reseller_id, transaction_id, unnest(arg_max(
+    {'channel': channel, 'customer_id': customer_id, 'product_name': product_name, 'quantity': quantity,
+     'total_amount': total_amount, 'order_method_id': order_method_id, 'city': city,
+     'transaction_date': transaction_date, 'imported_file': imported_file, 'received_at': received_at},
+    {'r': received_at, 'f': file_path}))
+  FROM feed_all GROUP BY reseller_id, transaction_id
+),
+fact AS (
+  SELECT 'direct' AS channel, CAST(0 AS BIGINT) AS reseller_id, CAST(d.transaction_id AS BIGINT) AS transaction_id,
+    lower(d.customer_id) AS customer_id, p.product_name, d.quantity, d.amount, d.order_method_id, d.transaction_date
+  FROM (SELECT DISTINCT * FROM direct_transactions) d LEFT JOIN products p USING (product_id)
+  UNION ALL
+  SELECT channel, CAST(reseller_id AS BIGINT), CAST(transaction_id AS BIGINT), lower(customer_id), product_name,
+    quantity, total_amount, order_method_id, transaction_date
+  FROM feed_current
+)"""
+
+_WITH_FACT = f"WITH {_CSV}, {_XML}, {_FEED_CURRENT_CTE}"
+
+FEED_CURRENT_SQL = f"""{_WITH_FACT}
+SELECT reseller_id, transaction_id, channel, customer_id, product_name, quantity, total_amount, order_method_id,
+  city, transaction_date, imported_file, received_at FROM feed_current"""
+
+CHANNEL_SALES_FACT_SQL = f"""{_WITH_FACT}
+SELECT channel, reseller_id, transaction_id, customer_id,
+  md5(CAST(reseller_id AS VARCHAR) || '-' || coalesce(customer_id, '_dbt_utils_surrogate_key_null_')) AS customer_key,
+  product_name, quantity, amount, order_method_id, transaction_date FROM fact"""
+
+DAILY_RESELLER_REVENUE_SQL = f"""{_WITH_FACT}
+SELECT reseller_id, transaction_date AS sales_date, CAST(count(*) AS BIGINT) AS sale_count,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS revenue, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM fact WHERE transaction_date IS NOT NULL GROUP BY reseller_id, transaction_date"""
+
+PRODUCT_SALES_RANKING_SQL = f"""{_WITH_FACT},
+monthly AS (
+  SELECT date_trunc('month', transaction_date)::DATE AS month, product_name,
+    CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS revenue, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+  FROM fact WHERE product_name IS NOT NULL AND transaction_date IS NOT NULL GROUP BY ALL
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, product_name, revenue, units FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, product_name ASC) AS rank FROM monthly)
+WHERE rank <= 10"""
+
+ORDER_METHOD_MIX_SQL = f"""{_WITH_FACT},
+counts AS (SELECT channel, order_method_id, count(*) AS sale_count FROM fact GROUP BY ALL),
+names AS (SELECT order_method_id, min(order_method_name) AS order_method_name FROM order_methods GROUP BY ALL)
+SELECT c.channel, c.order_method_id, n.order_method_name, CAST(c.sale_count AS BIGINT) AS sale_count,
+  CAST(c.sale_count AS DOUBLE) / sum(c.sale_count) OVER (PARTITION BY c.channel) AS share
+FROM counts c LEFT JOIN names n ON c.order_method_id = n.order_method_id"""
+
+UNKNOWN_CUSTOMER_SALES_SQL = f"""{_WITH_FACT},
+known AS (SELECT DISTINCT lower(customer_id) AS customer_id FROM customers WHERE customer_id IS NOT NULL)
+SELECT channel, CAST(count(*) AS BIGINT) AS sales,
+  CAST(count(*) FILTER (WHERE f.customer_id IS NULL) AS BIGINT) AS null_customer,
+  CAST(count(*) FILTER (WHERE f.customer_id IS NOT NULL AND k.customer_id IS NULL) AS BIGINT) AS unknown_customer
+FROM fact f LEFT JOIN known k ON f.customer_id = k.customer_id GROUP BY channel"""
+
+CUSTOMER_CHANNEL_PROFILE_SQL = f"""{_WITH_FACT},
+known AS (SELECT DISTINCT lower(customer_id) AS customer_id FROM customers WHERE customer_id IS NOT NULL)
+SELECT f.customer_id, CAST(count(*) AS BIGINT) AS sale_count, CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS total_amount,
+  CAST(count(DISTINCT channel) AS INTEGER) AS channels, min(transaction_date) AS first_sale,
+  max(transaction_date) AS last_sale, bool_or(k.customer_id IS NOT NULL) AS is_known
+FROM fact f LEFT JOIN known k ON f.customer_id = k.customer_id
+WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id"""
+
+RESELLER_COMMISSION_SQL = f"""{_WITH_FACT},
+monthly AS (
+  SELECT CAST(reseller_id AS BIGINT) AS reseller_id, date_trunc('month', transaction_date)::DATE AS month,
+    CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue
+  FROM feed_current WHERE transaction_date IS NOT NULL GROUP BY ALL
+),
+rates AS (SELECT reseller_id, max(commission_pct) AS commission_pct, min(trim(reseller_name)) AS reseller_name
+          FROM resellers GROUP BY reseller_id)
+SELECT m.reseller_id, m.month, r.reseller_name, m.revenue, r.commission_pct,
+  CAST(round(m.revenue * r.commission_pct, 2) AS DECIMAL(22,2)) AS commission
+FROM monthly m LEFT JOIN rates r USING (reseller_id)"""
+
+CSV_FEED_ROWS_SQL = f"""{_WITH_FACT}
+SELECT transaction_id, reseller_id, product_name, quantity, total_amount, CAST(order_method_id AS VARCHAR) AS order_method,
+  customer_id, city, transaction_date
+FROM feed_current WHERE channel = 'csv' AND transaction_date IS NOT NULL"""
+
+RESELLER_SEQUENCE_SQL = f"""{_WITH_FACT}
+SELECT reseller_id, transaction_id, transaction_date,
+  CAST(row_number() OVER (PARTITION BY reseller_id ORDER BY transaction_date ASC NULLS LAST, transaction_id) - 1 AS BIGINT) AS sequence_id
+FROM feed_current"""
+
+PRODUCT_LOOKUP_SQL = """SELECT d.transaction_id, d.product_id, d.quantity, p.product_name, p.price
+FROM direct_transactions d JOIN products p USING (product_id)"""
+
+LINE_AMOUNT_SQL = """SELECT d.transaction_id, p.price, d.quantity, CAST(p.price * d.quantity AS DECIMAL(12,2)) AS line_amount
+FROM direct_transactions d JOIN products p USING (product_id)"""
+
+AMOUNT_CONSISTENCY_SQL = """SELECT transaction_id, product_id, quantity, amount, expected_amount,
+  CAST(amount - expected_amount AS DECIMAL(13,2)) AS difference FROM (
+  SELECT d.transaction_id, d.product_id, d.quantity, d.amount, CAST(p.price * d.quantity AS DECIMAL(12,2)) AS expected_amount
+  FROM (SELECT DISTINCT * FROM direct_transactions) d JOIN products p USING (product_id))
+WHERE amount IS NOT NULL AND expected_amount IS NOT NULL AND amount <> expected_amount"""
+
+DIRECT_SALES_QUARANTINE_SQL = """WITH rows AS (SELECT DISTINCT * FROM direct_transactions),
+holders AS (SELECT transaction_id, count(*) AS n FROM rows GROUP BY transaction_id)
+SELECT r.transaction_id, r.customer_id, r.product_id, r.amount, r.quantity, r.transaction_date,
+  CASE WHEN h.n >= 2 THEN 'key_collision'
+       WHEN r.product_id IS NULL OR p.product_id IS NULL THEN 'unknown_product'
+       WHEN r.transaction_date IS NULL THEN 'no_date' ELSE 'clean' END AS status
+FROM rows r LEFT JOIN holders h USING (transaction_id)
+LEFT JOIN (SELECT DISTINCT product_id FROM products) p ON r.product_id = p.product_id"""
+
+DUPLICATE_DELIVERIES_SQL = """WITH files AS (
+  SELECT regexp_extract(file_path, '[^/]*$') AS imported_file, received_at, content FROM feed_csv_files
+  UNION ALL SELECT regexp_extract(file_path, '[^/]*$'), received_at, content FROM feed_xml_files)
+SELECT imported_file, CAST(count(*) AS BIGINT) AS deliveries, CAST(count(DISTINCT content) AS BIGINT) AS distinct_contents,
+  min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM files GROUP BY imported_file HAVING count(*) > 1"""
+
+LATE_FEED_ROWS_SQL = f"""WITH {_CSV}, {_XML},
+feed AS (
+  SELECT 'csv' AS channel, imported_file, transaction_id, transaction_date FROM csv_loaded
+  UNION ALL SELECT 'xml', imported_file, transaction_id, transaction_date FROM xml_rows)
+SELECT channel, imported_file, transaction_id, transaction_date, file_day,
+  CAST(file_day - transaction_date AS INTEGER) AS lag_days
+FROM (SELECT *, TRY_CAST(try_strptime(split_part(imported_file, '_', 2), '%Y%d%m') AS DATE) AS file_day FROM feed)
+WHERE transaction_date IS NOT NULL AND transaction_date < file_day"""
+
+CALENDAR_SEMI_JOIN_SQL = f"""WITH {_XML}
+SELECT imported_file, reseller_id, transaction_id, transaction_date FROM xml_rows
+WHERE transaction_date >= DATE '2024-06-01' AND transaction_date <= (SELECT max(transaction_date) FROM xml_rows)"""
+
+DENSE_DAILY_BUCKETS_SQL = f"""WITH {_CSV},
+sales AS (SELECT CAST(sender AS BIGINT) AS reseller_id, transaction_date AS sales_date, total_amount FROM csv_loaded),
+spine AS (
+  SELECT r.reseller_id, CAST(d.generate_series AS DATE) AS sales_date
+  FROM (SELECT DISTINCT reseller_id FROM resellers WHERE reseller_id % 2 = 0) r,
+       generate_series(DATE '2024-06-01', (SELECT max(sales_date) FROM sales), INTERVAL 1 DAY) d)
+SELECT s.reseller_id, s.sales_date, CAST(count(x.sales_date) AS BIGINT) AS sale_count,
+  CAST(coalesce(sum(x.total_amount), 0) AS DECIMAL(22,2)) AS amount_total
+FROM spine s LEFT JOIN sales x ON s.reseller_id = x.reseller_id AND s.sales_date = x.sales_date
+GROUP BY s.reseller_id, s.sales_date"""

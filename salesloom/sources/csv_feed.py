@@ -28,8 +28,10 @@ from salesloom.schemas import (
     MAX_TEXT_LENGTH,
 )
 
-# One CSV field: a quoted field (doubled quotes inside) or a run of non-commas.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its separating comma: a quoted field (doubled quotes
+# inside) or a run of non-commas. Lines get a leading comma so that every
+# field, including an empty first one, is a non-empty match.
+_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 _UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 
 BOUND_COLUMNS = FEED_REQUIRED_COLUMNS + FEED_OPTIONAL_COLUMNS
@@ -37,7 +39,7 @@ BOUND_COLUMNS = FEED_REQUIRED_COLUMNS + FEED_OPTIONAL_COLUMNS
 
 def split_csv_line(line: Column) -> Column:
     """Split one CSV line into its unquoted field texts (array<string>)."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
@@ -242,3 +244,100 @@ def typed_feed_rows_with_origin(feed_files: DataFrame) -> DataFrame:
         F.col("r.transaction_date").alias("transaction_date"),
         "imported_file",
     )
+
+
+# Reference SQL (DuckDB) for the parsed CSV feed: one row per data line of
+# every .csv file with its bound text, typed values and row_ok, and one row
+# per file with its verdict. Other reference queries build on these CTEs.
+CSV_FEED_SQL_CTES = r"""
+csv_files AS (
+  SELECT file_path, received_at, content, regexp_extract(file_path, '[^/]*$') AS imported_file
+  FROM feed_csv_files
+  WHERE ends_with(regexp_extract(file_path, '[^/]*$'), '.csv')
+),
+csv_lines AS (
+  SELECT file_path, received_at, imported_file, strlen(content) AS byte_length,
+         string_split_regex(regexp_replace(content, '(\r?\n|\r)$', ''), '\r?\n') AS lines
+  FROM csv_files
+),
+csv_header AS (
+  SELECT *,
+    CASE WHEN lines[1] = '' THEN []::VARCHAR[] ELSE
+    list_transform(regexp_extract_all(',' || lines[1], ',("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) END AS header
+  FROM csv_lines
+),
+csv_split AS (
+  SELECT file_path, received_at, imported_file, header, i AS line_number, lines[i + 1] AS line
+  FROM (SELECT *, unnest(range(1, len(lines))) AS i FROM csv_header)
+  WHERE lines[i + 1] <> ''
+),
+csv_fields AS (
+  SELECT *, list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END) AS fields
+  FROM csv_split
+),
+csv_text AS (
+  SELECT file_path, received_at, imported_file, line_number,
+    nullif(fields[list_position(header, 'transaction_id')], '') AS t_transaction_id,
+    nullif(fields[list_position(header, 'reseller_id')], '') AS t_reseller_id,
+    nullif(fields[list_position(header, 'product_name')], '') AS t_product_name,
+    nullif(fields[list_position(header, 'quantity')], '') AS t_quantity,
+    nullif(fields[list_position(header, 'total_amount')], '') AS t_total_amount,
+    nullif(fields[list_position(header, 'order_method')], '') AS t_order_method,
+    nullif(fields[list_position(header, 'customer_id')], '') AS t_customer_id,
+    nullif(fields[list_position(header, 'city')], '') AS t_city,
+    nullif(fields[list_position(header, 'transaction_date')], '') AS t_transaction_date,
+    nullif(fields[list_position(header, 'customer_first_name')], '') AS t_customer_first_name,
+    nullif(fields[list_position(header, 'customer_last_name')], '') AS t_customer_last_name
+  FROM csv_fields
+),
+csv_typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(t_transaction_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+         THEN TRY_CAST(trunc(TRY_CAST(t_transaction_id AS DECIMAL(38,18))) AS INTEGER) END AS transaction_id,
+    CASE WHEN regexp_full_match(t_reseller_id, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+         THEN TRY_CAST(trunc(TRY_CAST(t_reseller_id AS DECIMAL(38,18))) AS INTEGER) END AS reseller_id,
+    CASE WHEN regexp_full_match(t_quantity, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+         THEN TRY_CAST(trunc(TRY_CAST(t_quantity AS DECIMAL(38,18))) AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(t_total_amount, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+         THEN TRY_CAST(round(TRY_CAST(t_total_amount AS DECIMAL(38,18)), 2) AS DECIMAL(12,2)) END AS total_amount,
+    CASE WHEN regexp_full_match(t_transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(t_transaction_date AS DATE) END AS transaction_date,
+    CASE WHEN regexp_full_match(t_customer_id, '[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}')
+         THEN lower(t_customer_id) END AS customer_id
+  FROM csv_text
+),
+csv_checked AS (
+  SELECT *,
+    transaction_id IS NOT NULL AND reseller_id IS NOT NULL AND quantity IS NOT NULL
+    AND (t_total_amount IS NULL OR total_amount IS NOT NULL)
+    AND (t_transaction_date IS NULL OR transaction_date IS NOT NULL)
+    AND (t_customer_id IS NULL OR customer_id IS NOT NULL)
+    AND coalesce(length(t_product_name) <= 255, true) AND coalesce(length(t_order_method) <= 255, true)
+    AND coalesce(length(t_city) <= 255, true) AND coalesce(length(t_customer_first_name) <= 255, true)
+    AND coalesce(length(t_customer_last_name) <= 255, true) AS row_ok
+  FROM csv_typed
+),
+csv_verdict AS (
+  SELECT h.file_path, h.imported_file, h.received_at, h.byte_length,
+    list_filter(['transaction_id', 'reseller_id', 'product_name', 'quantity', 'total_amount',
+                 'order_method', 'customer_id', 'city', 'transaction_date'],
+                lambda c: NOT list_contains(h.header, c)) AS missing_columns,
+    coalesce(s.good_rows, 0) AS good_rows, coalesce(s.bad_rows, 0) AS bad_rows
+  FROM csv_header h LEFT JOIN (
+    SELECT file_path, count(*) FILTER (WHERE row_ok) AS good_rows, count(*) FILTER (WHERE NOT row_ok) AS bad_rows
+    FROM csv_checked GROUP BY file_path) s USING (file_path)
+),
+csv_outcome AS (
+  SELECT *, CASE WHEN len(missing_columns) > 0 THEN 'skipped'
+                 WHEN byte_length = 0 OR bad_rows > 0 THEN 'failed' ELSE 'loaded' END AS outcome
+  FROM csv_verdict
+),
+csv_loaded AS (
+  SELECT c.*, CAST(split_part(split_part(c.imported_file, '_', 3), '.', 1) AS INTEGER) AS sender
+  FROM csv_checked c JOIN csv_outcome o USING (file_path) WHERE o.outcome = 'loaded'
+)
+"""

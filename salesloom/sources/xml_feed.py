@@ -109,3 +109,52 @@ def xml_feed_rows(xml_files: DataFrame, keep_origin: bool = False) -> DataFrame:
 def malformed_files(xml_files: DataFrame) -> DataFrame:
     """Files that are not well-formed XML: ``file_path``, ``imported_file``, ``received_at``."""
     return xml_files.where(~F.col("well_formed")).select("file_path", "imported_file", "received_at")
+
+
+# Reference SQL (DuckDB) for XML feed rows. It reads the documents the feed
+# writer produces (one transaction element per block, fixed element names)
+# by pattern, and treats a document as well-formed when it closes its root
+# element and every opened transaction closes; other reference queries build
+# on these CTEs.
+XML_FEED_SQL_CTES = r"""
+xml_files AS (
+  SELECT file_path, received_at, content, regexp_extract(file_path, '[^/]*$') AS imported_file
+  FROM feed_xml_files
+  WHERE ends_with(regexp_extract(file_path, '[^/]*$'), '.xml')
+    AND regexp_matches(content, '</transactions>\s*$')
+    AND len(regexp_extract_all(content, '<transaction ')) = len(regexp_extract_all(content, '</transaction>'))
+),
+xml_blocks AS (
+  SELECT file_path, received_at, imported_file,
+         unnest(regexp_extract_all(content, '<transaction [^>]*>(?s:.*?)</transaction>')) AS block
+  FROM xml_files
+),
+xml_text AS (
+  SELECT file_path, received_at, imported_file,
+    nullif(regexp_extract(block, 'date="([^"]*)"', 1), '') AS a_date,
+    nullif(regexp_extract(block, 'resellerId="([^"]*)"', 1), '') AS a_reseller,
+    nullif(regexp_extract(block, '<transactionId>([^<]*)</transactionId>', 1), '') AS e_tid,
+    nullif(regexp_extract(block, '<productName>([^<]*)</productName>', 1), '') AS e_product,
+    nullif(regexp_extract(block, '<orderMethod>([^<]*)</orderMethod>', 1), '') AS e_method,
+    nullif(regexp_extract(block, '<quantity>([^<]*)</quantity>', 1), '') AS e_quantity,
+    nullif(regexp_extract(block, '<totalAmount>([^<]*)</totalAmount>', 1), '') AS e_amount,
+    nullif(regexp_extract(block, '<customer_id>([^<]*)</customer_id>', 1), '') AS e_customer,
+    nullif(regexp_extract(block, '<createDate>([^<]*)</createDate>', 1), '') AS e_create,
+    nullif(regexp_extract(block, '<city>([^<]*)</city>', 1), '') AS e_city
+  FROM xml_blocks
+),
+xml_rows AS (
+  SELECT file_path, received_at, imported_file,
+    TRY_CAST(a_reseller AS INTEGER) AS reseller_id,
+    TRY_CAST(e_tid AS INTEGER) AS transaction_id,
+    lower(e_customer) AS customer_id,
+    replace(replace(replace(replace(replace(e_product, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') AS product_name,
+    TRY_CAST(e_method AS INTEGER) AS order_method_id,
+    TRY_CAST(e_quantity AS INTEGER) AS quantity,
+    TRY_CAST(round(TRY_CAST(e_amount AS DECIMAL(38,18)), 2) AS DECIMAL(12,2)) AS total_amount,
+    replace(replace(replace(replace(replace(e_city, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&apos;', ''''), '&amp;', '&') AS city,
+    TRY_CAST(strptime(a_date, '%Y%m%d') AS DATE) AS transaction_date,
+    TRY_CAST(strptime(e_create, '%Y%m%d') AS DATE) AS create_date
+  FROM xml_text
+)
+"""

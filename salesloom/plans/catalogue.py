@@ -48,7 +48,7 @@ def product_sequence(products: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) for the catalogue jobs.
 PRODUCT_CITY_CROSS_SQL = """WITH names AS (SELECT row_number() OVER (ORDER BY product_id) AS name_pos, product_name FROM products),
-cities AS (SELECT DISTINCT city FROM products)
+cities AS (SELECT DISTINCT city FROM products WHERE city IS NOT NULL)
 SELECT CAST(name_pos AS BIGINT) AS name_pos, product_name, city FROM names, cities"""
 
 PRODUCT_SEQUENCE_SQL = """WITH names AS (SELECT row_number() OVER (ORDER BY product_id) AS name_pos, product_name FROM products),

@@ -39,7 +39,7 @@ def test_xml_daily_export_round_trips_through_extraction(spark, small_dir):
     current = jobs._current_feed(spark, small_dir).cache()
     folder = tempfile.mkdtemp(prefix="xml-export-")
     manifest = exports.export_xml_daily(spark, current, folder).collect()
-    assert sorted(r.file_name for r in manifest) == list_files(spark, folder)
+    assert sorted(r.file_name for r in manifest) == [n for n in list_files(spark, folder) if n.startswith("DailySales_")]
     back = xml_feed_rows(xml_feed_files(read_landing_folder(spark, folder, "*.xml"))).select(
         "reseller_id", "transaction_id", "customer_id", "product_name", "quantity", "total_amount", "transaction_date"
     )

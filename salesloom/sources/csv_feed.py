@@ -100,7 +100,7 @@ def csv_feed_files(files: DataFrame) -> DataFrame:
       column is missing, ``failed`` when the file is empty or any row fails to
       convert, ``loaded`` otherwise.
     """
-    named = files.select(
+    named = spread_files(files).select(
         "file_path",
         "received_at",
         "content",
@@ -165,6 +165,21 @@ def csv_feed_files(files: DataFrame) -> DataFrame:
     )
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Spread landed files over the cluster's cores before parsing them.
+
+    Parsing costs far more than reading, and a file table stored in a few
+    large row groups would otherwise be parsed by a few tasks. When the input
+    has fewer partitions than the default parallelism, files are hash
+    partitioned by path across that many tasks; a wide input is left as it
+    is, so large tables add no shuffle.
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target, "file_path")
+    return files
+
+
 def _once(df: DataFrame, keep: list, *computed: Column) -> DataFrame:
     """Select ``keep`` plus ``computed``, evaluating ``computed`` once per row.
 

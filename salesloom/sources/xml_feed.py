@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.dates import parse_compact_date
 from salesloom.functions.files import base_name
+from salesloom.sources.csv_feed import spread_files
 from salesloom.functions.numbers import money_from_text
 from salesloom.schemas import XML_CORRUPT_COLUMN, XML_DOCUMENT_SCHEMA
 
@@ -57,7 +58,7 @@ def xml_feed_files(files: DataFrame) -> DataFrame:
     ``well_formed`` and ``transactions`` (array of typed sale structs; empty
     when the document is not well-formed).
     """
-    named = files.select(
+    named = spread_files(files).select(
         "file_path",
         "received_at",
         "content",

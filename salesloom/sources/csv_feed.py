@@ -172,8 +172,10 @@ def spread_files(files: DataFrame) -> DataFrame:
     large row groups would otherwise be parsed by a few tasks. When the input
     has fewer partitions than the default parallelism, files are hash
     partitioned by path across that many tasks; a wide input is left as it
-    is, so large tables add no shuffle.
+    is, so large tables add no shuffle. Streaming frames are left alone.
     """
+    if files.isStreaming:
+        return files
     target = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < target:
         return files.repartition(target, "file_path")

@@ -78,8 +78,13 @@ def csv_daily_files(current_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def export_csv_daily(spark: SparkSession, current_feed: DataFrame, folder: str) -> DataFrame:
-    """Write the CSV daily files into ``folder`` and return their manifest."""
-    manifest, rows = csv_daily_files(current_feed)
+    """Write the CSV daily files into ``folder`` and return their manifest.
+
+    The channel's sales are checkpointed once; the manifest and the written
+    rows both read that copy instead of merging the feeds twice.
+    """
+    sales = current_feed.where(F.col("channel") == "csv").checkpoint()
+    manifest, rows = csv_daily_files(sales)
     manifest = manifest.checkpoint()
     empty = manifest.where(F.col("row_count") == 0).select("file_name")
     write_named_csv_files(
@@ -117,6 +122,8 @@ def xml_daily_files(current_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def export_xml_daily(spark: SparkSession, current_feed: DataFrame, folder: str) -> DataFrame:
     """Write the XML daily documents into ``folder`` and return their manifest."""
-    manifest, records = xml_daily_files(current_feed)
+    sales = current_feed.where(F.col("channel") == "xml").checkpoint()
+    manifest, records = xml_daily_files(sales)
+    manifest = manifest.checkpoint()
     write_named_xml_files(spark, records, "file_name", ["transactionId"], folder, "transactions", "transaction")
     return manifest

@@ -637,3 +637,65 @@ SELECT s.reseller_id, s.sales_date, CAST(count(x.sales_date) AS BIGINT) AS sale_
   CAST(coalesce(sum(x.total_amount), 0) AS DECIMAL(22,2)) AS amount_total
 FROM spine s LEFT JOIN sales x ON s.reseller_id = x.reseller_id AND s.sales_date = x.sales_date
 GROUP BY s.reseller_id, s.sales_date"""
+
+FEED_COMPLETENESS_SQL = f"""WITH {_CSV},
+named AS (
+  SELECT file_path, received_at, outcome, imported_file,
+    regexp_extract(imported_file, '^DailySales_([0-9]{{8}})_([0-9]+)\\.csv$', 2) AS rid,
+    CASE WHEN regexp_full_match(split_part(imported_file, '_', 2), '[0-9]{{8}}')
+         THEN TRY_CAST(try_strptime(split_part(imported_file, '_', 2), '%Y%d%m') AS DATE) END AS sales_date
+  FROM csv_outcome
+),
+exact AS (
+  SELECT *, CAST(rid AS BIGINT) AS reseller_id FROM named
+  WHERE rid <> '' AND sales_date IS NOT NULL
+    AND imported_file = 'DailySales_' || strftime(sales_date, '%Y%d%m') || '_' || CAST(CAST(rid AS BIGINT) AS VARCHAR) || '.csv'
+),
+stats AS (
+  SELECT reseller_id, sales_date, count(*) AS deliveries, min(received_at) AS first_received_at,
+    arg_max(outcome, {{'r': received_at, 'f': file_path}}) AS latest_outcome
+  FROM exact GROUP BY ALL
+),
+spine AS (
+  SELECT r.reseller_id, CAST(d.generate_series AS DATE) AS sales_date
+  FROM (SELECT DISTINCT reseller_id FROM resellers WHERE reseller_id % 2 = 0) r,
+       generate_series(DATE '2024-06-01', (SELECT max(sales_date) FROM named), INTERVAL 1 DAY) d
+)
+SELECT s.reseller_id, s.sales_date, CAST(coalesce(t.deliveries, 0) AS BIGINT) AS deliveries,
+  t.first_received_at, t.latest_outcome
+FROM spine s LEFT JOIN stats t USING (reseller_id, sales_date)"""
+
+CSV_DAILY_EXPORT_SQL = f"""{_WITH_FACT},
+sales AS (SELECT * FROM feed_current WHERE channel = 'csv' AND transaction_date IS NOT NULL),
+spine AS (
+  SELECT r.reseller_id, CAST(d.generate_series AS DATE) AS sales_date
+  FROM (SELECT DISTINCT reseller_id FROM sales) r,
+       generate_series(DATE '2024-06-01', (SELECT max(transaction_date) FROM sales), INTERVAL 1 DAY) d
+),
+counts AS (SELECT reseller_id, transaction_date AS sales_date, count(*) AS n FROM sales GROUP BY ALL)
+SELECT 'DailySales_' || strftime(s.sales_date, '%Y%d%m') || '_' || CAST(s.reseller_id AS VARCHAR) || '.csv' AS file_name,
+  CAST(s.reseller_id AS INTEGER) AS reseller_id, s.sales_date, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM spine s LEFT JOIN counts c USING (reseller_id, sales_date)"""
+
+XML_DAILY_EXPORT_SQL = f"""{_WITH_FACT}
+SELECT 'DailySales_' || strftime(transaction_date, '%Y%d%m') || '_' || CAST(reseller_id AS VARCHAR) || '.xml' AS file_name,
+  CAST(reseller_id AS INTEGER) AS reseller_id, transaction_date AS sales_date, CAST(count(*) AS BIGINT) AS row_count
+FROM feed_current WHERE channel = 'xml' AND transaction_date >= DATE '2024-06-01' GROUP BY ALL"""
+
+XML_FEED_RECORDS_SQL = f"""{_WITH_FACT}
+SELECT strftime(transaction_date, '%Y%m%d') AS _date, reseller_id AS _resellerId, transaction_id AS transactionId,
+  product_name AS productName, order_method_id AS orderMethod, quantity, total_amount AS totalAmount,
+  {{'customer_id': customer_id}} AS customer, strftime(transaction_date, '%Y%m%d') AS createDate, city
+FROM feed_current WHERE channel = 'xml' AND transaction_date IS NOT NULL"""
+
+DAILY_REVENUE_STREAM_SQL = f"""WITH {_CSV}, {_XML},
+rows AS (
+  SELECT sender AS reseller_id, transaction_date, total_amount, received_at FROM csv_loaded
+  UNION ALL SELECT reseller_id, transaction_date, total_amount, received_at FROM xml_rows
+)
+SELECT reseller_id, transaction_date AS sales_date, CAST(count(*) AS BIGINT) AS sale_count,
+  CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue
+FROM rows
+WHERE transaction_date IS NOT NULL
+  AND transaction_date >= CAST(timezone('UTC', received_at) AS DATE) - 7
+GROUP BY ALL"""

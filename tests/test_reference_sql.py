@@ -40,6 +40,10 @@ CASES = {
     "customer_channel_profile": (jobs.customer_channel_profile, sales.CUSTOMER_CHANNEL_PROFILE_SQL),
     "reseller_commission_statement": (jobs.reseller_commission_statement, sales.RESELLER_COMMISSION_SQL),
     "csv_feed_rows": (jobs.csv_feed_rows, sales.CSV_FEED_ROWS_SQL),
+    "xml_feed_rows": (jobs.xml_feed_rows_job, sales.XML_FEED_RECORDS_SQL),
+    "feed_completeness": (jobs.feed_completeness, sales.FEED_COMPLETENESS_SQL),
+    "csv_daily_export": (jobs.csv_daily_export, sales.CSV_DAILY_EXPORT_SQL),
+    "xml_daily_export": (jobs.xml_daily_export, sales.XML_DAILY_EXPORT_SQL),
     "reseller_sequence": (jobs.reseller_sequence, sales.RESELLER_SEQUENCE_SQL),
     "product_lookup": (jobs.product_lookup, sales.PRODUCT_LOOKUP_SQL),
     "line_amount": (jobs.line_amount, sales.LINE_AMOUNT_SQL),

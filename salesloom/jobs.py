@@ -275,9 +275,11 @@ def feed_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge CSV and XML feed sales into the current sales table; latest delivery wins."""
     csv = typed_feed_rows_with_origin(_csv_files(spark, data_dir))
     xml = xml_feed_rows(_xml_files(spark, data_dir), keep_origin=True)
-    new_rows = sales.feed_sales(csv, xml).select(*sales.FEED_SALE_COLUMNS, "file_path")
+    new_rows = sales.feed_sales(csv, xml).select(*sales.FEED_SALE_COLUMNS, "file_path", "line_number")
     wh = Warehouse.scratch(spark, "merge")
-    stored = wh.merge_latest(new_rows, "staging", "feed_sales_current", ["reseller_id", "transaction_id"], ["received_at", "file_path"])
+    stored = wh.merge_latest(
+        new_rows, "staging", "feed_sales_current", ["reseller_id", "transaction_id"], ["received_at", "file_path", "line_number"]
+    )
     return stored.select(*sales.FEED_SALE_COLUMNS)
 
 

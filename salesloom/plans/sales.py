@@ -39,7 +39,7 @@ def feed_sales(csv_rows: DataFrame, xml_rows: DataFrame) -> DataFrame:
     """CSV and XML feed rows in one layout, before deduplication.
 
     ``csv_rows`` come from loaded CSV files and ``xml_rows`` from well-formed
-    XML files, both with ``file_path`` and ``received_at``. ``reseller_id`` is
+    XML files, both with ``file_path``, ``received_at`` and ``line_number``. ``reseller_id`` is
     the sender (file name for CSV, attribute for XML).
     """
     csv = csv_rows.select(
@@ -56,6 +56,7 @@ def feed_sales(csv_rows: DataFrame, xml_rows: DataFrame) -> DataFrame:
         "imported_file",
         "received_at",
         "file_path",
+        "line_number",
     )
     xml = xml_rows.select(
         "reseller_id",
@@ -71,6 +72,7 @@ def feed_sales(csv_rows: DataFrame, xml_rows: DataFrame) -> DataFrame:
         "imported_file",
         "received_at",
         "file_path",
+        "line_number",
     )
     return csv.unionByName(xml)
 
@@ -78,9 +80,15 @@ def feed_sales(csv_rows: DataFrame, xml_rows: DataFrame) -> DataFrame:
 def current_feed_sales(csv_rows: DataFrame, xml_rows: DataFrame) -> DataFrame:
     """One row per (sender, transaction): the latest delivery wins.
 
-    Latest means greatest ``received_at``, then greatest ``file_path``.
+    Latest means greatest ``received_at``, then greatest ``file_path``; within
+    one file the last row with the key wins, so a recomputed task always
+    picks the same row.
     """
-    merged = latest_per_key(feed_sales(csv_rows, xml_rows), ["reseller_id", "transaction_id"], ["received_at", "file_path"])
+    merged = latest_per_key(
+        feed_sales(csv_rows, xml_rows),
+        ["reseller_id", "transaction_id"],
+        ["received_at", "file_path", "line_number"],
+    )
     return merged.select(*FEED_SALE_COLUMNS)
 
 
@@ -491,11 +499,11 @@ _FEED_CURRENT_CTE = """feed_all AS (
   SELECT sender AS reseller_id, transaction_id, 'csv' AS channel, customer_id, t_product_name AS product_name,
     quantity, total_amount,
     CASE WHEN regexp_full_match(t_order_method, '[+-]?[0-9]+') THEN TRY_CAST(t_order_method AS INTEGER) END AS order_method_id,
-    t_city AS city, transaction_date, imported_file, received_at, file_path
+    t_city AS city, transaction_date, imported_file, received_at, file_path, line_number
   FROM csv_loaded
   UNION ALL
   SELECT reseller_id, transaction_id, 'xml', customer_id, product_name, quantity, total_amount, order_method_id,
-    city, transaction_date, imported_file, received_at, file_path
+    city, transaction_date, imported_file, received_at, file_path, line_number
   FROM xml_rows
 ),
 feed_current AS (
@@ -503,7 +511,7 @@ feed_current AS (
     {'channel': channel, 'customer_id': customer_id, 'product_name': product_name, 'quantity': quantity,
      'total_amount': total_amount, 'order_method_id': order_method_id, 'city': city,
      'transaction_date': transaction_date, 'imported_file': imported_file, 'received_at': received_at},
-    {'r': received_at, 'f': file_path}))
+    {'r': received_at, 'f': file_path, 'l': line_number}))
   FROM feed_all GROUP BY reseller_id, transaction_id
 ),
 fact AS (

@@ -86,11 +86,17 @@ def xml_feed_rows(xml_files: DataFrame, keep_origin: bool = False) -> DataFrame:
 
     Columns: reseller_id, transaction_id, customer_id, product_name,
     order_method_id, quantity, total_amount, city, transaction_date,
-    create_date, imported_file (and file_path, received_at when
-    ``keep_origin``).
+    create_date, imported_file (and file_path, received_at and the
+    element's 1-based ``line_number`` in its document when ``keep_origin``).
     """
-    origin = ["file_path", "received_at"] if keep_origin else []
-    rows = xml_files.select(*origin, "imported_file", F.explode("transactions").alias("t"))
+    if keep_origin:
+        rows = xml_files.select(
+            "file_path", "received_at", "imported_file", F.posexplode("transactions").alias("_pos", "t")
+        ).withColumn("line_number", (F.col("_pos") + 1).cast("int"))
+        origin = ["file_path", "received_at", "line_number"]
+    else:
+        rows = xml_files.select("imported_file", F.explode("transactions").alias("t"))
+        origin = []
     return rows.select(
         *origin,
         "t.reseller_id",
@@ -126,12 +132,11 @@ xml_files AS (
     AND len(regexp_extract_all(content, '<transaction ')) = len(regexp_extract_all(content, '</transaction>'))
 ),
 xml_blocks AS (
-  SELECT file_path, received_at, imported_file,
-         unnest(regexp_extract_all(content, '<transaction [^>]*>(?s:.*?)</transaction>')) AS block
-  FROM xml_files
+  SELECT file_path, received_at, imported_file, unnest(blocks) AS block, unnest(range(1, len(blocks) + 1)) AS line_number
+  FROM (SELECT *, regexp_extract_all(content, '<transaction [^>]*>(?s:.*?)</transaction>') AS blocks FROM xml_files)
 ),
 xml_text AS (
-  SELECT file_path, received_at, imported_file,
+  SELECT file_path, received_at, imported_file, line_number,
     nullif(regexp_extract(block, 'date="([^"]*)"', 1), '') AS a_date,
     nullif(regexp_extract(block, 'resellerId="([^"]*)"', 1), '') AS a_reseller,
     nullif(regexp_extract(block, '<transactionId>([^<]*)</transactionId>', 1), '') AS e_tid,
@@ -145,7 +150,7 @@ xml_text AS (
   FROM xml_blocks
 ),
 xml_rows AS (
-  SELECT file_path, received_at, imported_file,
+  SELECT file_path, received_at, imported_file, line_number,
     TRY_CAST(a_reseller AS INTEGER) AS reseller_id,
     TRY_CAST(e_tid AS INTEGER) AS transaction_id,
     lower(e_customer) AS customer_id,

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.files import reseller_from_filename
 from salesloom.functions.keys import surrogate_key
+from salesloom.operators.relational import broadcast_if_small
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
 from salesloom.streaming.common import arrivals, run_available
 
 _DIRECT_BATCH = -1
+# Distinct (sender, customer) keys of one micro-batch that may be broadcast.
+BATCH_KEY_LIMIT = 5_000_000
 
 
 class StagingCustomersStream:
@@ -57,15 +60,20 @@ class StagingCustomersStream:
             "customer_id",
         )
         xml = xml_feed_rows(xml_feed_files(batch)).select("reseller_id", "transaction_id", "customer_id")
-        new = csv.unionByName(xml).distinct()
-        earlier = (
-            self.spark.read.parquet(self.table_path)
-            .where(F.col("batch") < batch_id)
-            .select("reseller_id", "transaction_id", "customer_id")
+        new = csv.unionByName(xml).distinct().checkpoint()
+        stored = self.spark.read.parquet(self.table_path).where(F.col("batch") < batch_id)
+        # Only stored rows whose sender and customer occur in this batch can
+        # match it; the batch's keys are bounded by the files per trigger, so
+        # they are broadcast (behind a size check) and the stored table is
+        # filtered where it lies instead of being shuffled every batch.
+        keys = broadcast_if_small(new.select("reseller_id", "customer_id").distinct(), BATCH_KEY_LIMIT)
+        candidates = (
+            stored.select("reseller_id", "transaction_id", "customer_id")
+            .join(keys, [stored["reseller_id"].eqNullSafe(keys["reseller_id"]), stored["customer_id"].eqNullSafe(keys["customer_id"])], "left_semi")
             .distinct()
         )
-        same = [new[c].eqNullSafe(earlier[c]) for c in new.columns]
-        fresh = new.join(earlier, same, "left_anti")
+        same = [new[c].eqNullSafe(candidates[c]) for c in new.columns]
+        fresh = new.join(candidates, same, "left_anti")
         self._write(self._keyed(fresh), batch_id)
 
     def run(self, files_per_batch: int | None = None) -> None:

@@ -339,7 +339,10 @@ def xml_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-channel sales fact, stored partitioned by sales month."""
     fact = _fact(spark, data_dir).withColumn("transaction_month", F.trunc("transaction_date", "month"))
-    stored = _wh(spark).replace(fact, "staging", "channel_sales_fact", partition_by=["transaction_month"])
+    # Range partitioning balances the write tasks and keeps each task to one
+    # or two months, so every month folder gets a few large files.
+    ranged = fact.repartitionByRange("transaction_month", "reseller_id", "transaction_id")
+    stored = _wh(spark).replace(ranged, "staging", "channel_sales_fact", partition_by=["transaction_month"])
     return stored.drop("transaction_month")
 
 

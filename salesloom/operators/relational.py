@@ -58,28 +58,35 @@ def gapless_sequence(
     tiebreak: str,
     name: str = "sequence_id",
     start: int = 0,
+    bucket_width: int = 1_000_000,
 ) -> DataFrame:
     """Number rows gap-free from ``start`` within ``group``, by ``day`` then ``tiebreak``.
 
-    NULL days come last. One group may hold most rows (a few resellers), so a
-    single window over the group would run in one task. Rows are numbered
-    within (group, day) instead -- many small windows -- and each day's offset
-    is the running count of the group's earlier days, computed over the small
-    per-day count table.
+    NULL days come last; ``tiebreak`` is numeric and unique within a group.
+    One group may hold most rows (a few resellers), so a single window over
+    the group would run in one task. Rows are split into slices -- (group,
+    day, tiebreak // bucket_width) -- whose order agrees with the wanted
+    order, numbered within their slice, and shifted by the running count of
+    the group's earlier slices. That running count is a window over the small
+    per-slice count table, so no task sorts more than one slice.
     """
     day_key = F.coalesce(F.col(day), F.lit("9999-12-31").cast("date"))
-    null_last = F.col(day).isNull().cast("int")
-    base = df.withColumn("_day_key", day_key).withColumn("_null_last", null_last)
-    within = Window.partitionBy(group, "_null_last", "_day_key").orderBy(tiebreak)
+    base = (
+        df.withColumn("_null_last", F.col(day).isNull().cast("int"))
+        .withColumn("_day_key", day_key)
+        .withColumn("_slice", F.floor(F.col(tiebreak) / F.lit(bucket_width)))
+    )
+    slice_keys = [group, "_null_last", "_day_key", "_slice"]
+    within = Window.partitionBy(*slice_keys).orderBy(tiebreak)
     numbered = base.withColumn("_pos", F.row_number().over(within))
-    counts = base.groupBy(group, "_null_last", "_day_key").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(group).orderBy("_null_last", "_day_key").rowsBetween(
+    counts = base.groupBy(*slice_keys).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(group).orderBy("_null_last", "_day_key", "_slice").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    joined = numbered.join(offsets.drop("_n"), [group, "_null_last", "_day_key"])
+    joined = numbered.join(offsets.drop("_n"), slice_keys)
     return joined.withColumn(name, (F.col("_offset") + F.col("_pos") - 1 + start).cast("bigint")).drop(
-        "_day_key", "_null_last", "_pos", "_offset"
+        "_day_key", "_null_last", "_slice", "_pos", "_offset"
     )
 
 

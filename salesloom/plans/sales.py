@@ -260,14 +260,20 @@ def customer_channel_profile(fact: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def unknown_customer_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per channel: sales, sales without a customer, and sales naming an unknown one."""
-    flagged = fact.select("channel", "customer_id").join(known_customer_ids(customers), "customer_id", "left")
+    """Per channel: sales, sales without a customer, and sales naming an unknown one.
+
+    Sales are first counted per (channel, customer), so the lookup of known
+    customers joins one row per customer -- a customer holding a large share
+    of all sales adds no weight to any join task.
+    """
+    per_customer = fact.groupBy("channel", "customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    flagged = per_customer.join(known_customer_ids(customers), "customer_id", "left")
     return flagged.groupBy("channel").agg(
-        F.count(F.lit(1)).cast("bigint").alias("sales"),
-        F.count_if(F.col("customer_id").isNull()).cast("bigint").alias("null_customer"),
-        F.count_if(F.col("customer_id").isNotNull() & F.col("is_known").isNull()).cast("bigint").alias(
-            "unknown_customer"
-        ),
+        F.sum("_n").cast("bigint").alias("sales"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_customer"),
+        F.coalesce(
+            F.sum(F.when(F.col("customer_id").isNotNull() & F.col("is_known").isNull(), F.col("_n"))), F.lit(0)
+        ).cast("bigint").alias("unknown_customer"),
     )
 
 

@@ -11,7 +11,11 @@ from salesloom.operators.relational import gapless_sequence, latest_per_key
 from salesloom.sources.tables import read_input
 
 
-def test_gapless_sequence_equals_a_single_window(spark):
+import pytest
+
+
+@pytest.mark.parametrize("width", [1_000_000, 7])
+def test_gapless_sequence_equals_a_single_window(spark, width):
     rnd = random.Random(5)
     rows = []
     for rid in (1, 2, 3):
@@ -19,7 +23,7 @@ def test_gapless_sequence_equals_a_single_window(spark):
             day = None if rnd.random() < 0.1 else dt.date(2024, 6, 1) + dt.timedelta(days=rnd.randrange(9))
             rows.append((rid, tid, day))
     df = spark.createDataFrame(rows, "reseller_id int, transaction_id int, transaction_date date")
-    got = {(r.reseller_id, r.transaction_id): r.sequence_id for r in gapless_sequence(df, "reseller_id", "transaction_date", "transaction_id").collect()}
+    got = {(r.reseller_id, r.transaction_id): r.sequence_id for r in gapless_sequence(df, "reseller_id", "transaction_date", "transaction_id", bucket_width=width).collect()}
     want = {}
     for rid in (1, 2, 3):
         mine = sorted((r for r in rows if r[0] == rid), key=lambda r: (r[2] is None, r[2] or dt.date.min, r[1]))

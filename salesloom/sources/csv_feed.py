@@ -38,7 +38,11 @@ BOUND_COLUMNS = FEED_REQUIRED_COLUMNS + FEED_OPTIONAL_COLUMNS
 
 
 def split_csv_line(line: Column) -> Column:
-    """Split one CSV line into its unquoted field texts (array<string>)."""
+    """Split one CSV line into its unquoted field texts (array<string>).
+
+    A line without any quote character is split on commas directly; only
+    lines with quotes go through the field pattern and unquoting.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
@@ -46,7 +50,7 @@ def split_csv_line(line: Column) -> Column:
         inner = f.substr(F.lit(2), F.length(f) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(raw, unquote)
+    return F.when(F.instr(line, '"') > 0, F.transform(raw, unquote)).otherwise(F.split(line, ",", -1))
 
 
 def _lines(content: Column) -> Column:

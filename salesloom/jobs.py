@@ -23,9 +23,10 @@ from salesloom.functions.files import base_name, feed_filename, reseller_from_fi
 from salesloom.operators.relational import gapless_sequence, key_violations, sort_nulls_last
 from salesloom.plans import catalogue, customers as customer_plans, exports, landing, models, postcodes, refresh, sales
 from salesloom.schemas import RESELLERSCSV_COLUMNS
-from salesloom.session import new_run_dir
+from salesloom.session import materialize, new_run_dir
 from salesloom.sinks import jdbc as jdbc_sink
 from salesloom.sinks.files import write_headed_csv
+from salesloom.sinks.merge import CurrentSalesTable
 from salesloom.sinks.warehouse import Warehouse
 from salesloom.sources import jdbc as jdbc_source
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows_with_origin
@@ -220,7 +221,8 @@ def direct_sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify distinct direct sales; store clean rows and quarantined rows apart."""
     classified = sales.direct_sales_quarantine(
         read_input(spark, data_dir, "direct_transactions"), read_input(spark, data_dir, "products")
-    ).checkpoint()
+    )
+    classified = materialize(classified, "quarantine")
     wh = _wh(spark)
     wh.replace(classified.where(F.col("status") == "clean").drop("status"), "source", "transactions_clean")
     wh.replace(classified.where(F.col("status") != "clean"), "source", "transactions_quarantine")
@@ -272,15 +274,26 @@ def xml_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge CSV and XML feed sales into the current sales table; latest delivery wins."""
+    """Merge CSV and XML feed sales into the current sales table; latest delivery wins.
+
+    The deliveries are merged in two loads, as they would arrive: first the
+    files received in the first half of the period, then every file -- so the
+    second load both re-applies rows already merged (which changes nothing)
+    and brings new and re-delivered sales.
+    """
     csv = typed_feed_rows_with_origin(_csv_files(spark, data_dir))
     xml = xml_feed_rows(_xml_files(spark, data_dir), keep_origin=True)
-    new_rows = sales.feed_sales(csv, xml).select(*sales.FEED_SALE_COLUMNS, "file_path", "line_number")
-    wh = Warehouse.scratch(spark, "merge")
-    stored = wh.merge_latest(
-        new_rows, "staging", "feed_sales_current", ["reseller_id", "transaction_id"], ["received_at", "file_path", "line_number"]
+    rows = materialize(sales.feed_sales(csv, xml).select(*sales.FEED_SALE_COLUMNS, "file_path", "line_number"), "feed-rows")
+    table = CurrentSalesTable(
+        spark,
+        new_run_dir(spark, "feed-sales-current"),
+        ["reseller_id", "transaction_id"],
+        ["received_at", "file_path", "line_number"],
     )
-    return stored.select(*sales.FEED_SALE_COLUMNS)
+    middle = rows.agg(F.percentile_approx(F.col("received_at").cast("long"), 0.5).alias("m"))
+    first_half = rows.join(F.broadcast(middle), F.col("received_at").cast("long") <= F.col("m"), "left_semi")
+    table.merge(first_half)
+    return table.merge(rows).select(*sales.FEED_SALE_COLUMNS)
 
 
 def feed_reseller_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.session import materialize
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -14,7 +16,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     the smallest label through every hub to all its nodes: two grouped
     minimums, which combine partially before the shuffle, so a hub shared by
     a third of all nodes never gathers its nodes in one task. Each round's
-    labels are checkpointed to the shared checkpoint folder, cutting lineage;
+    labels are written to the shared checkpoint folder, cutting lineage;
     rounds stop once no label changes. The number of rounds grows with the
     graph's diameter, not its size.
     """
@@ -25,8 +27,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         updated = (
             labels.join(offered, "node", "left")
             .select("node", F.least("component", F.coalesce("via", "component")).alias("component"))
-            .checkpoint()
         )
+        updated = materialize(updated, "components")
         changed = updated.join(labels.withColumnRenamed("component", "_old"), "node").where(
             F.col("component") != F.col("_old")
         )

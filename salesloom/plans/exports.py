@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.dates import CALENDAR_START, COMPACT_PATTERN
 from salesloom.functions.files import feed_filename
 from salesloom.schemas import FEED_REQUIRED_COLUMNS
+from salesloom.session import materialize
 from salesloom.sinks.files import write_named_csv_files, write_named_xml_files
 
 
@@ -80,12 +81,12 @@ def csv_daily_files(current_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def export_csv_daily(spark: SparkSession, current_feed: DataFrame, folder: str) -> DataFrame:
     """Write the CSV daily files into ``folder`` and return their manifest.
 
-    The channel's sales are checkpointed once; the manifest and the written
+    The channel's sales are written once; the manifest and the written
     rows both read that copy instead of merging the feeds twice.
     """
-    sales = current_feed.where(F.col("channel") == "csv").checkpoint()
+    sales = materialize(current_feed.where(F.col("channel") == "csv"), "csv-export-sales")
     manifest, rows = csv_daily_files(sales)
-    manifest = manifest.checkpoint()
+    manifest = materialize(manifest, "csv-export-manifest")
     empty = manifest.where(F.col("row_count") == 0).select("file_name")
     write_named_csv_files(
         spark, rows, "file_name", FEED_REQUIRED_COLUMNS, ["transaction_id"], folder, header_only_names=empty
@@ -122,8 +123,8 @@ def xml_daily_files(current_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def export_xml_daily(spark: SparkSession, current_feed: DataFrame, folder: str) -> DataFrame:
     """Write the XML daily documents into ``folder`` and return their manifest."""
-    sales = current_feed.where(F.col("channel") == "xml").checkpoint()
+    sales = materialize(current_feed.where(F.col("channel") == "xml"), "xml-export-sales")
     manifest, records = xml_daily_files(sales)
-    manifest = manifest.checkpoint()
+    manifest = materialize(manifest, "xml-export-manifest")
     write_named_xml_files(spark, records, "file_name", ["transactionId"], folder, "transactions", "transaction")
     return manifest

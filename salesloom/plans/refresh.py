@@ -12,6 +12,7 @@ from salesloom.operators.relational import key_violations
 from salesloom.plans import landing, models
 from salesloom.plans.postcodes import postcode_dimension
 from salesloom.schemas import OPERATIONAL_SCHEMAS, RESELLERSCSV_COLUMNS
+from salesloom.session import materialize
 from salesloom.sinks.warehouse import Warehouse
 from salesloom.sources.csv_feed import csv_feed_files
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
@@ -63,10 +64,10 @@ def operational_load(spark: SparkSession, inputs: dict[str, DataFrame], wh: Ware
 def landing_ingest(spark: SparkSession, csv_files: DataFrame, wh: Warehouse, as_of: dt.datetime | None = None) -> DataFrame:
     """Validate landed CSV files, append good files' rows to ``resellerscsv``.
 
-    Returns one outcome per processed file. The parsed files are checkpointed
+    Returns one outcome per processed file. The parsed files are written
     once, so appending rows and reporting outcomes share one parse.
     """
-    parsed = csv_feed_files(csv_files).checkpoint()
+    parsed = materialize(csv_feed_files(csv_files), "landing-parsed")
     rows = landing.raw_resellerscsv(parsed, load_timestamp(as_of)).select(*RESELLERSCSV_COLUMNS)
     wh.append(rows, SOURCE, "resellerscsv")
     return landing.landing_outcomes(parsed)
@@ -74,7 +75,7 @@ def landing_ingest(spark: SparkSession, csv_files: DataFrame, wh: Warehouse, as_
 
 def xml_extract(spark: SparkSession, xml_files: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Write ``resellersxmlextracted`` and ``xml_malformed_files``; return both tables."""
-    parsed = xml_feed_files(xml_files).checkpoint()
+    parsed = materialize(xml_feed_files(xml_files), "xml-parsed")
     rows = wh.replace(xml_feed_rows(parsed), SOURCE, "resellersxmlextracted")
     bad = wh.replace(
         parsed.where(~F.col("well_formed")).select("file_path", "imported_file", "received_at"),

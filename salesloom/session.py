@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -85,3 +85,16 @@ def build_session(app_name: str = "salesloom", master: str | None = None) -> Spa
     if cpus:
         builder = builder.config("spark.sql.shuffle.partitions", cpus)
     return builder.getOrCreate()
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan only
+    once (a checkpoint recomputes it to write the copy) and the copy is
+    columnar, so later reads prune columns and push filters.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

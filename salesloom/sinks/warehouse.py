@@ -80,19 +80,3 @@ class Warehouse:
         self.ensure_layer(layer)
         df.write.mode("append").format("parquet").saveAsTable(f"{self.schema(layer)}.{table}")
         return self.table(layer, table)
-
-    def merge_latest(self, df: DataFrame, layer: str, table: str, keys: list[str], order: list[str]) -> DataFrame:
-        """Upsert ``df`` into a table keeping, per key, the row with the greatest ``order``.
-
-        Matched keys are updated only by a later row and new keys are
-        inserted, so applying the same rows again changes nothing. The merged
-        result is checkpointed before the table is overwritten, which cuts
-        its lineage from the files being replaced.
-        """
-        from salesloom.operators.relational import latest_per_key
-
-        merged = df
-        if self.exists(layer, table):
-            merged = self.table(layer, table).unionByName(df.select(*self.table(layer, table).columns))
-        current = latest_per_key(merged, keys, order).select(*df.columns).checkpoint()
-        return self.replace(current, layer, table)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.files import reseller_from_filename
 from salesloom.functions.keys import surrogate_key
 from salesloom.operators.relational import broadcast_if_small
+from salesloom.session import materialize
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
 from salesloom.streaming.common import arrivals, run_available
@@ -60,7 +61,7 @@ class StagingCustomersStream:
             "customer_id",
         )
         xml = xml_feed_rows(xml_feed_files(batch)).select("reseller_id", "transaction_id", "customer_id")
-        new = csv.unionByName(xml).distinct().checkpoint()
+        new = materialize(csv.unionByName(xml).distinct(), "customers-batch")
         stored = self.spark.read.parquet(self.table_path).where(F.col("batch") < batch_id)
         # Only stored rows whose sender and customer occur in this batch can
         # match it; the batch's keys are bounded by the files per trigger, so

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from salesloom.functions.audit import load_timestamp
 from salesloom.plans import landing
 from salesloom.schemas import RESELLERSCSV_COLUMNS
+from salesloom.session import materialize
 from salesloom.sources.csv_feed import csv_feed_files
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
 from salesloom.streaming.common import arrivals, read_batches, run_available, write_batch
@@ -43,7 +44,7 @@ class LandingStream:
         self.load_ts = load_timestamp(as_of)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = csv_feed_files(batch).checkpoint()
+        parsed = materialize(csv_feed_files(batch), "landing-batch")
         rows = landing.raw_resellerscsv(parsed, self.load_ts).select(*RESELLERSCSV_COLUMNS)
         write_batch(rows, self.rows_path, batch_id)
         write_batch(landing.landing_outcomes(parsed), self.log_path, batch_id)
@@ -71,7 +72,7 @@ class XmlStream:
         self.checkpoint = f"{root}/_checkpoint/xml"
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = xml_feed_files(batch).checkpoint()
+        parsed = materialize(xml_feed_files(batch), "xml-batch")
         write_batch(xml_feed_rows(parsed), self.rows_path, batch_id)
         write_batch(parsed.where(~F.col("well_formed")).select("file_path", "imported_file", "received_at"), self.bad_path, batch_id)
 

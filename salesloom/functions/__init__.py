@@ -12,6 +12,7 @@ from salesloom.functions.dates import (
     name_date_text,
     parse_compact_date,
     parse_iso_date,
+    utc_date,
 )
 from salesloom.functions.emails import derive_email, email_domain, email_status
 from salesloom.functions.files import (
@@ -48,4 +49,5 @@ __all__ = [
     "run_instant",
     "surrogate_key",
     "truncated_int_from_text",
+    "utc_date",
 ]

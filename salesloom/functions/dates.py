@@ -53,3 +53,8 @@ def date_spine(bounds: DataFrame, start: Column, end: Column, name: str = "sales
     """
     days = F.when(start <= end, F.sequence(start, end, F.expr("interval 1 day")))
     return bounds.select(F.explode(days).alias(name))
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))

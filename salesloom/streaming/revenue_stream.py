@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesloom.functions.dates import utc_date
 from salesloom.functions.files import reseller_from_filename
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows_with_origin
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
@@ -26,7 +27,7 @@ def counted_feed_rows(files: DataFrame, lateness_days: int) -> DataFrame:
         "reseller_id", "transaction_date", "total_amount", "received_at"
     )
     rows = csv.unionByName(xml)
-    arrival_day = F.to_date("received_at")
+    arrival_day = utc_date(F.col("received_at"))
     return rows.where(
         F.col("transaction_date").isNotNull()
         & (F.col("transaction_date") >= F.date_sub(arrival_day, lateness_days))

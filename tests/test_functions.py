@@ -14,6 +14,7 @@ from salesloom.functions import (
     reseller_from_filename,
     surrogate_key,
     truncated_int_from_text,
+    utc_date,
 )
 
 
@@ -67,3 +68,13 @@ def test_emails(spark):
     assert [r.s for r in got] == [r.want for r in got]
     derived = df.select(derive_email(F.col("f"), F.col("l"), F.col("e")).alias("d")).collect()
     assert derived[0].d == "Ann.Lee@Mail.example" and derived[6].d is None
+
+
+def test_utc_date_ignores_the_session_zone(spark):
+    instant = dt.datetime(2024, 6, 1, 23, 30, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        assert one(spark, utc_date(F.lit(instant))) == dt.date(2024, 6, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

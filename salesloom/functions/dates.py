@@ -58,3 +58,9 @@ def date_spine(bounds: DataFrame, start: Column, end: Column, name: str = "sales
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))
+
+
+def calendar_days(end: Column, start: dt.date = CALENDAR_START) -> Column:
+    """Array of every day from ``start`` to ``end`` inclusive; NULL (no days) when ``end`` is earlier or NULL."""
+    first = F.lit(start)
+    return F.when(first <= end, F.sequence(first, end, F.expr("interval 1 day")))

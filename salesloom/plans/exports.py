@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.dates import CALENDAR_START, COMPACT_PATTERN
+from salesloom.functions.dates import CALENDAR_START, COMPACT_PATTERN, calendar_days
 from salesloom.functions.files import feed_filename
 from salesloom.schemas import FEED_REQUIRED_COLUMNS
 from salesloom.session import materialize
@@ -59,13 +59,9 @@ def csv_daily_files(current_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = in_calendar.groupBy("reseller_id", F.col("transaction_date").alias("sales_date")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
-    senders = sales.select("reseller_id").distinct()
-    last = sales.agg(F.max("transaction_date").alias("_end"))
-    days = F.when(
-        F.lit(CALENDAR_START) <= F.col("_end"),
-        F.sequence(F.lit(CALENDAR_START), F.col("_end"), F.expr("interval 1 day")),
-    )
-    spine = senders.join(F.broadcast(last), how="inner").select("reseller_id", F.explode(days).alias("sales_date"))
+    senders = sales.groupBy("reseller_id").agg(F.max("transaction_date").alias("_last"))
+    last = senders.select(F.max("_last")).scalar()
+    spine = senders.select("reseller_id", F.explode(calendar_days(last)).alias("sales_date"))
     manifest = spine.join(counts, ["reseller_id", "sales_date"], "left").select(
         feed_filename(F.col("sales_date"), F.col("reseller_id"), F.lit("csv")).alias("file_name"),
         F.col("reseller_id").cast("int"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.functions.dates import CALENDAR_START, date_spine
+from salesloom.functions.dates import CALENDAR_START, calendar_days
 from salesloom.functions.files import file_day, reseller_from_filename
 from salesloom.functions.keys import surrogate_key
 from salesloom.operators.relational import broadcast_if_small, latest_per_key, top_n_per_group
+from salesloom.session import materialize
 from salesloom.sources.csv_feed import CSV_FEED_SQL_CTES as _CSV
 from salesloom.sources.xml_feed import XML_FEED_SQL_CTES as _XML
 
@@ -375,29 +376,18 @@ def duplicate_deliveries(csv_files: DataFrame, xml_files: DataFrame) -> DataFram
     )
 
 
-def _calendar(sales: DataFrame, date_col: str = "transaction_date") -> DataFrame:
-    """Days from the calendar start through the sales' latest date."""
-    bounds = sales.agg(F.max(date_col).alias("_end"))
-    return date_spine(bounds, F.lit(CALENDAR_START), F.col("_end"))
-
-
 def csv_resellers(resellers: DataFrame) -> DataFrame:
     """Distinct resellers that send CSV files (even ids)."""
     return resellers.where(F.col("reseller_id") % 2 == 0).select("reseller_id").distinct()
 
 
-def _reseller_days(reseller_ids: DataFrame, last_day: DataFrame) -> DataFrame:
-    """Every (reseller_id, sales_date) from the calendar start to ``last_day._end``.
+def _reseller_days(reseller_ids: DataFrame, last_day: Column) -> DataFrame:
+    """Every (reseller_id, sales_date) from the calendar start to ``last_day``.
 
-    ``last_day`` is a one-row aggregate; each reseller row expands its own
-    day range, so no pairing of two data-sized inputs is needed.
+    ``last_day`` is a scalar subquery; each reseller row expands its own day
+    range, so no two data-sized inputs are paired.
     """
-    with_end = reseller_ids.join(F.broadcast(last_day), how="inner")
-    days = F.when(
-        F.lit(CALENDAR_START) <= F.col("_end"),
-        F.sequence(F.lit(CALENDAR_START), F.col("_end"), F.expr("interval 1 day")),
-    )
-    return with_end.select("reseller_id", F.explode(days).alias("sales_date"))
+    return reseller_ids.select("reseller_id", F.explode(calendar_days(last_day)).alias("sales_date"))
 
 
 def dense_daily_buckets(csv_rows: DataFrame, resellers: DataFrame) -> DataFrame:
@@ -410,7 +400,10 @@ def dense_daily_buckets(csv_rows: DataFrame, resellers: DataFrame) -> DataFrame:
     per_day = sales.groupBy("reseller_id", "sales_date").agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("total_amount").alias("amount_total")
     )
-    last = sales.agg(F.max("sales_date").alias("_end"))
+    # The small per-day table is written once; the calendar's end and the
+    # join both read that copy, so the feed is parsed a single time.
+    per_day = materialize(per_day, "daily-buckets")
+    last = per_day.select(F.max("sales_date")).scalar()
     spine = _reseller_days(csv_resellers(resellers), last)
     joined = spine.join(per_day, ["reseller_id", "sales_date"], "left")
     return joined.select(
@@ -431,6 +424,8 @@ def feed_completeness(feed_files: DataFrame, resellers: DataFrame) -> DataFrame:
         F.regexp_extract("imported_file", r"^DailySales_([0-9]{8})_([0-9]+)\.csv$", 2).alias("_rid"),
         file_day(F.col("imported_file")).alias("sales_date"),
     )
+    # one row per file: written once so the calendar end and the counts share one parse
+    named = materialize(named, "completeness-files")
     exact = named.where(
         (F.col("_rid") != "")
         & F.col("sales_date").isNotNull()
@@ -444,7 +439,7 @@ def feed_completeness(feed_files: DataFrame, resellers: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max_by("outcome", F.struct("received_at", "file_path")).alias("latest_outcome"),
     )
-    last = named.agg(F.max("sales_date").alias("_end"))
+    last = named.select(F.max("sales_date")).scalar()
     spine = _reseller_days(csv_resellers(resellers), last)
     joined = spine.join(stats, ["reseller_id", "sales_date"], "left")
     return joined.select(
@@ -458,7 +453,10 @@ def feed_completeness(feed_files: DataFrame, resellers: DataFrame) -> DataFrame:
 
 def calendar_semi_join(xml_rows: DataFrame) -> DataFrame:
     """XML sales dated on a calendar day (calendar start through their latest date)."""
-    calendar = _calendar(xml_rows).withColumnRenamed("sales_date", "transaction_date")
+    days = materialize(xml_rows.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("_n")), "xml-days")
+    last = days.select(F.max("transaction_date")).scalar()
+    calendar = days.sparkSession.range(1).select(F.explode(calendar_days(last)).alias("transaction_date"))
+    # one row per calendar day, so the semi join's build side is bounded by the calendar span
     kept = xml_rows.join(F.broadcast(calendar), "transaction_date", "left_semi")
     return kept.select("imported_file", "reseller_id", "transaction_id", "transaction_date")
 
@@ -473,8 +471,8 @@ def daily_demand_forecast(fact: DataFrame, horizon: int = 28, window_days: int =
     are grouped aggregations; nothing is fitted on the driver.
     """
     sales = fact.where(F.col("product_name").isNotNull() & F.col("transaction_date").isNotNull() & F.col("quantity").isNotNull())
-    end = sales.agg(F.max("transaction_date").alias("_end"))
-    recent = sales.join(F.broadcast(end), how="inner")
+    daily = sales.groupBy("product_name", "channel", "transaction_date").agg(F.sum("quantity").alias("quantity"))
+    recent = daily.withColumn("_end", daily.select(F.max("transaction_date")).scalar())
     level = (
         recent.where(F.col("transaction_date") > F.date_sub("_end", window_days))
         .groupBy("product_name", "channel", "_end")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,24 +13,24 @@ def _names(products: DataFrame) -> DataFrame:
     )
 
 
-def _cities(products: DataFrame) -> DataFrame:
-    """One row: the catalogue's distinct cities sorted by exact text."""
-    return products.agg(F.array_sort(F.collect_set("city")).alias("cities"))
+def _cities(products: DataFrame) -> Column:
+    """Scalar subquery: the catalogue's distinct cities sorted by exact text."""
+    return products.select(F.array_sort(F.collect_set("city"))).scalar()
 
 
 def product_city_cross(products: DataFrame) -> DataFrame:
     """Every catalogue name entry paired with every distinct city.
 
-    The distinct cities of the fixed-size catalogue travel as one sorted
-    array to each name row, which expands it; repeated names stay separate.
+    The distinct cities of the fixed-size catalogue arrive as one sorted
+    array (a scalar subquery) at each name row, which expands it; repeated
+    names stay separate entries.
     """
-    pairs = _names(products).join(F.broadcast(_cities(products)), how="inner")
-    return pairs.select("name_pos", "product_name", F.explode("cities").alias("city"))
+    return _names(products).select("name_pos", "product_name", F.explode(_cities(products)).alias("city"))
 
 
 def product_sequence(products: DataFrame) -> DataFrame:
     """Name-city pairs numbered gap-free from 1: by name position, then city position."""
-    pairs = _names(products).join(F.broadcast(_cities(products)), how="inner")
+    pairs = _names(products).withColumn("cities", _cities(products))
     exploded = pairs.select(
         "name_pos",
         "product_name",

@@ -472,6 +472,8 @@ def daily_demand_forecast(fact: DataFrame, horizon: int = 28, window_days: int =
     """
     sales = fact.where(F.col("product_name").isNotNull() & F.col("transaction_date").isNotNull() & F.col("quantity").isNotNull())
     daily = sales.groupBy("product_name", "channel", "transaction_date").agg(F.sum("quantity").alias("quantity"))
+    # the per-day table is small and read by every branch below: write it once
+    daily = materialize(daily, "forecast-daily")
     recent = daily.withColumn("_end", daily.select(F.max("transaction_date")).scalar())
     level = (
         recent.where(F.col("transaction_date") > F.date_sub("_end", window_days))
@@ -711,3 +713,21 @@ FROM rows
 WHERE transaction_date IS NOT NULL
   AND transaction_date >= CAST(timezone('UTC', received_at) AS DATE) - 7
 GROUP BY ALL"""
+
+DAILY_DEMAND_FORECAST_SQL = f"""{_WITH_FACT},
+sales AS (SELECT product_name, channel, transaction_date, quantity FROM fact
+          WHERE product_name IS NOT NULL AND transaction_date IS NOT NULL AND quantity IS NOT NULL),
+bounds AS (SELECT max(transaction_date) AS last_day FROM sales),
+level AS (SELECT product_name, channel, sum(quantity) / 28.0 AS level FROM sales, bounds
+          WHERE transaction_date > last_day - 28 GROUP BY ALL),
+profile AS (SELECT channel, dayofweek(transaction_date) AS weekday, sum(quantity) AS units FROM sales, bounds
+            WHERE transaction_date > last_day - 56 GROUP BY ALL),
+channel_mean AS (SELECT channel, sum(quantity) / 7.0 AS mean FROM sales, bounds
+                 WHERE transaction_date > last_day - 56 GROUP BY ALL),
+horizon AS (SELECT CAST(generate_series AS DATE) AS forecast_date FROM bounds,
+            generate_series(last_day + 1, last_day + 28, INTERVAL 1 DAY))
+SELECT l.product_name, l.channel, h.forecast_date,
+  round(l.level * coalesce(p.units / m.mean, 0.0), 4) AS forecast_units
+FROM level l CROSS JOIN horizon h
+LEFT JOIN profile p ON p.channel = l.channel AND p.weekday = dayofweek(h.forecast_date)
+LEFT JOIN channel_mean m ON m.channel = l.channel"""

@@ -46,6 +46,7 @@ CASES = {
     "xml_daily_export": (jobs.xml_daily_export, sales.XML_DAILY_EXPORT_SQL),
     "reseller_sequence": (jobs.reseller_sequence, sales.RESELLER_SEQUENCE_SQL),
     "product_lookup": (jobs.product_lookup, sales.PRODUCT_LOOKUP_SQL),
+    "daily_demand_forecast": (jobs.daily_demand_forecast, sales.DAILY_DEMAND_FORECAST_SQL),
     "line_amount": (jobs.line_amount, sales.LINE_AMOUNT_SQL),
     "amount_consistency_check": (jobs.amount_consistency_check, sales.AMOUNT_CONSISTENCY_SQL),
     "direct_sales_quarantine": (jobs.direct_sales_quarantine, sales.DIRECT_SALES_QUARANTINE_SQL),

@@ -127,7 +127,6 @@ __all__ = [
     "channel_union",
     "customer_key_multiplicity",
     "customer_left_join",
-    "distinct_union",
     "raw_customers",
     "raw_order_methods",
     "raw_products",

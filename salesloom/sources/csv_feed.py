@@ -180,8 +180,13 @@ def spread_files(files: DataFrame) -> DataFrame:
     """
     if files.isStreaming:
         return files
-    target = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < target:
+    try:
+        target = files.sparkSession.sparkContext.defaultParallelism
+        current = files.rdd.getNumPartitions()
+    except Exception:
+        # sessions without access to partition counts keep the input as read
+        return files
+    if current < target:
         return files.repartition(target, "file_path")
     return files
 

@@ -311,6 +311,11 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.feed_completeness(_csv_files(spark, data_dir), read_input(spark, data_dir, "resellers"))
 
 
+def feed_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files processed, loaded, skipped and failed, and rows loaded, per arrival day and channel."""
+    return landing.arrival_report(_csv_files(spark, data_dir), _xml_files(spark, data_dir))
+
+
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed rows dated before their file's day."""
     return sales.late_feed_rows(_csv_rows(spark, data_dir), _xml_rows(spark, data_dir))

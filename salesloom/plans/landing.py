@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.dates import utc_date
 from salesloom.functions.files import reseller_from_filename
 from salesloom.sources.csv_feed import explode_rows, typed_feed_rows
 from salesloom.schemas import FEED_REQUIRED_COLUMNS
 from salesloom.sources.csv_feed import CSV_FEED_SQL_CTES as _CSV
+from salesloom.sources.xml_feed import XML_FEED_SQL_CTES as _XML
 
 
 def landed_text_rows(feed_files: DataFrame) -> DataFrame:
@@ -174,3 +176,57 @@ SELECT o.file_path, CAST(split_part(split_part(o.imported_file, '_', 3), '.', 1)
   CAST(count(*) FILTER (WHERE c.reseller_id <> CAST(split_part(split_part(o.imported_file, '_', 3), '.', 1) AS INTEGER)) AS BIGINT) AS mismatched_rows
 FROM csv_outcome o LEFT JOIN csv_checked c USING (file_path)
 WHERE o.outcome = 'loaded' GROUP BY o.file_path, o.imported_file"""
+
+
+def arrival_report(csv_files: DataFrame, xml_files: DataFrame) -> DataFrame:
+    """Per UTC arrival day and channel: files processed, loaded, skipped, failed and rows loaded.
+
+    ``csv_files`` is the per-file frame of the CSV parser and ``xml_files``
+    that of the XML parser. An XML file counts as loaded when well-formed and
+    as failed otherwise; XML files are never skipped. Counting happens per
+    file row, so the report costs one small aggregation.
+    """
+    csv = csv_files.select(
+        utc_date(F.col("received_at")).alias("received_date"),
+        F.lit("csv").alias("channel"),
+        "outcome",
+        F.when(F.col("outcome") == "loaded", F.col("good_rows")).otherwise(F.lit(0)).alias("rows"),
+    )
+    xml = xml_files.select(
+        utc_date(F.col("received_at")).alias("received_date"),
+        F.lit("xml").alias("channel"),
+        F.when(F.col("well_formed"), F.lit("loaded")).otherwise(F.lit("failed")).alias("outcome"),
+        F.size("transactions").cast("bigint").alias("rows"),
+    )
+    both = csv.unionByName(xml)
+    return both.groupBy("received_date", "channel").agg(
+        F.count(F.lit(1)).cast("bigint").alias("files"),
+        F.count_if(F.col("outcome") == "loaded").cast("bigint").alias("loaded"),
+        F.count_if(F.col("outcome") == "skipped").cast("bigint").alias("skipped"),
+        F.count_if(F.col("outcome") == "failed").cast("bigint").alias("failed"),
+        F.sum("rows").cast("bigint").alias("rows_loaded"),
+    )
+
+
+ARRIVAL_REPORT_SQL = f"""WITH {_CSV}, {_XML},
+xml_all AS (
+  SELECT file_path, received_at, content FROM feed_xml_files
+  WHERE ends_with(regexp_extract(file_path, '[^/]*$'), '.xml')
+),
+xml_counts AS (SELECT file_path, count(*) AS n FROM xml_rows GROUP BY file_path),
+files AS (
+  SELECT CAST(timezone('UTC', received_at) AS DATE) AS received_date, 'csv' AS channel, outcome,
+    CASE WHEN outcome = 'loaded' THEN good_rows ELSE 0 END AS rows
+  FROM csv_outcome
+  UNION ALL
+  SELECT CAST(timezone('UTC', a.received_at) AS DATE), 'xml',
+    CASE WHEN w.file_path IS NOT NULL THEN 'loaded' ELSE 'failed' END, coalesce(c.n, 0)
+  FROM xml_all a LEFT JOIN (SELECT DISTINCT file_path FROM xml_files) w USING (file_path)
+  LEFT JOIN xml_counts c USING (file_path)
+)
+SELECT received_date, channel, CAST(count(*) AS BIGINT) AS files,
+  CAST(count(*) FILTER (WHERE outcome = 'loaded') AS BIGINT) AS loaded,
+  CAST(count(*) FILTER (WHERE outcome = 'skipped') AS BIGINT) AS skipped,
+  CAST(count(*) FILTER (WHERE outcome = 'failed') AS BIGINT) AS failed,
+  CAST(sum(rows) AS BIGINT) AS rows_loaded
+FROM files GROUP BY ALL"""

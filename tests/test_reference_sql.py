@@ -30,6 +30,7 @@ CASES = {
     "coerce_types": (jobs.coerce_types, landing.COERCE_TYPES_SQL),
     "reject_bad_files": (jobs.reject_bad_files, landing.REJECT_BAD_FILES_SQL),
     "feed_reseller_mismatch": (jobs.feed_reseller_mismatch, landing.FEED_RESELLER_MISMATCH_SQL),
+    "feed_arrival_report": (jobs.feed_arrival_report, landing.ARRIVAL_REPORT_SQL),
     "xml_feed_extract": (jobs.xml_feed_extract, models.XML_FEED_EXTRACT_SQL),
     "feed_upsert_merge": (jobs.feed_upsert_merge, sales.FEED_CURRENT_SQL),
     "channel_sales_fact": (jobs.channel_sales_fact, sales.CHANNEL_SALES_FACT_SQL),

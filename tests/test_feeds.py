@@ -162,3 +162,14 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, partitions):
     one = sorted(typed_feed_rows(csv_feed_files(base.coalesce(1))).collect())
     many = sorted(typed_feed_rows(csv_feed_files(base.repartition(partitions))).collect())
     assert one == many
+
+
+def test_xml_text_keeps_blanks_and_unescapes_entities(spark):
+    # made-up document: a product name with blanks, quotes and angle brackets
+    doc = XML_DOC.replace("<productName>A &amp; B</productName>", "<productName>  Balm &lt;night&gt; &quot;x&quot; </productName>")
+    df = spark.createDataFrame(
+        [("landing/xml/2024-06-16/DailySales_20241506_1001.xml", RECEIVED, doc)],
+        "file_path string, received_at timestamp, content string",
+    )
+    names = {r.transaction_id: r.product_name for r in xml_feed_rows(xml_feed_files(df)).collect()}
+    assert names[0] == '  Balm <night> "x" '

@@ -9,6 +9,7 @@ temporary folder when that setting is absent *and* Spark runs in local mode
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -45,7 +46,6 @@ def shared_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="salesloom-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
@@ -87,14 +87,43 @@ def build_session(app_name: str = "salesloom", master: str | None = None) -> Spa
     return builder.getOrCreate()
 
 
+#: Folders written by ``materialize`` in this process and not yet removed.
+_copies: dict[str, SparkSession] = {}
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Cuts the lineage like a reliable checkpoint, but computes the plan only
     once (a checkpoint recomputes it to write the copy) and the copy is
-    columnar, so later reads prune columns and push filters.
+    columnar, so later reads prune columns and push filters. The copy stays
+    until ``release`` is called on the result or the process ends.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    copy._materialized_at = path
+    _copies[path] = spark
+    return copy
+
+
+def _remove(path: str) -> None:
+    spark = _copies.pop(path, None)
+    if spark is not None:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def release(copy: DataFrame) -> None:
+    """Remove a copy that ``materialize`` made in this process; nothing else is ever removed."""
+    _remove(getattr(copy, "_materialized_at", ""))
+
+
+@atexit.register
+def _release_all() -> None:
+    for path in list(_copies):
+        try:
+            _remove(path)
+        except Exception:  # the session has already ended; its storage keeps the copy
+            return

@@ -115,3 +115,10 @@ def test_forecast_covers_the_horizon_with_non_negative_units(spark, small_dir):
     per_pair = out.groupBy("product_name", "channel").agg(F.countDistinct("forecast_date").alias("days")).collect()
     assert per_pair and all(r.days == 28 for r in per_pair)
     assert out.where(F.col("forecast_units") < 0).count() == 0
+
+
+def test_a_long_chain_is_one_component(spark):
+    edges = [(f"n{i:04d}", f"h{j}") for i in range(300) for j in (i, i + 1)]
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(300)], "node string")
+    got = connected_components(nodes, spark.createDataFrame(edges, "node string, hub string"))
+    assert {r.component for r in got.collect()} == {"n0000"}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.llm import language, mixing, pii, quality, simhash, style_tree, warc, winnowing
+from salesloom.llm import language, mixing, pii, quality, repeats, simhash, style_tree, suffix_tree, warc, winnowing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +78,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampling chance of every document for shares tempered by source, language and topic."""
     return mixing.mix(_table(spark, data_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them teaches the model nothing."""
+    docs = _table(spark, data_dir, "documents").withColumn("_train", id_remainder("doc_id", 7) != 2)
+    scored = suffix_tree.score_texts(docs, "_train")
+    return scored.select("doc_id", (id_remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats text found elsewhere, and a digest of what remains."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("runs").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -90,3 +90,21 @@ def overlap(text, items):
                     hit.update(range(i, i + size))
                     found.add(str(item))
     return len(words), len(hit), sorted(found)
+
+
+def repeated(texts, span):
+    """Removed runs and remaining bytes of each text, by comparing all strings of ``span`` bytes."""
+    data = [(t or "").encode() for t in texts]
+    count = {}
+    for d in data:
+        for i in range(len(d) - span + 1):
+            count[d[i : i + span]] = count.get(d[i : i + span], 0) + 1
+    out = []
+    for d in data:
+        gone = bytearray(len(d))
+        for i in range(len(d) - span + 1):
+            if count[d[i : i + span]] > 1:
+                gone[i : i + span] = b"\x01" * span
+        runs = [] if not gone else [i for i in range(len(d)) if gone[i] and (not i or not gone[i - 1])]
+        out.append((len(d), sum(gone), len(runs), bytes(b for b, g in zip(d, gone) if not g)))
+    return out

@@ -11,8 +11,6 @@ streamed through the text from there.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +21,9 @@ from salesloom.llm.text import arrow_schema, map_texts, steps, texts_of
 from salesloom.session import materialize
 
 #: Bytes in the grams that strings are filed under, and bytes of stretches in a shard.
-GRAM, SHARD_BYTES = 16, 2 << 20
-#: With more differing stretches than this under one hash, their strings are counted one by one in Spark.
-CROWD = 2000
+GRAM, SHARD_BYTES = 16, 3 << 18
+#: With more differing stretches than CROWD under one hash, their strings are counted instead, in parts for each PART stretches.
+CROWD, PART = 2000, 50_000
 
 
 def smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -65,35 +63,90 @@ def stretches(texts: list[bytes], span: int) -> tuple[np.ndarray, ...]:
     return owner, first - offset, last - offset, filed[first].view(np.int64), hashes(first, last).view(np.int64)
 
 
+def ordered(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the order of their (high, low) pairs, both under 2 ** 31, and the rank of each position's pair."""
+    bits = len(high).bit_length()
+    if max(int(high.max()), int(low.max()), len(high)).bit_length() <= bits and 3 * bits <= 64:  # sort pairs with their positions
+        shift = np.uint64(bits)
+        packed = np.sort(((high.astype(np.uint64) << shift | low.astype(np.uint64)) << shift) | np.arange(len(high), dtype=np.uint64))
+        order, pairs = (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> shift
+    else:
+        pairs = high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64)
+        order = np.argsort(pairs, kind="stable")
+        pairs = pairs[order]
+    ranks = np.empty(len(high), np.int32)
+    ranks[order] = np.cumsum(np.concatenate([[False], pairs[1:] != pairs[:-1]]))
+    return order, ranks
+
+
 def repeated_starts(texts: list[bytes], span: int) -> list[np.ndarray]:
-    """For each text, whether the ``span`` bytes from each position on also start anywhere else in ``texts``."""
+    """For each text, whether the ``span`` bytes from each position on also start anywhere else in ``texts``.
+
+    Suffixes are put in order by doubling prefixes. A suffix and its
+    neighbour whose preceding bytes agree match one byte less than the
+    suffixes before them, so matches are measured only where a run of the
+    transform ends, and carried on through the text.
+    """
     data = np.frombuffer(b"".join(t + b"\xff" for t in texts), np.uint8)
     n, longest = len(data), max(map(len, texts))
-    ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-    rest = np.repeat(ends, [len(t) + 1 for t in texts]) - np.arange(n)  # bytes left in the text
-    level, ranks = 1, [data.astype(np.int64)]
-    while level <= longest:  # order suffixes by their first 2, 4, 8 ... bytes
-        following = np.zeros(n, np.int64)
+    sizes = np.array([len(t) + 1 for t in texts])
+    ends = np.cumsum(sizes) - 1
+    rest = np.repeat(ends, sizes) - np.arange(n)  # bytes left in the text
+    words = np.zeros(n + 8, np.uint64)
+    for i in range(8):
+        words[: n - i] |= data[i:].astype(np.uint64) << np.uint64(56 - 8 * i)
+    order = np.argsort(words[:n], kind="stable")
+    ranks = [np.empty(n, np.int32)]
+    ranks[0][order] = np.cumsum(np.concatenate([[False], np.diff(words[order]) != 0]))
+    level = 8
+    while level <= longest:
+        following = np.zeros(n, np.int32)
         following[:-level] = ranks[-1][level:] + 1
-        _, rank = np.unique(ranks[-1] * (n + 257) + following, return_inverse=True)
+        order, rank = ordered(ranks[-1], following)
         ranks.append(rank)
         level *= 2
-    suffixes = np.argsort(ranks[-1], kind="stable")
-    before = data[suffixes - 1]  # the Burrows-Wheeler transform
-    border = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == 255))  # between the last row of a run and the next
-    a, b = suffixes[border], suffixes[border + 1]
-    room, length = np.minimum(rest[a], rest[b]), np.zeros(len(a), np.int64)
+    before = data[order - 1]  # the Burrows-Wheeler transform
+    border = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == 255))  # from the last row of a run to the next
+    a, b = order[border], order[border + 1]
+    length = np.zeros(len(a), np.int64)
     for power in range(len(ranks) - 1, -1, -1):
         x, y = np.minimum(a + length, n - 1), np.minimum(b + length, n - 1)
-        length += (ranks[power][x] == ranks[power][y]) * (1 << power)
-    length = np.minimum(length, room)
-    reach = np.zeros(n, np.int64)  # where the match of each sampled suffix ends
+        length += (ranks[power][x] == ranks[power][y]) * (8 << power)
+    differ = words[np.minimum(a + length, n)] ^ words[np.minimum(b + length, n)]
+    length += _equal_bytes(differ)
+    length = np.minimum(length, np.minimum(rest[a], rest[b]))
+    reach = np.zeros(n, np.int64)  # where the match of each measured suffix ends
     np.maximum.at(reach, a, a + length)
     np.maximum.at(reach, b, b + length)
     match = np.maximum.accumulate(reach) - np.arange(n)
     return [match[e - len(t) : e] >= span for e, t in zip(ends, texts)]
 
 
+def _equal_bytes(differ: np.ndarray) -> np.ndarray:
+    """Leading zero bytes of 64-bit numbers."""
+    return sum((differ >> np.uint64(64 - 8 * i) == 0).astype(np.int64) for i in range(1, 8)) + (differ == 0)
+
+
+def _deal_strings(parts: DataFrame, span: int) -> DataFrame:
+    """Hashes of all strings of each stretch, those of one ``part`` in a row of their own."""
+    columns = "filed bigint, part bigint, doc bigint, start bigint, copies bigint, at array<int>, hashes array<bigint>"
+    schema = arrow_schema(columns)
+
+    def deal(batches):
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                data = np.frombuffer(row["bytes"], np.uint8)
+                at = np.arange(len(data) - span + 1)
+                hashes = SliceHashes(data)(at, at + span)
+                part = (hashes % np.uint64(row["parts"])).astype(np.int64)
+                given = {c: row[c] for c in ("filed", "doc", "start", "copies")}
+                out += [given | {"part": int(p), "at": at[part == p], "hashes": hashes[part == p].view(np.int64)} for p in np.unique(part)]
+            yield pa.RecordBatch.from_pylist(out, schema=schema)
+
+    return parts.select("filed", "doc", "start", "copies", "bytes", "parts").mapInArrow(deal, columns)
+
+
 def _runs(starts: np.ndarray, span: int) -> list[tuple[int, int]]:
     """(start, end) of the bytes covered by strings at the true ``starts``."""
     edges = np.flatnonzero(np.diff(starts.astype(np.int8), prepend=0, append=0))
@@ -142,29 +195,25 @@ def repeated_runs(docs: DataFrame, span: int) -> DataFrame:
     shards = 1 + size // SHARD_BYTES
 
     def index(table: pa.Table) -> pa.Table:
-        texts = table.column("bytes").to_pylist()
-        found = []
-        for doc, start, copies, starts in zip(*(table.column(c).to_pylist() for c in ("doc", "start", "copies")), repeated_starts(texts, span)):
+        found, repeated = [], repeated_starts(table.column("bytes").to_pylist(), span)
+        for doc, start, copies, starts in zip(*(table.column(c).to_pylist() for c in ("doc", "start", "copies")), repeated):
             if copies == 1:
                 found += [{"doc": doc, "start": start + a, "end": start + b} for a, b in _runs(starts, span)]
         return pa.Table.from_pylist(found, schema=schema)
 
-    partly = parts.withColumn("shard", F.pmod("filed", F.lit(shards))).groupBy("shard").applyInArrow(index, runs)
+    def count(table: pa.Table) -> pa.Table:
+        hashes = table.column("hashes").combine_chunks()
+        _, which, times = np.unique(hashes.flatten().to_numpy(zero_copy_only=False), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(table)), hashes.value_lengths().to_numpy(zero_copy_only=False))
+        single = table.column("copies").to_numpy()[row] == 1
+        hit = np.flatnonzero((times[which] > 1) & single)
+        start = table.column("start").to_numpy()[row[hit]] + table.column("at").combine_chunks().flatten().to_numpy()[hit]
+        return pa.Table.from_arrays([pa.array(c) for c in (table.column("doc").to_numpy()[row[hit]], start, start + span)], schema=schema)
 
-    strings = "doc bigint, start bigint, string binary"
-    string_schema = arrow_schema(strings)
-
-    def split(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                data = row["bytes"]
-                digests = [hashlib.blake2b(data[i : i + span], digest_size=16).digest() for i in range(len(data) - span + 1)]
-                out = [{"doc": row["doc"], "start": row["start"] + i, "string": d} for i, d in enumerate(digests)]
-                yield pa.RecordBatch.from_pylist(out, schema=string_schema)
-
-    crowded = _fragments(docs, wanted.where(F.col("kinds") > CROWD)).mapInArrow(split, strings)
-    twice = crowded.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    single = crowded.join(twice, "string", "left_semi").select("doc", "start", (F.col("start") + span).alias("end"))
+    partly = parts.withColumn("shard", F.pmod("filed", F.lit(shards))).groupBy("shard").applyInArrow(index, runs)
+    share = several.select(F.col("filed").alias("_filed"), F.ceil(F.col("kinds") / PART).alias("parts"))
+    crowded = _fragments(docs, wanted.where(F.col("kinds") > CROWD)).join(share, F.col("filed") == F.col("_filed"))
+    single = _deal_strings(crowded, span).groupBy("filed", "part").applyInArrow(count, runs)
     return whole.unionByName(partly).unionByName(single)
 
 

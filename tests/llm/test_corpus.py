@@ -15,6 +15,7 @@ from tests.llm.conftest import prose
 @pytest.mark.parametrize("crowd", [repeats.CROWD, 1])
 def test_repeats_are_removed_exactly(spark, odd_texts, monkeypatch, crowd):
     monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "PART", 2)
     a, b = prose(1, 120), prose(2, 90)
     texts = [*odd_texts[:13], a[100:400] + "!" + b, "é" * 150, b[:199], b[-200:], "ab" * 150 + a[7:300] + "ab" * 150, "y" * 200, "y" * 201]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr("*", "1 doc", "2 start")

@@ -207,8 +207,11 @@ def repeated_runs(docs: DataFrame, span: int) -> DataFrame:
         row = np.repeat(np.arange(len(table)), hashes.value_lengths().to_numpy(zero_copy_only=False))
         single = table.column("copies").to_numpy()[row] == 1
         hit = np.flatnonzero((times[which] > 1) & single)
-        start = table.column("start").to_numpy()[row[hit]] + table.column("at").combine_chunks().flatten().to_numpy()[hit]
-        return pa.Table.from_arrays([pa.array(c) for c in (table.column("doc").to_numpy()[row[hit]], start, start + span)], schema=schema)
+        rows, first = np.unique(row[hit], return_index=True)  # strings of one stretch overlap, so they cover one run
+        at = table.column("at").combine_chunks().flatten().to_numpy()[hit]
+        last = np.concatenate([first[1:], [len(hit)]])[: len(first)] - 1
+        doc, start = (table.column(c).to_numpy()[rows] for c in ("doc", "start"))
+        return pa.Table.from_arrays([pa.array(c) for c in (doc, start + at[first], start + at[last] + span)], schema=schema)
 
     partly = parts.withColumn("shard", F.pmod("filed", F.lit(shards))).groupBy("shard").applyInArrow(index, runs)
     share = several.select(F.col("filed").alias("_filed"), F.ceil(F.col("kinds") / PART).alias("parts"))

@@ -175,7 +175,7 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw direct sales with a new load instant, stored and returned in date order."""
     df = models.raw_transactions(read_input(spark, data_dir, "direct_transactions"), load_timestamp(AS_OF))
     stored = _wh(spark).replace(df, "raw", "raw_transactions")
-    return sort_nulls_last(stored, "transaction_date")
+    return sort_nulls_last(stored, "transaction_date", "transaction_id")
 
 
 def staging_order_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,9 +224,9 @@ def direct_sales_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     classified = materialize(classified, "quarantine")
     wh = _wh(spark)
-    wh.replace(classified.where(F.col("status") == "clean").drop("status"), "source", "transactions_clean")
+    wh.replace(classified.where(F.col("status") == "clean").drop("status"), "source", "transactions")
     wh.replace(classified.where(F.col("status") != "clean"), "source", "transactions_quarantine")
-    return classified
+    return classified.drop("order_method_id", "load_timestamp")
 
 
 # --- landing ----------------------------------------------------------------
@@ -488,7 +488,7 @@ def date_spine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct sales by date ascending, undated last."""
     rows = read_input(spark, data_dir, "direct_transactions").select("transaction_id", "transaction_date")
-    return sort_nulls_last(rows, "transaction_date")
+    return sort_nulls_last(rows, "transaction_date", "transaction_id")
 
 
 # --- postcodes ------------------------------------------------------------------

@@ -84,7 +84,9 @@ def gapless_sequence(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-    joined = numbered.join(offsets.drop("_n"), slice_keys)
+    offsets = offsets.select("_offset", *[F.col(k).alias(f"_of_{k}") for k in slice_keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in slice_keys]  # NULL groups and ids are numbered too
+    joined = numbered.join(offsets, same).drop(*[f"_of_{k}" for k in slice_keys])
     return joined.withColumn(name, (F.col("_offset") + F.col("_pos") - 1 + start).cast("bigint")).drop(
         "_day_key", "_null_last", "_slice", "_pos", "_offset"
     )
@@ -96,9 +98,9 @@ def top_n_per_group(df: DataFrame, group: list[str], order: list[Column], n: int
     return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= n)
 
 
-def sort_nulls_last(df: DataFrame, column: str) -> DataFrame:
-    """Ascending by ``column`` with NULLs after all values."""
-    return df.orderBy(F.col(column).asc_nulls_last())
+def sort_nulls_last(df: DataFrame, *columns: str) -> DataFrame:
+    """Ascending by ``columns`` with NULLs after all values; a last, unique column lets equal values share the work."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:

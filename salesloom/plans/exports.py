@@ -59,7 +59,8 @@ def csv_daily_files(current_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     counts = in_calendar.groupBy("reseller_id", F.col("transaction_date").alias("sales_date")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
-    senders = sales.groupBy("reseller_id").agg(F.max("transaction_date").alias("_last"))
+    # a sender with only undated sales still sends its header-only files
+    senders = current_feed.where(F.col("channel") == "csv").groupBy("reseller_id").agg(F.max("transaction_date").alias("_last"))
     last = senders.select(F.max("_last")).scalar()
     spine = senders.select("reseller_id", F.explode(calendar_days(last)).alias("sales_date"))
     manifest = spine.join(counts, ["reseller_id", "sales_date"], "left").select(

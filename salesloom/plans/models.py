@@ -44,7 +44,7 @@ def raw_transactions(transactions: DataFrame, load_ts: Column) -> DataFrame:
         "transaction_date",
         "transaction_id",
         load_ts.alias("loaded_timestamp"),
-    ).orderBy(F.col("transaction_date").asc_nulls_last())
+    ).orderBy(F.col("transaction_date").asc_nulls_last(), "transaction_id")
 
 
 def staging_order_method(raw_methods: DataFrame) -> DataFrame:

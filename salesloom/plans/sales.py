@@ -314,7 +314,7 @@ def direct_sales_quarantine(transactions: DataFrame, products: DataFrame) -> Dat
     In order: ``key_collision`` (the id is held by two or more distinct rows),
     ``unknown_product``, ``no_date``, else ``clean``.
     """
-    rows = transactions.distinct()
+    rows = materialize(transactions.distinct(), "distinct-sales")
     holders = rows.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_holders"))
     ids = broadcast_if_small(products.select("product_id").distinct().withColumn("_known", F.lit(True)), SMALL_TABLE_ROWS)
     tagged = rows.join(holders, "transaction_id", "left").join(ids, "product_id", "left")
@@ -324,9 +324,7 @@ def direct_sales_quarantine(transactions: DataFrame, products: DataFrame) -> Dat
         .when(F.col("transaction_date").isNull(), F.lit("no_date"))
         .otherwise(F.lit("clean"))
     )
-    return tagged.select(
-        "transaction_id", "customer_id", "product_id", "amount", "quantity", "transaction_date", status.alias("status")
-    )
+    return tagged.select(*transactions.columns, status.alias("status"))
 
 
 def late_feed_rows(csv_rows: DataFrame, xml_rows: DataFrame) -> DataFrame:
@@ -453,11 +451,8 @@ def feed_completeness(feed_files: DataFrame, resellers: DataFrame) -> DataFrame:
 
 def calendar_semi_join(xml_rows: DataFrame) -> DataFrame:
     """XML sales dated on a calendar day (calendar start through their latest date)."""
-    days = materialize(xml_rows.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("_n")), "xml-days")
-    last = days.select(F.max("transaction_date")).scalar()
-    calendar = days.sparkSession.range(1).select(F.explode(calendar_days(last)).alias("transaction_date"))
-    # one row per calendar day, so the semi join's build side is bounded by the calendar span
-    kept = xml_rows.join(F.broadcast(calendar), "transaction_date", "left_semi")
+    # the calendar ends at the latest of these dates, so only its start can exclude one
+    kept = xml_rows.where(F.col("transaction_date") >= F.lit(CALENDAR_START))
     return kept.select("imported_file", "reseller_id", "transaction_id", "transaction_date")
 
 
@@ -476,9 +471,9 @@ def daily_demand_forecast(fact: DataFrame, horizon: int = 28, window_days: int =
     daily = materialize(daily, "forecast-daily")
     recent = daily.withColumn("_end", daily.select(F.max("transaction_date")).scalar())
     level = (
-        recent.where(F.col("transaction_date") > F.date_sub("_end", window_days))
-        .groupBy("product_name", "channel", "_end")
-        .agg((F.sum("quantity") / F.lit(window_days)).alias("level"))
+        recent.groupBy("product_name", "channel", "_end")
+        .agg(F.sum(F.when(F.col("transaction_date") > F.date_sub("_end", window_days), F.col("quantity")).otherwise(0)).alias("_sum"))
+        .select("product_name", "channel", "_end", (F.col("_sum") / F.lit(window_days)).alias("level"))
     )
     profile_rows = recent.where(F.col("transaction_date") > F.date_sub("_end", profile_days))
     by_weekday = profile_rows.groupBy("channel", F.dayofweek("transaction_date").alias("weekday")).agg(
@@ -683,7 +678,7 @@ CSV_DAILY_EXPORT_SQL = f"""{_WITH_FACT},
 sales AS (SELECT * FROM feed_current WHERE channel = 'csv' AND transaction_date IS NOT NULL),
 spine AS (
   SELECT r.reseller_id, CAST(d.generate_series AS DATE) AS sales_date
-  FROM (SELECT DISTINCT reseller_id FROM sales) r,
+  FROM (SELECT DISTINCT reseller_id FROM feed_current WHERE channel = 'csv') r,
        generate_series(DATE '2024-06-01', (SELECT max(transaction_date) FROM sales), INTERVAL 1 DAY) d
 ),
 counts AS (SELECT reseller_id, transaction_date AS sales_date, count(*) AS n FROM sales GROUP BY ALL)
@@ -718,8 +713,9 @@ DAILY_DEMAND_FORECAST_SQL = f"""{_WITH_FACT},
 sales AS (SELECT product_name, channel, transaction_date, quantity FROM fact
           WHERE product_name IS NOT NULL AND transaction_date IS NOT NULL AND quantity IS NOT NULL),
 bounds AS (SELECT max(transaction_date) AS last_day FROM sales),
-level AS (SELECT product_name, channel, sum(quantity) / 28.0 AS level FROM sales, bounds
-          WHERE transaction_date > last_day - 28 GROUP BY ALL),
+level AS (SELECT product_name, channel,
+            coalesce(sum(quantity) FILTER (WHERE transaction_date > last_day - 28), 0) / 28.0 AS level
+          FROM sales, bounds GROUP BY ALL),
 profile AS (SELECT channel, dayofweek(transaction_date) AS weekday, sum(quantity) AS units FROM sales, bounds
             WHERE transaction_date > last_day - 56 GROUP BY ALL),
 channel_mean AS (SELECT channel, sum(quantity) / 7.0 AS mean FROM sales, bounds

@@ -60,7 +60,8 @@ class CurrentSalesTable:
             incoming = affected.unionByName(incoming)
         merged = materialize(latest_per_key(incoming, self.keys, self.order), "merge")
         (
-            merged.write.mode("overwrite")
+            merged.hint("rebalance", *PARTITIONS)  # one task per partition, several only for a large one
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS)
             .parquet(self.path)

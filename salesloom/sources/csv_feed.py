@@ -30,8 +30,9 @@ from salesloom.schemas import (
 
 # One CSV field after its separating comma: a quoted field (doubled quotes
 # inside) or a run of non-commas. Lines get a leading comma so that every
-# field, including an empty first one, is a non-empty match.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# field, including an empty first one, is a non-empty match. The repeats never
+# give back what they took, so a quoted value of any length needs no stack.
+_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 _UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 
 BOUND_COLUMNS = FEED_REQUIRED_COLUMNS + FEED_OPTIONAL_COLUMNS

@@ -51,6 +51,14 @@ def _typed_transaction(t: Column) -> Column:
     )
 
 
+def _ends_with_root(content: str) -> Column:
+    """Whether only blanks, comments and instructions follow the first root element; Spark's parser stops there."""
+    end = F.instr(content, "</transactions")
+    rest = F.col(content).substr(end + F.lit(len("</transactions")), F.length(content))
+    rest = F.regexp_replace(rest, r"(?s)<!--.*?-->|<\?.*?\?>", "")
+    return (end == 0) | F.coalesce(rest.rlike(r"^\s*>\s*$"), F.lit(True))
+
+
 def xml_feed_files(files: DataFrame) -> DataFrame:
     """One row per landed ``.xml`` file with its parse result.
 
@@ -65,8 +73,8 @@ def xml_feed_files(files: DataFrame) -> DataFrame:
         base_name(F.col("file_path")).alias("imported_file"),
     ).where(F.col("imported_file").endswith(".xml"))
     doc = F.from_xml(F.col("content"), XML_DOCUMENT_SCHEMA, _XML_OPTIONS)
-    parsed = named.select("file_path", "imported_file", "received_at", doc.alias("doc"))
-    well_formed = F.col(f"doc.{XML_CORRUPT_COLUMN}").isNull()
+    parsed = named.select("file_path", "imported_file", "received_at", doc.alias("doc"), _ends_with_root("content").alias("ends_with_root"))
+    well_formed = F.col(f"doc.{XML_CORRUPT_COLUMN}").isNull() & F.col("ends_with_root")
     return parsed.select(
         "file_path",
         "imported_file",

@@ -35,53 +35,37 @@ def counted_feed_rows(files: DataFrame, lateness_days: int) -> DataFrame:
 
 
 class RevenueStream:
-    """Streaming (reseller, day) sale counts and revenue with bounded state.
+    """Streaming (reseller, day) sale counts and revenue.
 
-    Rows later than the lateness limit are filtered explicitly. A watermark on
-    the sales day, wider than the limit by ``margin_days``, lets Spark drop
-    the state of days no counted row can still reach. Each micro-batch's
-    updated totals are upserted into the result table by key.
+    Each micro-batch stores the sums of its own rows under its batch id, and
+    the result adds them up. A batch repeated after a stop overwrites its
+    sums, so nothing is lost or counted twice. Rows close by their arrival: one
+    that arrives more than ``lateness_days`` after its sales day is left out,
+    and no day's sums are held as state, so a wrong future date closes nothing.
     """
 
-    def __init__(self, spark: SparkSession, arrivals_dir: str, root: str, lateness_days: int = 7, margin_days: int = 7):
+    def __init__(self, spark: SparkSession, arrivals_dir: str, root: str, lateness_days: int = 7):
         self.spark = spark
         self.arrivals_dir = arrivals_dir
         self.table_path = f"{root}/daily_revenue"
         self.checkpoint = f"{root}/_checkpoint/revenue"
         self.lateness_days = lateness_days
-        self.margin_days = margin_days
 
-    def aggregate(self, files: DataFrame) -> DataFrame:
-        rows = counted_feed_rows(files, self.lateness_days).withColumn(
-            "sales_ts", F.col("transaction_date").cast("timestamp")
-        )
-        delay = f"{self.lateness_days + self.margin_days} days"
-        return (
-            rows.withWatermark("sales_ts", delay)
-            .groupBy("reseller_id", "sales_ts")
+    def _store(self, files: DataFrame, batch_id: int) -> None:
+        sums = (
+            counted_feed_rows(files, self.lateness_days)
+            .groupBy("reseller_id", F.col("transaction_date").alias("sales_date"))
             .agg(F.count(F.lit(1)).alias("sale_count"), F.sum("total_amount").alias("revenue"))
         )
-
-    def _upsert(self, updates: DataFrame, batch_id: int) -> None:
-        fresh = updates.select(
-            "reseller_id",
-            F.to_date("sales_ts").alias("sales_date"),
-            F.col("sale_count").cast("bigint"),
-            F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"),
-            F.lit(batch_id).cast("bigint").alias("batch"),
-        )
-        path = f"{self.table_path}/batch={batch_id}"
-        fresh.drop("batch").write.mode("overwrite").parquet(path)
+        sums.write.mode("overwrite").parquet(f"{self.table_path}/batch={batch_id}")
 
     def run(self, files_per_batch: int | None = None) -> None:
         stream = arrivals(self.spark, self.arrivals_dir, files_per_batch)
-        writer = self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._upsert)
-        run_available(writer, self.checkpoint)
+        run_available(stream.writeStream.foreachBatch(self._store), self.checkpoint)
 
     def result(self) -> DataFrame:
-        """Current totals: for each key, the values of the latest batch that updated it."""
-        updates = self.spark.read.parquet(self.table_path)
-        best = F.max_by(F.struct("sale_count", "revenue"), "batch")
-        return updates.groupBy("reseller_id", "sales_date").agg(best.alias("v")).select(
-            F.col("reseller_id").cast("int"), "sales_date", "v.sale_count", "v.revenue"
+        """Current totals over all batches so far."""
+        sums = self.spark.read.parquet(self.table_path).groupBy("reseller_id", "sales_date")
+        return sums.agg(F.sum("sale_count").alias("sale_count"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")).select(
+            F.col("reseller_id").cast("int"), "sales_date", "sale_count", F.col("revenue").cast("decimal(22,2)")
         )

@@ -173,3 +173,16 @@ def test_xml_text_keeps_blanks_and_unescapes_entities(spark):
     )
     names = {r.transaction_id: r.product_name for r in xml_feed_rows(xml_feed_files(df)).collect()}
     assert names[0] == '  Balm <night> "x" '
+
+
+def test_a_very_long_quoted_value_fails_only_its_own_file(spark):
+    row = f'0,2,"{{}}",1,1.00,1,{A},Perth,2024-06-15'
+    got = outcomes(spark, [("DailySales_20241506_2.csv", f"{HEADER}\n{row.format('x""' * 100_000)}\n"), ("DailySales_20241506_4.csv", f"{HEADER}\n{row.format('a ""b"", c')}\n")])
+    assert [got[f"DailySales_20241506_{i}.csv"].outcome for i in (2, 4)] == ["failed", "loaded"]
+
+
+def test_xml_with_content_after_its_root_is_not_well_formed(spark):
+    one = '<transactions><transaction date="20240615" resellerId="1"><transactionId>0</transactionId></transaction></transactions>'
+    texts = {"a": one, "b": one + one, "c": one + "tail", "d": one + "\n<!-- end -->\n", "e": "<transactions></transactions >"}
+    got = xml_feed_files(files(spark, [(f"{k}.xml", v) for k, v in texts.items()])).collect()
+    assert {r.imported_file[0]: r.well_formed for r in got} == {"a": True, "b": False, "c": False, "d": True, "e": True}

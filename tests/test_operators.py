@@ -122,3 +122,10 @@ def test_a_long_chain_is_one_component(spark):
     nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(300)], "node string")
     got = connected_components(nodes, spark.createDataFrame(edges, "node string, hub string"))
     assert {r.component for r in got.collect()} == {"n0000"}
+
+
+def test_null_ids_are_numbered_last_or_first_but_never_dropped(spark):
+    rows = [(1, None, dt.date(2024, 6, 1)), (1, 5, dt.date(2024, 6, 1)), (None, 1, dt.date(2024, 6, 2))]
+    df = spark.createDataFrame(rows, "reseller_id int, transaction_id int, transaction_date date")
+    got = gapless_sequence(df, "reseller_id", "transaction_date", "transaction_id").collect()
+    assert sorted((r.reseller_id or 0, r.sequence_id) for r in got) == [(0, 0), (1, 0), (1, 1)]

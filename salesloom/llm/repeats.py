@@ -164,15 +164,15 @@ def _stretches_of(docs: DataFrame, span: int, columns: list[str]) -> DataFrame:
 
 
 def _fragments(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of the ``wanted`` stretches (doc, filed, start, end, copies)."""
-    listed = wanted.groupBy("doc").agg(F.collect_set(F.struct("filed", "start", "end", "copies")).alias("parts"))
-    columns = "doc bigint, filed bigint, start bigint, copies bigint, bytes binary"
+    """The bytes of the ``wanted`` stretches (doc, filed, start, end, copies, kinds)."""
+    listed = wanted.groupBy("doc").agg(F.collect_set(F.struct("filed", "start", "end", "copies", "kinds")).alias("parts"))
+    columns = "doc bigint, filed bigint, start bigint, copies bigint, kinds bigint, bytes binary"
     schema = arrow_schema(columns)
 
     def cut(batches):
         for batch in steps(batches, "text"):
             for doc, text, parts in zip(batch.column("doc").to_pylist(), texts_of(batch, "text"), batch.column("parts").to_pylist()):
-                rows = [{"doc": doc, "filed": p["filed"], "start": p["start"], "copies": p["copies"], "bytes": text[p["start"] : p["end"]]} for p in parts]
+                rows = [p | {"doc": doc, "bytes": text[p["start"] : p["end"]]} for p in parts]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     return docs.join(listed, "doc").mapInArrow(cut, columns)
@@ -190,8 +190,9 @@ def repeated_runs(docs: DataFrame, span: int) -> DataFrame:
     runs = "doc bigint, start bigint, end bigint"
     schema = arrow_schema(runs)
 
-    parts = materialize(_fragments(docs, wanted.where(F.col("kinds") <= CROWD)), "stretch-bytes")
-    size = parts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
+    parts = materialize(_fragments(docs, wanted), "stretch-bytes")
+    few, crowded = parts.where(F.col("kinds") <= CROWD), parts.where(F.col("kinds") > CROWD)
+    size = few.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
 
     def index(table: pa.Table) -> pa.Table:
@@ -213,10 +214,8 @@ def repeated_runs(docs: DataFrame, span: int) -> DataFrame:
         doc, start = (table.column(c).to_numpy()[rows] for c in ("doc", "start"))
         return pa.Table.from_arrays([pa.array(c) for c in (doc, start + at[first], start + at[last] + span)], schema=schema)
 
-    partly = parts.withColumn("shard", F.pmod("filed", F.lit(shards))).groupBy("shard").applyInArrow(index, runs)
-    share = several.select(F.col("filed").alias("_filed"), F.ceil(F.col("kinds") / PART).alias("parts"))
-    crowded = _fragments(docs, wanted.where(F.col("kinds") > CROWD)).join(share, F.col("filed") == F.col("_filed"))
-    single = _deal_strings(crowded, span).groupBy("filed", "part").applyInArrow(count, runs)
+    partly = few.withColumn("shard", F.pmod("filed", F.lit(shards))).groupBy("shard").applyInArrow(index, runs)
+    single = _deal_strings(crowded.withColumn("parts", F.ceil(F.col("kinds") / PART)), span).groupBy("filed", "part").applyInArrow(count, runs)
     return whole.unionByName(partly).unionByName(single)
 
 

@@ -32,9 +32,12 @@ _BLANKS = bytes(32 if b in b" \t\n\v\f\r" else b for b in range(256))
 
 
 def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, rows: int = 4000, rounds: int = 15) -> np.ndarray:
-    """Centres of ``topics`` groups of texts by their words, fitted on ``rows`` texts picked by a hash."""
-    sample = docs.where(F.length(text_col) > 0).select(text_col).orderBy(F.xxhash64(text_col)).limit(rows)
-    vectors = map_texts(sample, text_col, lambda b: {"v": list(_word_shares(texts_of(b, text_col))[1])}, "v array<double>").collect()
+    """Centres of ``topics`` groups of texts by their words, fitted on the ``rows`` different texts with the smallest hashes."""
+    hashed = docs.where(F.length(text_col) > 0).select(text_col, F.xxhash64(text_col).alias("_hash"))
+    last = hashed.select("_hash").distinct().orderBy("_hash").limit(rows).agg(F.max("_hash")).first()[0]  # only hashes are sorted
+    sample = hashed.where(F.col("_hash") <= F.lit(last)).dropDuplicates(["_hash"])
+    found = map_texts(sample, text_col, lambda b: {"h": b.column("_hash"), "v": list(_word_shares(texts_of(b, text_col))[1])}, "h bigint, v array<double>")
+    vectors = sorted(found.collect())
     if not vectors:
         return np.zeros((1, CELLS))
     x = np.array([r.v for r in vectors])

@@ -21,10 +21,11 @@ from salesloom.functions.audit import load_timestamp
 from salesloom.functions.dates import CALENDAR_START, compact_date_text, date_spine, iso_date_text, name_date_text
 from salesloom.functions.files import base_name, feed_filename, reseller_from_filename
 from salesloom.operators.relational import gapless_sequence, key_violations, sort_nulls_last
-from salesloom.plans import catalogue, customers as customer_plans, exports, landing, models, postcodes, refresh, sales
+from salesloom.plans import catalogue, customers as customer_plans, exports, history, landing, mock_sales, models, neighbours, postcodes, refresh, sales
 from salesloom.schemas import RESELLERSCSV_COLUMNS
 from salesloom.session import materialize, new_run_dir
 from salesloom.sinks import jdbc as jdbc_sink
+from salesloom.sinks.dimension import CustomerDimension
 from salesloom.sinks.files import write_headed_csv
 from salesloom.sinks.merge import CurrentSalesTable
 from salesloom.sinks.warehouse import Warehouse
@@ -326,6 +327,53 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.duplicate_deliveries(read_input(spark, data_dir, "feed_csv_files"), read_input(spark, data_dir, "feed_xml_files"))
 
 
+# --- history ------------------------------------------------------------------
+
+
+def customer_dimension_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every customer's record with the time it was valid."""
+    table = CustomerDimension(spark, new_run_dir(spark, "customer-dimension"))
+    return table.update(read_input(spark, data_dir, "customer_changes"))
+
+
+def sales_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with the customer's name and email as they were on that day."""
+    versions = history.customer_versions(read_input(spark, data_dir, "customer_changes"))
+    return history.sales_customer_as_of(_fact(spark, data_dir), versions)
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by the month of their first sale, and how many buy again in each later month."""
+    return history.customer_retention(_fact(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reseller's monthly revenue as known at the end of every month, and how it changed."""
+    csv = typed_feed_rows_with_origin(_csv_files(spark, data_dir))
+    xml = xml_feed_rows(_xml_files(spark, data_dir), keep_origin=True)
+    files = [read_input(spark, data_dir, t).select("received_at") for t in ("feed_csv_files", "feed_xml_files")]
+    return history.revenue_restatements(sales.feed_sales(csv, xml), files[0].unionByName(files[1]))
+
+
+def postcode_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other postcodes of every postcode."""
+    return neighbours.postcode_neighbours(read_input(spark, data_dir, "postcode_areas"))
+
+
+def mock_sales_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store mock direct sales, as many as there are real ones."""
+    rows = read_input(spark, data_dir, "direct_transactions").count()
+    made = mock_sales.mock_sales(
+        read_input(spark, data_dir, "products"),
+        read_input(spark, data_dir, "order_methods"),
+        rows,
+        end=dt.date(2025, 5, 31),
+        seed=7,
+        loaded_at=load_timestamp(AS_OF),
+    )
+    return _wh(spark).replace(made, "source", "mock_transactions")
+
+
 # --- feeds out ----------------------------------------------------------------
 
 

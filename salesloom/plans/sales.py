@@ -496,7 +496,7 @@ def daily_demand_forecast(fact: DataFrame, horizon: int = 28, window_days: int =
 
 
 # Reference SQL (DuckDB) for the sales jobs, over the input tables.
-_FEED_CURRENT_CTE = """feed_all AS (
+FEED_CURRENT_CTE = """feed_all AS (
   SELECT sender AS reseller_id, transaction_id, 'csv' AS channel, customer_id, t_product_name AS product_name,
     quantity, total_amount,
     CASE WHEN regexp_full_match(t_order_method, '[+-]?[0-9]+') THEN TRY_CAST(t_order_method AS INTEGER) END AS order_method_id,
@@ -525,23 +525,23 @@ fact AS (
   FROM feed_current
 )"""
 
-_WITH_FACT = f"WITH {_CSV}, {_XML}, {_FEED_CURRENT_CTE}"
+WITH_FACT = f"WITH {_CSV}, {_XML}, {FEED_CURRENT_CTE}"
 
-FEED_CURRENT_SQL = f"""{_WITH_FACT}
+FEED_CURRENT_SQL = f"""{WITH_FACT}
 SELECT reseller_id, transaction_id, channel, customer_id, product_name, quantity, total_amount, order_method_id,
   city, transaction_date, imported_file, received_at FROM feed_current"""
 
-CHANNEL_SALES_FACT_SQL = f"""{_WITH_FACT}
+CHANNEL_SALES_FACT_SQL = f"""{WITH_FACT}
 SELECT channel, reseller_id, transaction_id, customer_id,
   md5(CAST(reseller_id AS VARCHAR) || '-' || coalesce(customer_id, '_dbt_utils_surrogate_key_null_')) AS customer_key,
   product_name, quantity, amount, order_method_id, transaction_date FROM fact"""
 
-DAILY_RESELLER_REVENUE_SQL = f"""{_WITH_FACT}
+DAILY_RESELLER_REVENUE_SQL = f"""{WITH_FACT}
 SELECT reseller_id, transaction_date AS sales_date, CAST(count(*) AS BIGINT) AS sale_count,
   CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS revenue, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
 FROM fact WHERE transaction_date IS NOT NULL GROUP BY reseller_id, transaction_date"""
 
-PRODUCT_SALES_RANKING_SQL = f"""{_WITH_FACT},
+PRODUCT_SALES_RANKING_SQL = f"""{WITH_FACT},
 monthly AS (
   SELECT date_trunc('month', transaction_date)::DATE AS month, product_name,
     CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS revenue, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
@@ -551,21 +551,21 @@ SELECT month, CAST(rank AS INTEGER) AS rank, product_name, revenue, units FROM (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC, product_name ASC) AS rank FROM monthly)
 WHERE rank <= 10"""
 
-ORDER_METHOD_MIX_SQL = f"""{_WITH_FACT},
+ORDER_METHOD_MIX_SQL = f"""{WITH_FACT},
 counts AS (SELECT channel, order_method_id, count(*) AS sale_count FROM fact GROUP BY ALL),
 names AS (SELECT order_method_id, min(order_method_name) AS order_method_name FROM order_methods GROUP BY ALL)
 SELECT c.channel, c.order_method_id, n.order_method_name, CAST(c.sale_count AS BIGINT) AS sale_count,
   CAST(c.sale_count AS DOUBLE) / sum(c.sale_count) OVER (PARTITION BY c.channel) AS share
 FROM counts c LEFT JOIN names n ON c.order_method_id = n.order_method_id"""
 
-UNKNOWN_CUSTOMER_SALES_SQL = f"""{_WITH_FACT},
+UNKNOWN_CUSTOMER_SALES_SQL = f"""{WITH_FACT},
 known AS (SELECT DISTINCT lower(customer_id) AS customer_id FROM customers WHERE customer_id IS NOT NULL)
 SELECT channel, CAST(count(*) AS BIGINT) AS sales,
   CAST(count(*) FILTER (WHERE f.customer_id IS NULL) AS BIGINT) AS null_customer,
   CAST(count(*) FILTER (WHERE f.customer_id IS NOT NULL AND k.customer_id IS NULL) AS BIGINT) AS unknown_customer
 FROM fact f LEFT JOIN known k ON f.customer_id = k.customer_id GROUP BY channel"""
 
-CUSTOMER_CHANNEL_PROFILE_SQL = f"""{_WITH_FACT},
+CUSTOMER_CHANNEL_PROFILE_SQL = f"""{WITH_FACT},
 known AS (SELECT DISTINCT lower(customer_id) AS customer_id FROM customers WHERE customer_id IS NOT NULL)
 SELECT f.customer_id, CAST(count(*) AS BIGINT) AS sale_count, CAST(coalesce(sum(amount), 0) AS DECIMAL(22,2)) AS total_amount,
   CAST(count(DISTINCT channel) AS INTEGER) AS channels, min(transaction_date) AS first_sale,
@@ -573,7 +573,7 @@ SELECT f.customer_id, CAST(count(*) AS BIGINT) AS sale_count, CAST(coalesce(sum(
 FROM fact f LEFT JOIN known k ON f.customer_id = k.customer_id
 WHERE f.customer_id IS NOT NULL GROUP BY f.customer_id"""
 
-RESELLER_COMMISSION_SQL = f"""{_WITH_FACT},
+RESELLER_COMMISSION_SQL = f"""{WITH_FACT},
 monthly AS (
   SELECT CAST(reseller_id AS BIGINT) AS reseller_id, date_trunc('month', transaction_date)::DATE AS month,
     CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22,2)) AS revenue
@@ -585,12 +585,12 @@ SELECT m.reseller_id, m.month, r.reseller_name, m.revenue, r.commission_pct,
   CAST(round(m.revenue * r.commission_pct, 2) AS DECIMAL(22,2)) AS commission
 FROM monthly m LEFT JOIN rates r USING (reseller_id)"""
 
-CSV_FEED_ROWS_SQL = f"""{_WITH_FACT}
+CSV_FEED_ROWS_SQL = f"""{WITH_FACT}
 SELECT transaction_id, reseller_id, product_name, quantity, total_amount, CAST(order_method_id AS VARCHAR) AS order_method,
   customer_id, city, transaction_date
 FROM feed_current WHERE channel = 'csv' AND transaction_date IS NOT NULL"""
 
-RESELLER_SEQUENCE_SQL = f"""{_WITH_FACT}
+RESELLER_SEQUENCE_SQL = f"""{WITH_FACT}
 SELECT reseller_id, transaction_id, transaction_date,
   CAST(row_number() OVER (PARTITION BY reseller_id ORDER BY transaction_date ASC NULLS LAST, transaction_id) - 1 AS BIGINT) AS sequence_id
 FROM feed_current"""
@@ -674,7 +674,7 @@ SELECT s.reseller_id, s.sales_date, CAST(coalesce(t.deliveries, 0) AS BIGINT) AS
   t.first_received_at, t.latest_outcome
 FROM spine s LEFT JOIN stats t USING (reseller_id, sales_date)"""
 
-CSV_DAILY_EXPORT_SQL = f"""{_WITH_FACT},
+CSV_DAILY_EXPORT_SQL = f"""{WITH_FACT},
 sales AS (SELECT * FROM feed_current WHERE channel = 'csv' AND transaction_date IS NOT NULL),
 spine AS (
   SELECT r.reseller_id, CAST(d.generate_series AS DATE) AS sales_date
@@ -686,12 +686,12 @@ SELECT 'DailySales_' || strftime(s.sales_date, '%Y%d%m') || '_' || CAST(s.resell
   CAST(s.reseller_id AS INTEGER) AS reseller_id, s.sales_date, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
 FROM spine s LEFT JOIN counts c USING (reseller_id, sales_date)"""
 
-XML_DAILY_EXPORT_SQL = f"""{_WITH_FACT}
+XML_DAILY_EXPORT_SQL = f"""{WITH_FACT}
 SELECT 'DailySales_' || strftime(transaction_date, '%Y%d%m') || '_' || CAST(reseller_id AS VARCHAR) || '.xml' AS file_name,
   CAST(reseller_id AS INTEGER) AS reseller_id, transaction_date AS sales_date, CAST(count(*) AS BIGINT) AS row_count
 FROM feed_current WHERE channel = 'xml' AND transaction_date >= DATE '2024-06-01' GROUP BY ALL"""
 
-XML_FEED_RECORDS_SQL = f"""{_WITH_FACT}
+XML_FEED_RECORDS_SQL = f"""{WITH_FACT}
 SELECT strftime(transaction_date, '%Y%m%d') AS _date, reseller_id AS _resellerId, transaction_id AS transactionId,
   product_name AS productName, order_method_id AS orderMethod, quantity, total_amount AS totalAmount,
   {{'customer_id': customer_id}} AS customer, strftime(transaction_date, '%Y%m%d') AS createDate, city
@@ -709,7 +709,7 @@ WHERE transaction_date IS NOT NULL
   AND transaction_date >= CAST(timezone('UTC', received_at) AS DATE) - 7
 GROUP BY ALL"""
 
-DAILY_DEMAND_FORECAST_SQL = f"""{_WITH_FACT},
+DAILY_DEMAND_FORECAST_SQL = f"""{WITH_FACT},
 sales AS (SELECT product_name, channel, transaction_date, quantity FROM fact
           WHERE product_name IS NOT NULL AND transaction_date IS NOT NULL AND quantity IS NOT NULL),
 bounds AS (SELECT max(transaction_date) AS last_day FROM sales),

@@ -3,7 +3,7 @@
 import pytest
 
 from salesloom import jobs
-from salesloom.plans import catalogue, customers, landing, models, postcodes, sales
+from salesloom.plans import catalogue, customers, history, landing, models, postcodes, sales
 from tests.bags import bag, sql_bag
 
 CASES = {
@@ -63,6 +63,10 @@ CASES = {
     "feed_dates": (jobs.feed_dates, jobs.FEED_DATES_SQL),
     "date_spine": (jobs.date_spine_job, jobs.DATE_SPINE_SQL),
     "feed_filename": (jobs.feed_filename_job, jobs.FEED_FILENAME_SQL),
+    "customer_dimension_scd2": (jobs.customer_dimension_scd2, history.CUSTOMER_VERSIONS_SQL),
+    "sales_customer_as_of": (jobs.sales_customer_as_of, history.SALES_CUSTOMER_AS_OF_SQL),
+    "customer_retention": (jobs.customer_retention, history.CUSTOMER_RETENTION_SQL),
+    "revenue_restatements": (jobs.revenue_restatements, history.REVENUE_RESTATEMENTS_SQL),
     "load_timestamp": (jobs.load_timestamp_job, jobs.LOAD_TIMESTAMP_SQL),
 }
 

@@ -238,6 +238,11 @@ def landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.landing_ingest(spark, read_input(spark, data_dir, "feed_csv_files"), _wh(spark), AS_OF)
 
 
+def landing_folder_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of delivered CSV and XML files into the two feed tables; one outcome per file."""
+    return refresh.landing_folder_load(spark, folder, _wh(spark))
+
+
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file and line of every CSV feed data row."""
     return landing.file_lineage(_csv_files(spark, data_dir))

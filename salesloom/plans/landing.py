@@ -65,6 +65,17 @@ def reject_bad_files(feed_files: DataFrame) -> DataFrame:
     )
 
 
+def file_outcomes(csv_files: DataFrame, xml_files: DataFrame) -> DataFrame:
+    """``file_path``, ``outcome`` and ``rows_loaded`` of parsed CSV and XML files."""
+    loaded = F.col("well_formed")
+    xml = xml_files.select(
+        "file_path",
+        F.when(loaded, "loaded").otherwise("failed").alias("outcome"),
+        F.when(loaded, F.size("transactions")).otherwise(0).cast("bigint").alias("rows_loaded"),
+    )
+    return landing_outcomes(csv_files).select("file_path", "outcome", "rows_loaded").unionByName(xml)
+
+
 def landing_outcomes(feed_files: DataFrame) -> DataFrame:
     """One outcome per processed file: loaded, skipped or failed.
 

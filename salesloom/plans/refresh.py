@@ -15,6 +15,7 @@ from salesloom.schemas import OPERATIONAL_SCHEMAS, RESELLERSCSV_COLUMNS
 from salesloom.session import materialize
 from salesloom.sinks.warehouse import Warehouse
 from salesloom.sources.csv_feed import csv_feed_files
+from salesloom.sources.landing import FEED_FILES, landing_folder_names, read_landing_folder
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
 
 # Operational tables guarded by a primary key, and the key column.
@@ -73,6 +74,27 @@ def landing_ingest(spark: SparkSession, csv_files: DataFrame, wh: Warehouse, as_
     return landing.landing_outcomes(parsed)
 
 
+def landing_folder_load(spark: SparkSession, folder: str, wh: Warehouse, as_of: dt.datetime | None = None) -> DataFrame:
+    """Append the sales of every good CSV and XML file under ``folder`` to the two feed tables.
+
+    Returns an outcome for every file. Files of other kinds are not opened and
+    are ``ignored``; feed files without a byte have ``failed``.
+    """
+    files = read_landing_folder(spark, folder, FEED_FILES)
+    csv = materialize(csv_feed_files(files), "landing-csv")
+    xml = materialize(xml_feed_files(files), "landing-xml")
+    wh.append(landing.raw_resellerscsv(csv, load_timestamp(as_of)).select(*RESELLERSCSV_COLUMNS), SOURCE, "resellerscsv")
+    wh.append(xml_feed_rows(xml), SOURCE, "resellersxmlextracted")
+    kind = F.regexp_extract("file_path", r"\.(csv|xml)$", 1)
+    named = landing_folder_names(spark, folder).withColumn("format", F.nullif(kind, F.lit("")))
+    return named.join(landing.file_outcomes(csv, xml), "file_path", "left").select(
+        "file_path",
+        "format",
+        F.coalesce("outcome", F.when(F.col("format").isNull(), "ignored").otherwise("failed")).alias("outcome"),
+        F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+    )
+
+
 def xml_extract(spark: SparkSession, xml_files: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Write ``resellersxmlextracted`` and ``xml_malformed_files``; return both tables."""
     parsed = materialize(xml_feed_files(xml_files), "xml-parsed")

@@ -1,25 +1,60 @@
-"""Reading a landing folder of delivered files."""
+"""Reading a landing folder of delivered files, at once or as they arrive."""
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FEED_FILES = "*.{csv,xml}"
+
+
+def _path_length(spark: SparkSession, folder: str) -> int:
+    """Characters of the folder's absolute path and the slash after it, without scheme and host."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    whole = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path)
+    return len(whole.toUri().getPath().rstrip("/")) + 1
+
+
+def _as_feed_files(read: DataFrame, skip: int) -> DataFrame:
+    path = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
+    return read.select(
+        path.substr(F.lit(skip + 1), F.length(path)).alias("file_path"),
+        F.col("modificationTime").alias("received_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
 
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
     """Every file under ``folder`` (recursively) as ``file_path``, ``received_at``, ``content``.
 
-    ``received_at`` is the file's modification time and ``content`` its text
-    decoded as UTF-8. Each file becomes one row, so later per-file checks run
-    in the task that read it. Zero-byte files carry no data and are not
-    listed by Spark's file sources.
+    ``file_path`` is relative to ``folder``, ``received_at`` the file's
+    modification time and ``content`` its text in UTF-8, with bytes that are no
+    UTF-8 replaced. Each file becomes one row, so later per-file checks run in
+    the task that read it. Spark passes over zero-byte files, and over names
+    that start with ``_`` or ``.``.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(folder)
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("received_at"),
-        F.decode("content", "UTF-8").alias("content"),
-    )
+    return _as_feed_files(reader.load(folder), _path_length(spark, folder))
+
+
+def landing_folder_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of every file under ``folder``, zero-byte files included; no file is opened."""
+    skip = _path_length(spark, folder)
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).inputFiles()
+    return spark.createDataFrame([(unquote(urlsplit(name).path)[skip:],) for name in listed], "file_path string")
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of the CSV and XML files that appear under ``folder``, oldest first, as ``read_landing_folder`` gives them.
+
+    Files are taken however late they arrive.
+    """
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", FEED_FILES).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_feed_files(reader.load(folder), _path_length(spark, folder))

@@ -43,6 +43,7 @@ def _typed_transaction(t: Column) -> Column:
         F.lower(_text(t["customer"]["customer_id"])).alias("customer_id"),
         _text(t["productName"]).alias("product_name"),
         _int(t["orderMethod"]).alias("order_method_id"),
+        _text(t["orderMethod"]).alias("order_method"),
         _int(t["quantity"]).alias("quantity"),
         money_from_text(_text(t["totalAmount"])).alias("total_amount"),
         _text(t["city"]).alias("city"),
@@ -94,14 +95,15 @@ def xml_feed_rows(xml_files: DataFrame, keep_origin: bool = False) -> DataFrame:
 
     Columns: reseller_id, transaction_id, customer_id, product_name,
     order_method_id, quantity, total_amount, city, transaction_date,
-    create_date, imported_file (and file_path, received_at and the
-    element's 1-based ``line_number`` in its document when ``keep_origin``).
+    create_date, imported_file (and file_path, received_at, the text
+    ``order_method`` and the element's 1-based ``line_number`` in its document
+    when ``keep_origin``).
     """
     if keep_origin:
         rows = xml_files.select(
             "file_path", "received_at", "imported_file", F.posexplode("transactions").alias("_pos", "t")
         ).withColumn("line_number", (F.col("_pos") + 1).cast("int"))
-        origin = ["file_path", "received_at", "line_number"]
+        origin = ["file_path", "received_at", "line_number", "t.order_method"]
     else:
         rows = xml_files.select("imported_file", F.explode("transactions").alias("t"))
         origin = []

@@ -3,9 +3,9 @@
 Pages of one host share templates. Their element trees are merged into one
 style tree per host, keyed by the path of containers with their classes. A
 node whose content hardly varies over the host's pages has low entropy and is
-part of the template; it is cut from every page. Menus, headers, adverts and
-the like, whose content may vary, are told by how they are presented: their
-elements, classes and roles.
+part of the template; it is cut from every page. Outside articles, a box named
+like a menu, an advert and the like, whose content may vary, is cut unless its
+presentation varies over the pages as that of text does.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html as markup
 import re
 from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,14 +22,17 @@ from pyspark.sql import functions as F
 from salesloom.llm.text import map_texts
 from salesloom.session import materialize
 
-#: A node is judged on at least this many differing pages, and is noise under this share of the greatest entropy.
-LEAST_PAGES, NOISE_ENTROPY = 8, 0.1
+#: A node whose content has less entropy is part of the template; a box whose presentation has more is text.
+NOISE_ENTROPY, TEXT_ENTROPY = 0.1, 2 / 3
+#: The content of a node is judged on at least this many differing pages.
+LEAST_PAGES = 8
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>", re.S
 )
 _ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+_DIGITS = re.compile("[0-9]+")
 
 #: Elements whose text is never shown or isn't part of an article.
 SKIPPED = set("head script style noscript template nav aside footer form button select textarea iframe svg canvas object dialog menu".split())
@@ -42,43 +46,72 @@ BLOCKS = set(
 )
 #: Blocks that hold text, not other blocks; the rest are nodes of the style tree.
 LEAVES = set("p h1 h2 h3 h4 h5 h6 pre li dt dd tr caption figcaption legend summary address hr".split())
-#: Words in a class, id or role that mark an element as no part of the article.
-NOISE_WORDS = set(
+#: Roles that stand for elements whose text isn't part of an article.
+SKIPPED_ROLES = set("navigation banner contentinfo complementary search menu menubar toolbar dialog alertdialog".split())
+#: Words in a class or id that hint, outside an article, at an element that is no part of the text.
+HINTS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs "
-    "sidebar footer contentinfo complementary cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup "
+    "sidebar header footer contentinfo complementary cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup "
     "login share sharing social comment comments disqus respond replies related recommended widget pagination pager search toolbar skip".split()
 )
+#: Words in a class that mark bare labels, even in an article, where a host has no other page to compare with.
+LABELS = set("ad ads advert adverts advertisement share sharing".split())
 
 
-def _is_noise(tag: str, attributes: dict[str, str], inside: bool) -> bool:
-    """Whether an element's presentation shows that it is no part of the article; a header inside one is."""
-    if tag in SKIPPED or (tag == "header" and not inside):
+def _is_skipped(tag: str, attributes: dict[str, str], inside: bool) -> bool:
+    """Whether an element is never shown or declares itself no part of the article; a header inside one is."""
+    if tag in SKIPPED or (tag == "header" and not inside) or attributes.get("role", "").lower() in SKIPPED_ROLES:
         return True
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
-    if tag in ("html", "body", "main"):
-        return False
-    words = {w.lower() for k in ("class", "id", "role") for w in _WORDS.findall(attributes.get(k, ""))}
-    return bool(words & NOISE_WORDS) or (not inside and "header" in words)
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", "")
+
+
+def _words(text: str) -> set[str]:
+    return {w.lower() for w in _WORDS.findall(text)}
+
+
+def _hint(tag: str, attributes: dict[str, str], inside: bool) -> str:
+    """``box`` or ``label`` if the element's name hints at no text, else nothing.
+
+    An id counts only if it has no other words, since headings and sections
+    get ids made of their titles.
+    """
+    if tag in LEAVES or tag in ("html", "body", "main", "article"):
+        return ""
+    named = _words(attributes.get("class", ""))
+    if inside:
+        return "label" if named & LABELS else ""
+    anchor = {w for w in _words(attributes.get("id", "")) if not w.isdigit()}
+    return "box" if named & HINTS or (anchor and anchor <= HINTS) else ""
 
 
-def blocks(html: str) -> list[tuple[str, str]]:
-    """(path, text) of the page's blocks that presentation leaves, in page order.
+class Block(NamedTuple):
+    """A block of text, its element, its node in the style tree and what the node's name hints at."""
+
+    node: str
+    tag: str
+    hint: str
+    text: str
+
+
+def blocks(html: str) -> list[Block]:
+    """The page's blocks of text in page order, without elements that declare themselves no text.
 
     If the page has an ``article`` or ``main`` element with text, only blocks
-    inside such elements count. Tags left open are closed by the next block
-    or by their parent's end.
+    inside such elements count. An element whose name hints at a box is one
+    node with all in it. Tags left open are closed by the next block or by
+    their parent's end.
     """
-    found: list[tuple[bool, str, str]] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, noise, inside an article
-    path, noise, inside = "", False, False
+    found: list[tuple[bool, Block]] = []
+    stack: list[tuple[str, str, bool, bool, str]] = []  # tag, path, noise, inside an article, hint
+    outside = ("", False, False, "")
+    path, noise, inside, hint = outside
     parts: list[str] = []
 
     def flush() -> None:
         if parts:
             text = " ".join(markup.unescape("".join(parts)).split())
             if text:
-                found.append((inside, path, text))
+                found.append((inside, Block(path, next((t[0] for t in reversed(stack) if t[0] in BLOCKS), ""), hint, text)))
             parts.clear()
 
     at, end = 0, len(html)
@@ -100,7 +133,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == tag:
                     del stack[i:]
-                    path, noise, inside = stack[-1][1:] if stack else ("", False, False)
+                    path, noise, inside, hint = stack[-1][1:] if stack else outside
                     break
             continue
         if tag in VOID:
@@ -116,18 +149,26 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 if stack[-1][0] == "li" and tag != "li":
                     break
                 stack.pop()
-            path, noise, inside = stack[-1][1:] if stack else ("", False, False)
+            path, noise, inside, hint = stack[-1][1:] if stack else outside
         given = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(m[3])} if m[3] else {}
         if m[3] and re.search(r"\shidden(?:\s|$|=|/)", m[3]):
             given["hidden"] = ""
-        noise = noise or _is_noise(tag, given, inside)
+        noise = noise or _is_skipped(tag, given, inside)
         inside = inside or tag in ("article", "main") or given.get("role") == "main"
-        if tag in BLOCKS and tag not in LEAVES:
-            path = f"{path}/{tag}" + "".join(f".{c}" for c in sorted(given.get("class", "").split()))
-        stack.append((tag, path, noise, inside))
+        if hint != "box":
+            hint = _hint(tag, given, inside) or (hint if tag not in BLOCKS else "")
+            if hint == "box" or (tag in BLOCKS and tag not in LEAVES):
+                # pages and articles often have classes of their own, such as their number
+                named = () if tag in ("html", "body", "main", "article") else sorted(_DIGITS.sub("0", given.get("class", "")).split())
+                path = f"{path}/{tag}" + "".join(f".{c}" for c in named)
+        stack.append((tag, path, noise, inside, hint))
     flush()
-    main = any(i for i, _, _ in found)
-    return [(p, t) for i, p, t in found if i or not main]
+    plain = [i for i, b in found if b.hint != "box"]
+    if any(plain) or (not plain and any(i for i, _ in found)):
+        found = [(i, b) for i, b in found if i]
+    if not plain:  # a name that covers all of the page's text, such as that of a frame around it, hints at nothing
+        return [b._replace(hint="") if i else b for i, b in found]
+    return [b for _, b in found]
 
 
 def _digest(texts: list[str]) -> int:
@@ -135,35 +176,46 @@ def _digest(texts: list[str]) -> int:
 
 
 def template_nodes(pages: DataFrame, host: str, html_col: str) -> DataFrame:
-    """``host`` and its ``noise``: paths of the style tree whose content hardly varies over the host's pages.
+    """What the pages of each ``host`` tell about its style tree.
+
+    ``noise`` are the nodes whose content hardly varies over the host's pages,
+    ``varied`` the boxes whose presentation -- the elements in them -- varies
+    as that of text does, and ``pages`` is the number of pages compared. The
+    entropy of a node is the mean of -log(share of all the host's pages that
+    look the same there), from 0 for one look on all pages to 1.
 
     Pages with equal content count once, so many copies of one article don't
-    make it part of the template. All counts combine before each shuffle.
+    make it part of the template.
     """
 
     def rows(batch: pa.RecordBatch) -> dict:
-        out = {"host": [], "page": [], "path": [], "content": []}
+        out = {"host": [], "page": [], "node": [], "box": [], "look": [], "content": [], "size": []}
         for name, page in zip(batch.column(host).to_pylist(), batch.column(html_col).to_pylist()):
-            nodes: dict[str, list[str]] = {}
-            for path, text in blocks(page or ""):
-                nodes.setdefault(path, []).append(text)
-            whole = _digest([t for texts in nodes.values() for t in texts])
-            for path, texts in nodes.items():
-                for column, value in zip(out.values(), (name, whole, path, _digest(texts))):
+            nodes: dict[tuple[str, bool], list[Block]] = {}
+            found = blocks(page or "")
+            for block in found:
+                nodes.setdefault((block.node, block.hint == "box"), []).append(block)
+            whole = _digest([b.text for b in found])
+            for (node, box), held in nodes.items():
+                texts = [b.text for b in held]
+                for column, value in zip(out.values(), (name, whole, node, box, _digest([b.tag for b in held]), _digest(texts), sum(map(len, texts)))):
                     column.append(value)
         return out
 
-    nodes = map_texts(pages.select(host, html_col), html_col, rows, "host string, page bigint, path string, content bigint").distinct()
-    n, log = F.col("n"), F.log
-    return (
-        nodes.groupBy("host", "path", "content")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("host", "path")
-        .agg(F.sum("n").alias("pages"), F.sum(n * log(n)).alias("within"))
-        .where((F.col("pages") >= LEAST_PAGES) & (1 - F.col("within") / (F.col("pages") * log("pages")) < NOISE_ENTROPY))
-        .groupBy("host")
-        .agg(F.collect_set("path").alias("noise"))
-    )
+    columns = "host string, page bigint, node string, box boolean, look bigint, content bigint, size bigint"
+    nodes = materialize(map_texts(pages.select(host, html_col), html_col, rows, columns).distinct(), "style-nodes")
+    count, log = F.count(F.lit(1)), F.log
+    hosts = nodes.select("host", "page").distinct().groupBy("host").agg(count.alias("pages"))
+
+    def entropy(column: str) -> DataFrame:
+        same = nodes.groupBy("host", "node", "box", column).agg(count.alias("n")).groupBy("host", "node", "box")
+        sums = same.agg(F.sum("n").alias("on"), F.sum(F.col("n") * log("n")).alias("within")).where("on > 1").join(hosts, "host")
+        return sums.withColumn("entropy", 1 - F.col("within") / F.col("on") / log("pages")).withColumn("own", 1 - F.col("within") / F.col("on") / log("on"))
+
+    noise = entropy("content").where((F.col("on") >= LEAST_PAGES) & (F.col("own") < NOISE_ENTROPY)).select("host", F.col("node").alias("noise"), F.lit(None).cast("string").alias("varied"))
+    varied = entropy("look").where(F.col("box") & (F.col("entropy") >= TEXT_ENTROPY)).select("host", F.lit(None).cast("string").alias("noise"), F.col("node").alias("varied"))
+    told = noise.unionByName(varied).groupBy("host").agg(F.collect_set("noise").alias("noise"), F.collect_set("varied").alias("varied"))
+    return hosts.join(told, "host", "left")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -181,11 +233,12 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     def rows(batch: pa.RecordBatch) -> dict:
         texts = []
-        for page, cut in zip(batch.column(html_col).to_pylist(), batch.column("noise").to_pylist()):
-            cut = tuple(cut or ())
-            texts.append("\n\n".join(t for p, t in blocks(page or "") if not (cut and any(p == c or p.startswith(c + "/") for c in cut))))
+        for page, *told in zip(*(batch.column(c).to_pylist() for c in (html_col, "noise", "varied", "pages"))):
+            noise, varied, compared = set(told[0] or ()), set(told[1] or ()), told[2] or 0
+            kept = (b for b in blocks(page or "") if b.node not in noise and (b.hint != "box" or b.node in varied))
+            texts.append("\n\n".join(b.text for b in kept if b.hint != "label" or b.tag in LEAVES or compared > 1))
         return {id_col: batch.column(id_col), url_col: batch.column(url_col), "text": texts}
 
     kind = pages.schema[id_col].dataType.simpleString()
-    joined = hosted.join(noise, hosted["_host"] == noise["host"], "left").select(id_col, url_col, html_col, "noise")
+    joined = hosted.join(noise, hosted["_host"] == noise["host"], "left").select(id_col, url_col, html_col, "noise", "varied", "pages")
     return map_texts(joined, html_col, rows, f"`{id_col}` {kind}, `{url_col}` string, text string")

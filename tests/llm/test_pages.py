@@ -31,6 +31,23 @@ def test_nodes_repeated_over_a_site_are_cut_but_copied_articles_are_not(spark):
     assert got[7] == "Story 7" and got[107] == "Welcome to the site\n\nSame story"
 
 
+def _texts(spark, pages):
+    return {r.page_id: r.text for r in style_tree.main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+
+
+def test_names_in_articles_do_not_cut_text_and_presentation_decides_on_boxes(spark):
+    article = '<article><h2 id="alert-rules">Rules</h2><section id="related-work"><p>Work</p></section><div class="search-notes"><p>Notes</p></div></article>'
+    outside = '<section id="search-algorithms"><p>Sorting</p></section><div class="sidebar"><p>Buy</p></div>'
+    pages = [(1, "http://doc.site/1", article), (2, "http://plain.site/2", outside)]
+    box = '<div class="{}">{}</div>'
+    for i in range(12):  # both boxes have other words on each page, only one has other elements
+        text = "".join(f"<{'p' if i >> k & 1 else 'h3'}>part {i} {k}</{'p' if i >> k & 1 else 'h3'}>" for k in range(4))
+        pages.append((10 + i, f"http://box.site/{i}", box.format("comment-text", text) + box.format("sponsor", f"<p>Offer {i}</p>") + f"<div><p>Story {i}</p></div>"))
+    got = _texts(spark, pages)
+    assert got[1] == "Rules\n\nWork\n\nNotes" and got[2] == "Sorting"
+    assert got[13] == "part 3 0\n\npart 3 1\n\npart 3 2\n\npart 3 3\n\nStory 3"
+
+
 def _pages(spark):
     rows = [(1, "u\r\n1", "same"), (2, None, "same"), (3, "u3", None), (4, "u4", ""), (5, "u5", "é" * 3_000_000), (None, "u6", "same"), (7, "u7", "WARC/1.1\r\n\r\n"), (2, None, "same")]
     return spark.createDataFrame(rows, "page_id bigint, url string, html string")

@@ -23,9 +23,9 @@ from salesloom.llm.text import map_texts
 from salesloom.session import materialize
 
 #: A node whose content has less entropy is part of the template; a box whose presentation has more is text.
-NOISE_ENTROPY, TEXT_ENTROPY = 0.1, 2 / 3
-#: The content of a node is judged on at least this many differing pages.
-LEAST_PAGES = 8
+NOISE_ENTROPY, TEXT_ENTROPY = 1 / 3, 2 / 3
+#: Weight of text found on all of a host's pages, against text of one page, in telling what a page is about.
+COPY = 0.1
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^'\">]++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>", re.S
@@ -184,8 +184,8 @@ def template_nodes(pages: DataFrame, host: str, html_col: str) -> DataFrame:
     entropy of a node is the mean of -log(share of all the host's pages that
     look the same there), from 0 for one look on all pages to 1.
 
-    Pages with equal content count once, so many copies of one article don't
-    make it part of the template.
+    Copies of an article that differ in a date or a counter count as one page:
+    a page is known by its longest content, weighed by how rare it is.
     """
 
     def rows(batch: pa.RecordBatch) -> dict:
@@ -205,14 +205,21 @@ def template_nodes(pages: DataFrame, host: str, html_col: str) -> DataFrame:
     columns = "host string, page bigint, node string, box boolean, look bigint, content bigint, size bigint"
     nodes = materialize(map_texts(pages.select(host, html_col), html_col, rows, columns).distinct(), "style-nodes")
     count, log = F.count(F.lit(1)), F.log
-    hosts = nodes.select("host", "page").distinct().groupBy("host").agg(count.alias("pages"))
+    hosts = nodes.select("host", "page").distinct().groupBy("host").agg(count.alias("all"))
+    shared = nodes.groupBy("host", "node", "content").agg(count.alias("n")).where("n > 1").join(hosts, "host")
+    rarity = shared.select("host", "node", "content", (1 - log("n") / log("all")).alias("rarity"))
+    weight = F.col("size") * (F.coalesce("rarity", F.lit(1.0)) + COPY)
+    known = nodes.join(rarity, ["host", "node", "content"], "left").groupBy("host", "page").agg(F.max(F.struct(weight, "content"))["content"].alias("main"))
+    chosen = materialize(known.groupBy("host", "main").agg(F.min("page").alias("page")), "differing-pages")
+    compared = nodes.join(chosen.select("host", "page"), ["host", "page"], "left_semi")
+    hosts = chosen.groupBy("host").agg(count.alias("pages"))
 
     def entropy(column: str) -> DataFrame:
-        same = nodes.groupBy("host", "node", "box", column).agg(count.alias("n")).groupBy("host", "node", "box")
+        same = compared.groupBy("host", "node", "box", column).agg(count.alias("n")).groupBy("host", "node", "box")
         sums = same.agg(F.sum("n").alias("on"), F.sum(F.col("n") * log("n")).alias("within")).where("on > 1").join(hosts, "host")
-        return sums.withColumn("entropy", 1 - F.col("within") / F.col("on") / log("pages")).withColumn("own", 1 - F.col("within") / F.col("on") / log("on"))
+        return sums.withColumn("entropy", 1 - F.col("within") / F.col("on") / log("pages"))
 
-    noise = entropy("content").where((F.col("on") >= LEAST_PAGES) & (F.col("own") < NOISE_ENTROPY)).select("host", F.col("node").alias("noise"), F.lit(None).cast("string").alias("varied"))
+    noise = entropy("content").where(F.col("entropy") < NOISE_ENTROPY).select("host", F.col("node").alias("noise"), F.lit(None).cast("string").alias("varied"))
     varied = entropy("look").where(F.col("box") & (F.col("entropy") >= TEXT_ENTROPY)).select("host", F.lit(None).cast("string").alias("noise"), F.col("node").alias("varied"))
     told = noise.unionByName(varied).groupBy("host").agg(F.collect_set("noise").alias("noise"), F.collect_set("varied").alias("varied"))
     return hosts.join(told, "host", "left")

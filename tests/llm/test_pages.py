@@ -48,6 +48,17 @@ def test_names_in_articles_do_not_cut_text_and_presentation_decides_on_boxes(spa
     assert got[13] == "part 3 0\n\npart 3 1\n\npart 3 2\n\npart 3 3\n\nStory 3"
 
 
+def test_near_copies_of_an_article_are_no_template_and_small_hosts_have_one(spark):
+    post = '<article class="post post-{}"><div class="entry-content"><p>{}</p></div><div class="date">Seen {} times</div><div class="legal">All rights reserved</div></article>'
+    long = "A long story that was published again and again. " * 9
+    pages = [(i, f"http://copies.site/{i}", post.format(7, long, i)) for i in range(9)]
+    pages += [(100 + i, f"http://mixed.site/{i}", post.format(7 if i < 9 else i, long if i < 9 else f"{long} {i}", i)) for i in range(30)]
+    pages += [(200 + i, f"http://small.site/{i}", post.format(i, f"Story {i} is told here", i)) for i in range(3)]
+    got = _texts(spark, pages)
+    assert all(long.strip() in got[i] for i in [*range(9), *range(100, 130)])
+    assert got[201] == "Story 1 is told here\n\nSeen 1 times" and "rights" not in got[115]
+
+
 def _pages(spark):
     rows = [(1, "u\r\n1", "same"), (2, None, "same"), (3, "u3", None), (4, "u4", ""), (5, "u5", "é" * 3_000_000), (None, "u6", "same"), (7, "u7", "WARC/1.1\r\n\r\n"), (2, None, "same")]
     return spark.createDataFrame(rows, "page_id bigint, url string, html string")

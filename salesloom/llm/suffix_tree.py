@@ -98,22 +98,23 @@ class Chunk:
         self.learning = np.repeat(self.train, self.lengths)
 
     def contexts(self, counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token positions that have a context seen in training more than once, the contexts' hashes and the keys
-        that join each with its next word."""
-        known, common = counts[self.tokens], counts > COMMON * total
-        place = np.arange(len(self.tokens)) - np.repeat(self.first, self.lengths)
-        hashes = self.words[self.tokens]
-        context = np.zeros(len(hashes), np.uint64)
-        open_ = np.ones(len(hashes), bool)
+        """Token positions whose context may occur in training more than once, the contexts' hashes and the keys that
+        join each with its next word, however rare that is."""
+        known, common = counts > 1, counts > COMMON * total
+        place = np.arange(len(self.tokens), dtype=np.int32) - np.repeat(self.first.astype(np.int32), self.lengths)
+        at = np.flatnonzero(place > 0).astype(np.int32)
+        at = at[known[self.tokens[at - 1]]]
+        place = place[at]
+        context = np.zeros(len(at), np.uint64)
+        open_ = np.ones(len(at), bool)
         for back in range(1, DEPTH + 1):
             open_ &= place >= back
-            at = np.flatnonzero(open_)
-            context[at] = mixed(context[at] * np.uint64(31) + hashes[at - back])
-            open_[at] = common[self.tokens[at - back]]
-        at = np.flatnonzero((place > 0) & (known > 1))
-        at = at[known[at - 1] > 1]
-        context = context[at]
-        key = (context >> np.uint64(24) << np.uint64(24)) | (mixed(hashes[at]) >> np.uint64(40))
+            here = np.flatnonzero(open_)
+            word = self.tokens[at[here] - back]
+            context[here] = mixed(context[here] * np.uint64(31) + self.words[word])
+            open_[here] = common[word]
+        key = context >> np.uint64(32) << np.uint64(32)
+        key |= (mixed(self.words) >> np.uint64(32))[self.tokens[at]]
         return at, context, key
 
 
@@ -149,7 +150,7 @@ def _request_words(chunks: DataFrame, shards: int) -> DataFrame:
                 counts = np.bincount(chunk.tokens[chunk.learning], minlength=len(chunk.words))
                 shard = _word_shard(chunk.words, shards)
                 order = _by_shard(shard, chunk.words)
-                rows = _blocks(chunk.name, shard[order], chunk.words[order], counts[order], np.zeros(len(order), np.uint8))
+                rows = _blocks(chunk.name, shard[order], chunk.words[order], counts[order], np.zeros(len(order), np.uint16))
                 yield pa.RecordBatch.from_pylist(list(rows), schema=schema)
 
     return chunks.drop("ids").mapInArrow(run, BLOCKS)
@@ -162,7 +163,7 @@ def _answer(blocks: DataFrame, kind: int, solve) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         keys = [unpack(r["keys"], np.uint64, True) for r in rows]
-        answers, n_distinct = solve(keys, [unpack(r["counts"], np.uint32) for r in rows], [unpack(r["levels"], np.uint8) for r in rows])
+        answers, n_distinct = solve(keys, [unpack(r["counts"], np.uint32) for r in rows], [unpack(r["levels"], np.uint16) for r in rows])
         cuts = np.cumsum([0, *map(len, keys)])
         out = [{"shard": r["shard"], "chunk": r["chunk"], "kind": kind, "answer": pack(answers[a:b]), "n_distinct": 0} for r, a, b in zip(rows, cuts, cuts[1:])]
         out[0]["n_distinct"] = n_distinct
@@ -181,14 +182,15 @@ def _test_contexts(total: int):
 
     A context is kept if its training words gain more from it than the log of
     the corpus size for each distinct next word it has to describe. Its
-    chances are smoothed towards the root by the number of distinct words.
+    chances are smoothed towards the root by the number of distinct words, so
+    those of all words, unseen ones too, add up to 1.
     """
 
     def solve(keys, counts, levels):
         found, sums, at = _sums(keys, counts)
         root = np.zeros(len(found))
-        root[at] = 10 ** (np.concatenate(levels) / -25.0)
-        context = np.cumsum(np.diff(found >> np.uint64(24), prepend=np.uint64(0)) != 0)
+        root[at] = 10 ** (np.concatenate(levels) / -1000.0)
+        context = np.cumsum(np.diff(found >> np.uint64(32), prepend=np.uint64(0)) != 0)
         n, kinds = np.bincount(context, sums), np.bincount(context, sums > 0)
         seen = sums > 0
         gain = np.zeros(len(found))
@@ -247,7 +249,8 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
 
     def keyed(chunk: Chunk, counts: np.ndarray):
         at, context, key = chunk.contexts(counts, learnt)
-        shard = (context % np.uint64(shards)).astype(np.int64)
+        shard = (context % np.uint64(shards)).astype(np.int32)
+        del context
         order = _by_shard(shard, key)
         shard, key, at = shard[order], key[order], at[order]
         new = (np.diff(key, prepend=np.uint64(0)) != 0) | (np.diff(shard, prepend=-1) != 0)
@@ -258,7 +261,7 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
         at, shard, key, new = keyed(chunk, counts)
         begin = np.flatnonzero(new)
         seen = np.add.reduceat(chunk.learning[at].astype(np.int64), begin) if len(begin) else begin
-        level = np.minimum(np.rint((floor - np.log10(counts[chunk.tokens[at[begin]]] + 1)) * 25), 255).astype(np.uint8)
+        level = np.minimum(np.rint((floor - np.log10(counts[chunk.tokens[at[begin]]] + 1)) * 1000), 65535).astype(np.uint16)
         return pa.Table.from_pylist(list(_blocks(chunk.name, shard[begin], key[begin], seen, level)), schema=blocks)
 
     asked = _with_answers(chunks.drop("ids"), words, ask, BLOCKS)
@@ -272,9 +275,8 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
         at, _, _, new = keyed(chunk, counts)
         change = np.zeros(len(chunk.tokens))
         change[at] = changes[np.cumsum(new) - 1]
-        known = counts[chunk.tokens]
-        base = np.add.reduceat(np.log10(known + 1) - floor, chunk.first)
-        out = [row["ids"], chunk.lengths, np.add.reduceat((known > 0).astype(np.int64), chunk.first), np.full(len(base), learnt), base, base + np.add.reduceat(change, chunk.first)]
+        base = np.add.reduceat((np.log10(counts + 1) - floor)[chunk.tokens], chunk.first)
+        out = [row["ids"], chunk.lengths, np.add.reduceat((counts > 0).astype(np.int64)[chunk.tokens], chunk.first), np.full(len(base), learnt), base, base + np.add.reduceat(change, chunk.first)]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(out, result)], schema=result)
 
     return _with_answers(chunks, words.unionByName(contexts), score, columns)

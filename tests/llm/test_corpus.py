@@ -49,6 +49,19 @@ def test_base_scores_and_gain_on_texts_held_out(spark, odd_texts):
     assert all(got[i].score > got[i].base_score for i in range(20, len(texts), 5))
 
 
+def test_a_context_lowers_the_chance_of_words_that_rarely_follow_it(spark):
+    names = [f"name{i}" for i in range(30)]
+    train = ["dear john"] * 200 + [f"dear {n}" for n in names] + [f"{prose(i, 40)} rare{i}" for i in range(40)]
+    asked = ["dear name3", "dear rare5", "dear stranger", "dear john"]
+    rows = [(i, t, True) for i, t in enumerate(train)] + [(1000 + i, t, False) for i, t in enumerate(asked)]
+    got = _scores(spark.createDataFrame(rows, "doc_id int, text string, train boolean"))
+    n, kinds, root = 230, 31, 1 / (got[0].train_tokens + len({w for t in train for w in t.split()}) + 2)
+    assert got[1002].score - got[1002].base_score == pytest.approx(math.log10(kinds / (n + kinds)), abs=1e-3)
+    assert got[1001].score - got[1001].base_score == pytest.approx(math.log10(kinds / (n + kinds)), abs=1e-3)
+    assert got[1000].score - got[1000].base_score == pytest.approx(math.log10((1 / (2 * root) + kinds) / (n + kinds)), abs=1e-3)
+    assert got[1003].score > got[1003].base_score
+
+
 def test_scores_without_training_texts_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b", False), (2, None, None)], "doc_id int, text string, train boolean")
     assert {i: (r.n_tokens, r.n_known, r.score) for i, r in _scores(docs).items()} == {1: (3, 0, 0.0), 2: (1, 0, 0.0)}

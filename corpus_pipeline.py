@@ -13,25 +13,37 @@ from salesloom.llm import mixing, pii, quality, simhash, winnowing
 from salesloom.session import materialize
 
 
+#: Column with the key of each row: ids may be NULL or repeated, and each row is decided on by itself.
+ROW = "_row"
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored unique key for every row, unless they have one."""
+    return docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules or the model learnt from labels reject."""
-    model = quality.train_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    kept = quality.quality_verdicts(docs, model).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    keyed = with_keys(docs)
+    model = quality.train_quality(keyed, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    kept = quality.quality_verdicts(keyed, model, ROW).where("kept").select(ROW)
+    return keyed.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """Keep one row of every group of near duplicates: the first by id, NULL last, and of equal ids the first by key."""
+    keyed = with_keys(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", ROW)
+    groups = simhash.near_duplicate_groups(keyed.select(place.alias("_place"), "text"), "_place")
+    first = groups.where(F.col(f"_place.{ROW}") == F.col(f"component_id.{ROW}")).select(f"_place.{ROW}")
+    return keyed.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
-    found = winnowing.contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    keyed = with_keys(docs)
+    found = winnowing.contamination(keyed, spark.read.parquet(f"{data_dir}/benchmark.parquet"), ROW)
+    return keyed.join(found.where("n_hit > 0").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,9 +52,13 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics have their target shares; adds ``weight``."""
-    chosen = mixing.mix(docs).where("sampled").select(F.col("doc_id").alias("_id"), "weight").dropDuplicates(["_id"])
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    """Sample documents so that sources, languages and topics have their target shares; adds ``weight``.
+
+    Chances are drawn by id and text, so they don't depend on the rows' keys.
+    """
+    keyed = with_keys(docs)
+    chosen = mixing.mix(keyed.withColumn("_draw", F.xxhash64("doc_id", "text")), ROW, draw_col="_draw").where("sampled")
+    return keyed.join(chosen.select(ROW, "weight"), ROW).select(*docs.columns, "weight")
 
 
 STAGES = [
@@ -56,7 +72,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table under ``data_dir``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = with_keys(spark.read.parquet(f"{data_dir}/documents.parquet"))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+    return docs.drop(ROW)

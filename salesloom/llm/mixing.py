@@ -123,12 +123,13 @@ def mix(
     targets: dict[str, DataFrame] | None = None,
     part: float = 0.5,
     seed: int = 0,
+    draw_col: str | None = None,
 ) -> DataFrame:
     """Sampling chance of every row, so that the sample's tokens have the target shares.
 
     Returns ``id_col``, the ``margins``, ``n_tokens``, ``weight`` (target
     weight per token, 1 on average), ``probability`` and ``sampled``, which
-    follows from the id and ``seed`` alone. A NULL source or language counts
+    follows from ``seed`` and the id, or ``draw_col`` if given, alone. A NULL source or language counts
     as a value of its own, written ``(none)``. ``topic`` is found from the
     text unless ``docs`` has that column. Rows without tokens are kept with
     the chance of their cell's tokens, or 0 if it has none. Cells whose
@@ -137,7 +138,7 @@ def mix(
     text_topic = "topic" in margins and "topic" not in docs.columns
     plain = [F.coalesce(F.col(m).cast("string"), F.lit("(none)")).alias(m) for m in margins if not (text_topic and m == "topic")]
     centres = fit_topics(docs, text_col) if text_topic else np.zeros((1, CELLS))
-    counted = count_tokens(docs.select(id_col, text_col, *plain).withColumnsRenamed({"topic": "_topic"}), centres, text_col)
+    counted = count_tokens(docs.select(id_col, text_col, F.xxhash64(F.lit(seed), F.col(draw_col or id_col)).alias("_drawn"), *plain).withColumnsRenamed({"topic": "_topic"}), centres, text_col)
     if not text_topic:
         counted = counted.drop("topic").withColumnsRenamed({"_topic": "topic"})
     counted = materialize(counted, "token-counts")
@@ -151,7 +152,7 @@ def mix(
         (F.col("weight") / F.col("tokens") * total).alias("weight"),
         F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * rate).alias("probability"),
     )
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 53)) / float(1 << 53)
+    draw = F.pmod("_drawn", F.lit(1 << 53)) / float(1 << 53)
     chance = F.coalesce("probability", F.lit(0.0))
     return counted.join(chances, list(margins), "left").select(
         id_col, *margins, "n_tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), chance.alias("probability"), (draw < chance).alias("sampled")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.llm.hashing import SliceHashes, words_of
-from salesloom.llm.text import map_texts, texts_of
+from salesloom.llm.text import arrow_schema, map_texts, texts_of
 from salesloom.session import materialize, release
 
 #: Word cells that topics are found in, and the power of the default targets: 1 keeps the shares, 0 makes them equal.
@@ -31,24 +31,68 @@ def _word_shares(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 _BLANKS = bytes(32 if b in b" \t\n\v\f\r" else b for b in range(256))
 
 
-def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, rows: int = 4000, rounds: int = 15) -> np.ndarray:
-    """Centres of ``topics`` groups of texts by their words, fitted on the ``rows`` different texts with the smallest hashes."""
-    hashed = docs.where(F.length(text_col) > 0).select(text_col, F.xxhash64(text_col).alias("_hash"))
-    last = hashed.select("_hash").distinct().orderBy("_hash").limit(rows).agg(F.max("_hash")).first()[0]  # only hashes are sorted
-    sample = hashed.where(F.col("_hash") <= F.lit(last)).dropDuplicates(["_hash"])
-    found = map_texts(sample, text_col, lambda b: {"h": b.column("_hash"), "v": list(_word_shares(texts_of(b, text_col))[1])}, "h bigint, v array<double>")
-    vectors = sorted(found.collect())
-    if not vectors:
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("vector").to_pylist()), np.float16).reshape(-1, CELLS).astype(np.float32)
+
+
+def _farthest(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The text with the most words unlike all ``centres``."""
+    schema = "unlike double, vector binary"
+    target = arrow_schema(schema)
+
+    def most(batches):
+        for batch in batches:
+            if len(batch):
+                unlike = batch.column("words").to_numpy() * (1 - (_vectors(batch) @ centres.T).max(axis=1, initial=0))
+                i = int(unlike.argmax())
+                yield pa.RecordBatch.from_pylist([{"unlike": float(unlike[i]), "vector": batch.column("vector")[i].as_py()}], schema=target)
+
+    found = vectors.mapInArrow(most, schema).agg(F.max(F.struct("unlike", "vector"))["vector"]).first()[0]
+    return np.frombuffer(found, np.float16).astype(np.float32)
+
+
+def _sums_by_centre(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Sum of the vectors nearest to each centre; tasks add up their own, so only sums are moved."""
+    schema = "cell int, total double"
+    target = arrow_schema(schema)
+
+    def add(batches):
+        sums = np.zeros(centres.shape)
+        for batch in batches:
+            x = _vectors(batch)
+            nearest = (x @ centres.T).argmax(1)
+            for i in range(len(centres)):
+                sums[i] += x[nearest == i].sum(0, dtype=np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size, dtype=np.int32)), pa.array(sums.ravel())], schema=target)
+
+    sums = np.zeros(centres.size)
+    for r in vectors.select("vector").mapInArrow(add, schema).groupBy("cell").agg(F.sum("total").alias("total")).collect():
+        sums[r.cell] = r.total
+    return sums.reshape(centres.shape)
+
+
+def fit_topics(docs: DataFrame, text_col: str = "text", topics: int = 8, rounds: int = 15) -> np.ndarray:
+    """Centres of ``topics`` groups of texts by their words, fitted on all texts with longer words."""
+
+    def rows(batch: pa.RecordBatch) -> dict:
+        counts, shares = _word_shares(texts_of(batch, text_col))
+        some = shares.any(1)
+        return {"words": counts[some], "vector": [v.tobytes() for v in shares[some].astype(np.float16)]}
+
+    vectors = materialize(map_texts(docs.select(text_col), text_col, rows, "words bigint, vector binary"), "word-vectors")
+    if vectors.isEmpty():
+        release(vectors)
         return np.zeros((1, CELLS))
-    x = np.array([r.v for r in vectors])
-    centres = [x[0]]
-    for _ in range(min(topics, len(x)) - 1):  # each further centre starts farthest from those before it
-        centres.append(x[np.max(x @ np.array(centres).T, axis=1).argmin()])
-    centres = np.array(centres)
+    centres = np.zeros((0, CELLS), np.float32)
+    for _ in range(topics):  # each further centre starts where most words are unlike those before it
+        centres = np.vstack([centres, _farthest(vectors, centres)])
     for _ in range(rounds):
-        nearest = (x @ centres.T).argmax(1)
-        sums = np.array([x[nearest == i].sum(0) if (nearest == i).any() else c for i, c in enumerate(centres)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        sums = _sums_by_centre(vectors, centres)
+        sums = np.where(sums.any(1, keepdims=True), sums, centres)
+        before, centres = centres, (sums / np.linalg.norm(sums, axis=1, keepdims=True)).astype(np.float32)
+        if np.allclose(before, centres, atol=1e-5):
+            break
+    release(vectors)
     return centres
 
 

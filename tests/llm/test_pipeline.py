@@ -1,6 +1,7 @@
-"""The corpus pipeline on rows whose ids are NULL or repeated."""
+"""The corpus pipeline on rows whose ids are NULL or repeated, and the topics of its mixture."""
 
 import corpus_pipeline
+from salesloom.llm import mixing
 from tests.llm.conftest import prose
 
 
@@ -22,3 +23,10 @@ def test_rows_with_equal_or_no_ids_are_decided_on_by_themselves(spark, tmp_path)
     docs = spark.createDataFrame([(None, prose(i, 50), "en", "web", 1) for i in range(60)], columns)
     kept = corpus_pipeline.sample_mixture(spark, docs, str(tmp_path)).collect()
     assert 10 < len(kept) < 50 and len({r.text for r in kept}) == len(kept)
+
+
+def test_a_topic_of_one_long_text_among_thousands_is_found(spark):
+    long = " ".join(f"quasar{i % 50}" for i in range(20_000))
+    docs = spark.createDataFrame([(i, prose(i, 12)) for i in range(12_000)] + [(-1, long)], "doc_id bigint, text string")
+    topics = mixing.count_tokens(docs, mixing.fit_topics(docs)).groupBy("topic").agg({"n_tokens": "sum", "doc_id": "min"}).collect()
+    assert [r["sum(n_tokens)"] for r in topics if r["min(doc_id)"] == -1] == [20_000]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.llm import language, mixing, pii, quality, repeats, simhash, style_tree, suffix_tree, warc, winnowing
+from salesloom.llm import hard_negatives, host_trust, language, merkle, mixing, pii, quality, repeats, simhash, style_tree, suffix_tree, warc, winnowing
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,32 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeats.remove_repeats(_table(spark, data_dir, "documents"))
     removed = F.col("n_bytes") - F.octet_length("kept")
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("runs").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Urls to keep and to drop whatever their host links to: a host with all its subdomains, and the start of a path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to keep every page, by rules on its url and by what its host links to."""
+    return host_trust.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset; a seventh are altered first and must fail."""
+    docs = _table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.when(id_remainder("doc_id", 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    seen = merkle.leaf_hash(*[altered if c == "n_chars" else F.col(c) for c in columns])
+    proved = merkle.manifest(docs.withColumn("_seen", seen), columns, carried=("_seen",))
+    folded = merkle.fold(F.col("_seen"), F.col("proof"))
+    proof = F.sha2(merkle.siblings(F.col("proof")).cast("binary"), 256)
+    found = proved.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; a seventh of the labels are moved on by one first."""
+    vectors = _table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)

@@ -1,5 +1,7 @@
 """Plain restatements of what the text operators return, one text at a time."""
 
+import hashlib
+import math
 import re
 
 import xxhash
@@ -108,3 +110,40 @@ def repeated(texts, span):
         runs = [] if not gone else [i for i in range(len(d)) if gone[i] and (not i or not gone[i - 1])]
         out.append((len(d), sum(gone), len(runs), bytes(b for b, g in zip(d, gone) if not g)))
     return out
+
+
+def judged(url, rules):
+    """Host, path and longest fitting rule of a url."""
+    m = re.search(r"://([^/?#]*)([^?#]*)", url or "")
+    host, path = (lower(m[1]), m[2]) if m else ("", "")
+    fits = [r for r in rules if (host == r.split("/")[0] or host.endswith("." + r.split("/")[0])) and path.startswith(r[r.index("/") :])]
+    return host, path, max(fits, key=len, default=None)
+
+
+def digest(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def tree_proofs(leaves):
+    """The root over the leaves and, for each, the siblings on its way up."""
+    proofs, level, at = [[] for _ in leaves], list(leaves), list(range(len(leaves)))
+    while len(level) > 1:
+        for i, place in enumerate(at):
+            proofs[i] += level[place ^ 1 : (place ^ 1) + 1]
+        level = [digest(*level[i : i + 2]) for i in range(0, len(level), 2)]
+        at = [place // 2 for place in at]
+    return level[0], proofs
+
+
+def hard_negatives(rows, is_anchor, positives=5, negatives=10, low=30, high=90):
+    """All (anchor, positive, rank, negative, scores) of ``rows`` (id, vector, label), by sorting every anchor's scores."""
+    usable = [(i, [math.floor(256 * x) for x in v], y) for i, v, y in rows if y is not None and v is not None and all(x is not None and math.isfinite(x) for x in v)]
+    out = []
+    for anchor, own, label in usable:
+        if not is_anchor(anchor):
+            continue
+        scored = sorted((-sum(a * b for a, b in zip(own, v)), i, y) for i, v, y in usable if i != anchor)
+        for p, positive, _ in [s for s in scored if s[2] == label][:positives]:
+            fits = [(i, -n) for n, i, y in scored if y != label and low * -p <= 100 * -n <= high * -p][:negatives]
+            out += [(anchor, positive, rank, i, -p, n) for rank, (i, n) in enumerate(fits, 1)]
+    return out

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm import mixing, pii, quality, simhash, winnowing
-from salesloom.session import materialize
+from salesloom.session import materialize, release
 
 
 #: Column with the key of each row: ids may be NULL or repeated, and each row is decided on by itself.
@@ -18,8 +18,8 @@ ROW = "_row"
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored unique key for every row, unless they have one."""
-    return docs if ROW in docs.columns else materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+    """``docs``, as read from Parquet, with a unique key for every row: its file and its place in it."""
+    return docs.withColumn(ROW, F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -72,7 +72,9 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table under ``data_dir``."""
-    docs = with_keys(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs.drop(ROW)
+        kept = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        release(docs)
+        docs = kept
+    return docs

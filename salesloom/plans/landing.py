@@ -56,8 +56,8 @@ def coerce_types(feed_files: DataFrame) -> DataFrame:
 
 
 def reject_bad_files(feed_files: DataFrame) -> DataFrame:
-    """Per accepted file: good and bad row counts, and whether it is rejected."""
-    return feed_files.where("accepted").select(
+    """Per accepted or empty file: good and bad row counts, and whether it is rejected."""
+    return feed_files.where(F.col("accepted") | (F.col("byte_length") == 0)).select(
         "file_path",
         "good_rows",
         "bad_rows",
@@ -158,7 +158,7 @@ SELECT file_path, missing_columns, len(missing_columns) = 0 AS accepted FROM csv
 REJECT_BAD_FILES_SQL = f"""WITH {_CSV}
 SELECT file_path, CAST(good_rows AS BIGINT) AS good_rows, CAST(bad_rows AS BIGINT) AS bad_rows,
   bad_rows > 0 OR byte_length = 0 AS rejected
-FROM csv_outcome WHERE len(missing_columns) = 0"""
+FROM csv_outcome WHERE len(missing_columns) = 0 OR byte_length = 0"""
 
 COERCE_TYPES_SQL = f"""WITH {_CSV}
 SELECT c.file_path, CAST(c.line_number AS INTEGER) AS line_number, transaction_id, reseller_id, quantity,

@@ -11,11 +11,12 @@ from salesloom.functions.audit import load_timestamp
 from salesloom.operators.relational import key_violations
 from salesloom.plans import landing, models
 from salesloom.plans.postcodes import postcode_dimension
-from salesloom.schemas import OPERATIONAL_SCHEMAS, RESELLERSCSV_COLUMNS
+from salesloom.schemas import OPERATIONAL_SCHEMAS, RESELLERSCSV_COLUMNS, XML_EXTRACT_COLUMNS
 from salesloom.session import materialize
 from salesloom.sinks.warehouse import Warehouse
 from salesloom.sources.csv_feed import csv_feed_files
-from salesloom.sources.landing import FEED_FILES, landing_folder_names, read_landing_folder
+from salesloom.sources.feed_folder import csv_folder, xml_folder
+from salesloom.sources.landing import landing_folder_names
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
 
 # Operational tables guarded by a primary key, and the key column.
@@ -80,14 +81,14 @@ def landing_folder_load(spark: SparkSession, folder: str, wh: Warehouse, as_of:
     Returns an outcome for every file. Files of other kinds are not opened and
     are ``ignored``; feed files without a byte have ``failed``.
     """
-    files = read_landing_folder(spark, folder, FEED_FILES)
-    csv = materialize(csv_feed_files(files), "landing-csv")
-    xml = materialize(xml_feed_files(files), "landing-xml")
-    wh.append(landing.raw_resellerscsv(csv, load_timestamp(as_of)).select(*RESELLERSCSV_COLUMNS), SOURCE, "resellerscsv")
-    wh.append(xml_feed_rows(xml), SOURCE, "resellersxmlextracted")
+    csv, csv_rows = csv_folder(spark, folder)
+    xml, xml_rows = xml_folder(spark, folder)
+    wh.append(csv_rows.withColumn("load_timestamp", load_timestamp(as_of)).select(*RESELLERSCSV_COLUMNS), SOURCE, "resellerscsv")
+    wh.append(xml_rows.select(*XML_EXTRACT_COLUMNS), SOURCE, "resellersxmlextracted")
+    outcomes = csv.drop("missing_columns").unionByName(xml)
     kind = F.regexp_extract("file_path", r"\.(csv|xml)$", 1)
     named = landing_folder_names(spark, folder).withColumn("format", F.nullif(kind, F.lit("")))
-    return named.join(landing.file_outcomes(csv, xml), "file_path", "left").select(
+    return named.join(outcomes, "file_path", "left").select(
         "file_path",
         "format",
         F.coalesce("outcome", F.when(F.col("format").isNull(), "ignored").otherwise("failed")).alias("outcome"),

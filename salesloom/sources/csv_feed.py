@@ -9,6 +9,7 @@ Rows leave the file only when a caller explodes them.
 
 Dialect: comma separated, first line is the header, fields may be quoted with
 ``"`` and a doubled ``""`` inside quotes is one quote, LF or CRLF line ends.
+Quoted fields may hold line breaks.
 Fields bind to columns by header name (exact, case-sensitive); unknown
 columns are ignored. An empty field is NULL.
 """
@@ -33,6 +34,10 @@ from salesloom.schemas import (
 # field, including an empty first one, is a non-empty match. The repeats never
 # give back what they took, so a quoted value of any length needs no stack.
 _FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+# One line with its fields, up to a line break outside quotes. A quote that
+# never ends takes in the rest of the file.
+_LINE_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"[^,\n]*+|\z)|[^",\n][^,\n]*+|)'
+_LINE_PATTERN = rf"({_LINE_FIELD}(?:,{_LINE_FIELD})*+)(?:\n|\z)"
 _UUID_PATTERN = r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$"
 
 BOUND_COLUMNS = FEED_REQUIRED_COLUMNS + FEED_OPTIONAL_COLUMNS
@@ -55,18 +60,22 @@ def split_csv_line(line: Column) -> Column:
 
 
 def _lines(content: Column) -> Column:
-    """Lines of a file without their LF / CRLF ends; no entry for the final end."""
+    """Lines of a file without their LF / CRLF ends; a line break in a quoted value doesn't end its line.
+
+    There is no entry for the final end, or an empty one if the file has quotes.
+    """
     body = F.regexp_replace(content, r"(\r?\n|\r)\z", "")
-    return F.split(body, r"\r?\n")
+    quoted = F.transform(F.regexp_extract_all(body, F.lit(_LINE_PATTERN), 1), lambda line: F.regexp_replace(line, r"\r\z", ""))
+    return F.when(F.instr(content, '"') > 0, quoted).otherwise(F.split(body, r"\r?\n"))
 
 
-def _bind(fields: Column, header: Column, name: str) -> Column:
+def bind_field(fields: Column, header: Column, name: str) -> Column:
     """The field under header ``name``; NULL when absent, short or empty."""
     pos = F.nullif(F.array_position(header, F.lit(name)), F.lit(0)).cast("int")
     return F.nullif(F.try_element_at(fields, pos), F.lit(""))
 
 
-def _checked(r: Column) -> Column:
+def checked_row(r: Column) -> Column:
     """Adds ``row_ok``: every rule of the feed's types holds for the row."""
     t = r["text"]
     rules = [
@@ -101,9 +110,9 @@ def csv_feed_files(files: DataFrame) -> DataFrame:
       after the header), ``text`` (bound field texts), typed
       ``transaction_id``, ``reseller_id``, ``quantity``, ``total_amount``,
       ``transaction_date``, ``customer_id`` and ``row_ok``;
-    * ``good_rows``, ``bad_rows`` and ``outcome``: ``skipped`` when a required
-      column is missing, ``failed`` when the file is empty or any row fails to
-      convert, ``loaded`` otherwise.
+    * ``good_rows``, ``bad_rows`` and ``outcome``: ``failed`` when the file is empty,
+      ``skipped`` when a required column is missing, ``failed`` when any row
+      fails to convert, ``loaded`` otherwise.
     """
     named = spread_files(files).select(
         "file_path",
@@ -140,10 +149,10 @@ def csv_feed_files(files: DataFrame) -> DataFrame:
         parsed,
         lambda r: F.struct(
             r["line_number"].alias("line_number"),
-            F.struct(*[_bind(r["fields"], header, c).alias(c) for c in BOUND_COLUMNS]).alias("text"),
+            F.struct(*[bind_field(r["fields"], header, c).alias(c) for c in BOUND_COLUMNS]).alias("text"),
         ),
     )
-    typed = F.transform(F.transform(bound, _typed_row), _checked)
+    typed = F.transform(F.transform(bound, typed_row), checked_row)
     per_file = _once(
         with_header,
         [
@@ -163,8 +172,9 @@ def csv_feed_files(files: DataFrame) -> DataFrame:
         .withColumn("good_rows", (F.size("rows") - F.col("bad_rows")).cast("bigint"))
         .withColumn(
             "outcome",
-            F.when(~F.col("accepted"), F.lit("skipped"))
-            .when((F.col("byte_length") == 0) | (F.col("bad_rows") > 0), F.lit("failed"))
+            F.when(F.col("byte_length") == 0, F.lit("failed"))
+            .when(~F.col("accepted"), F.lit("skipped"))
+            .when(F.col("bad_rows") > 0, F.lit("failed"))
             .otherwise(F.lit("loaded")),
         )
     )
@@ -202,7 +212,7 @@ def _once(df: DataFrame, keep: list, *computed: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
-def _typed_row(r: Column) -> Column:
+def typed_row(r: Column) -> Column:
     t = r["text"]
     return F.struct(
         r["line_number"].alias("line_number"),
@@ -359,8 +369,8 @@ csv_verdict AS (
     FROM csv_checked GROUP BY file_path) s USING (file_path)
 ),
 csv_outcome AS (
-  SELECT *, CASE WHEN len(missing_columns) > 0 THEN 'skipped'
-                 WHEN byte_length = 0 OR bad_rows > 0 THEN 'failed' ELSE 'loaded' END AS outcome
+  SELECT *, CASE WHEN byte_length = 0 THEN 'failed' WHEN len(missing_columns) > 0 THEN 'skipped'
+                 WHEN bad_rows > 0 THEN 'failed' ELSE 'loaded' END AS outcome
   FROM csv_verdict
 ),
 csv_loaded AS (

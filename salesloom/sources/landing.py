@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEED_FILES = "*.{csv,xml}"
@@ -17,10 +17,15 @@ def _path_length(spark: SparkSession, folder: str) -> int:
     return len(whole.toUri().getPath().rstrip("/")) + 1
 
 
-def _as_feed_files(read: DataFrame, skip: int) -> DataFrame:
-    path = F.regexp_replace("path", "^[^:/]+:(//[^/]*)?", "")
+def relative_path(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A file's absolute ``path``, with or without scheme and host, as seen from ``folder``."""
+    path = F.regexp_replace(path, "^[^:/]+:(//[^/]*)?", "")
+    return path.substr(F.lit(_path_length(spark, folder) + 1), F.length(path))
+
+
+def _as_feed_files(read: DataFrame, folder: str) -> DataFrame:
     return read.select(
-        path.substr(F.lit(skip + 1), F.length(path)).alias("file_path"),
+        relative_path(read.sparkSession, folder, F.col("path")).alias("file_path"),
         F.col("modificationTime").alias("received_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
@@ -38,7 +43,7 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str | None =
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return _as_feed_files(reader.load(folder), _path_length(spark, folder))
+    return _as_feed_files(reader.load(folder), folder)
 
 
 def landing_folder_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,4 +62,4 @@ def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int
     reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", FEED_FILES).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_feed_files(reader.load(folder), _path_length(spark, folder))
+    return _as_feed_files(reader.load(folder), folder)

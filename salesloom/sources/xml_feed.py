@@ -18,7 +18,7 @@ from salesloom.sources.csv_feed import spread_files
 from salesloom.functions.numbers import money_from_text
 from salesloom.schemas import XML_CORRUPT_COLUMN, XML_DOCUMENT_SCHEMA
 
-_XML_OPTIONS = {
+XML_OPTIONS = {
     "columnNameOfCorruptRecord": XML_CORRUPT_COLUMN,
     "mode": "PERMISSIVE",
     # keep blanks inside element text exactly as delivered
@@ -36,7 +36,7 @@ def _int(c: Column) -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
-def _typed_transaction(t: Column) -> Column:
+def typed_transaction(t: Column) -> Column:
     return F.struct(
         _int(t["_resellerId"]).alias("reseller_id"),
         _int(t["transactionId"]).alias("transaction_id"),
@@ -54,10 +54,12 @@ def _typed_transaction(t: Column) -> Column:
 
 def _ends_with_root(content: str) -> Column:
     """Whether only blanks, comments and instructions follow the first root element; Spark's parser stops there."""
-    end = F.instr(content, "</transactions")
-    rest = F.col(content).substr(end + F.lit(len("</transactions")), F.length(content))
-    rest = F.regexp_replace(rest, r"(?s)<!--.*?-->|<\?.*?\?>", "")
-    return (end == 0) | F.coalesce(rest.rlike(r"^\s*>\s*$"), F.lit(True))
+    tags = F.regexp_replace(content, r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>|<!DOCTYPE[^>]*>", "")
+    root = F.regexp_extract(tags, r"^[^<]*<(transactions?)[\s>]", 1)
+    rest = F.when(root == "transaction", F.regexp_replace(tags, r"(?s)^.*?</transaction\s*>", ""))
+    rest = rest.when(root == "transactions", F.regexp_replace(tags, r"(?s)^.*?</transactions\s*>", ""))
+    alone = tags.rlike(r"^[^<]*<[^>]*/>\s*$")
+    return F.when(tags.rlike(r"^[^<]*<[^>]*/>"), alone).otherwise(F.coalesce(rest.rlike(r"^\s*$"), F.lit(True)))
 
 
 def xml_feed_files(files: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def xml_feed_files(files: DataFrame) -> DataFrame:
         "content",
         base_name(F.col("file_path")).alias("imported_file"),
     ).where(F.col("imported_file").endswith(".xml"))
-    doc = F.from_xml(F.col("content"), XML_DOCUMENT_SCHEMA, _XML_OPTIONS)
+    doc = F.from_xml(F.col("content"), XML_DOCUMENT_SCHEMA, XML_OPTIONS)
     parsed = named.select("file_path", "imported_file", "received_at", doc.alias("doc"), _ends_with_root("content").alias("ends_with_root"))
     well_formed = F.col(f"doc.{XML_CORRUPT_COLUMN}").isNull() & F.col("ends_with_root")
     return parsed.select(
@@ -83,7 +85,7 @@ def xml_feed_files(files: DataFrame) -> DataFrame:
         well_formed.alias("well_formed"),
         F.when(
             well_formed,
-            F.transform(F.coalesce(F.col("doc.transaction"), F.array()), _typed_transaction),
+            F.transform(F.coalesce(F.col("doc.transaction"), F.array()), typed_transaction),
         )
         .otherwise(F.array())
         .alias("transactions"),

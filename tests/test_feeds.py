@@ -64,11 +64,11 @@ def test_landing_outcomes_cover_each_edge(spark):
         "DailySales_20242406_1003.csv": ("failed", 0),
         "DailySales_20242506_1003.csv": ("loaded", 1),
         "DailySales_20242606_1003.csv": ("loaded", 1),
-        "DailySales_20242706_1003.csv": ("skipped", 0),
+        "DailySales_20242706_1003.csv": ("failed", 0),
     }
     assert {n: (r.outcome, r.rows_loaded) for n, r in got.items()} == expect
     assert got["DailySales_20241806_1003.csv"].missing_columns == ["city"]
-    assert len(got["DailySales_20242706_1003.csv"].missing_columns) == 9
+    assert got["DailySales_20242706_1003.csv"].missing_columns == []
 
 
 def test_typed_rows_bind_by_name_and_convert(spark):

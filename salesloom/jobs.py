@@ -22,9 +22,12 @@ from salesloom.functions.dates import CALENDAR_START, compact_date_text, date_sp
 from salesloom.functions.files import base_name, feed_filename, reseller_from_filename
 from salesloom.operators.relational import gapless_sequence, key_violations, sort_nulls_last
 from salesloom.plans import catalogue, customers as customer_plans, exports, history, landing, mock_sales, models, neighbours, postcodes, refresh, sales
+from salesloom.plans.daily import DailySales, arrival_span
+from salesloom.plans.sales_history import sales_history
 from salesloom.schemas import RESELLERSCSV_COLUMNS
 from salesloom.session import materialize, new_run_dir
 from salesloom.sinks import jdbc as jdbc_sink
+from salesloom.sinks.database import DatabaseWarehouse
 from salesloom.sinks.dimension import CustomerDimension
 from salesloom.sinks.files import write_headed_csv
 from salesloom.sinks.merge import CurrentSalesTable
@@ -279,9 +282,12 @@ def xml_feed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def feed_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_upsert_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge CSV and XML feed sales into the current sales table; latest delivery wins.
 
+    ``target`` is the table's folder. Give it to keep one table between runs;
+    without it, the job starts a new one.
+
     The deliveries are merged in two loads, as they would arrive: first the
     files received in the first half of the period, then every file -- so the
     second load both re-applies rows already merged (which changes nothing)
@@ -292,7 +298,7 @@ def feed_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(sales.feed_sales(csv, xml).select(*sales.FEED_SALE_COLUMNS, "file_path", "line_number"), "feed-rows")
     table = CurrentSalesTable(
         spark,
-        new_run_dir(spark, "feed-sales-current"),
+        target or new_run_dir(spark, "feed-sales-current"),
         ["reseller_id", "transaction_id"],
         ["received_at", "file_path", "line_number"],
     )
@@ -302,6 +308,38 @@ def feed_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.merge(rows).select(*sales.FEED_SALE_COLUMNS)
 
 
+def daily_warehouse_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Load the sales of all arrival days, then those of the latest day again; sales and revenue by day and channel.
+
+    ``target`` is the folder of the stored sales; without it, the job starts a new one.
+    """
+    inputs = [read_input(spark, data_dir, t) for t in ("direct_transactions", "feed_csv_files", "feed_xml_files")]
+    daily = DailySales(spark, target or new_run_dir(spark, "daily-sales"))
+    first, last = arrival_span(*inputs)
+    daily.run(first, *inputs, last=last)
+    daily.run(last, *inputs)
+    return daily.totals()
+
+
+def database_models_build(spark: SparkSession, url: str) -> DataFrame:
+    """Build the warehouse's models inside the operational database at ``url``, from its own tables.
+
+    Each model is stored as a table and replaces its earlier one. Returns
+    ``staging_customers`` as stored.
+    """
+    database = DatabaseWarehouse(spark, url)
+    report = refresh.build_models(spark, database, AS_OF)
+    failed = [name for name, outcome, _ in report if outcome == "failed"]
+    if failed:
+        raise ValueError(f"source tables are missing for {', '.join(failed)}")
+    return database.table("staging", "staging_customers")
+
+
+def sales_history_load(spark: SparkSession, csv_path: str, xml_path: str) -> DataFrame:
+    """Store a shop's whole sales history from one large CSV file and one large XML document."""
+    return _wh(spark).replace(sales_history(spark, csv_path, xml_path), "source", "sales_history")
+
+
 def feed_reseller_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loaded CSV file: rows naming another reseller than its file name."""
     return landing.feed_reseller_mismatch(_csv_files(spark, data_dir))

@@ -1,12 +1,11 @@
 """Incremental upsert of feed sales into a partitioned current-sales table.
 
-The table is Parquet partitioned by ``reseller_id`` and ``id_range``
-(transaction id divided by a fixed width). Transaction ids grow with time for
-each reseller, so a day's deliveries -- new sales and re-sent recent ones --
-touch only the newest ranges of each sender. A merge reads just those
-partitions, keeps the latest version of each key among them and the new
-rows, and overwrites only those partitions (dynamic partition overwrite).
-The rest of the table is neither read nor rewritten.
+The table is partitioned by ``reseller_id`` and ``id_range`` (transaction id
+divided by a fixed width). Transaction ids grow with time for each reseller,
+so a day's deliveries -- new sales and re-sent recent ones -- touch only the
+newest ranges of each sender. A merge reads just those partitions, keeps the
+latest version of each key among them and the new rows, and replaces those
+partitions in one step. The rest of the table is neither read nor rewritten.
 """
 
 from __future__ import annotations
@@ -14,56 +13,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.operators.relational import broadcast_if_small, latest_per_key
-from salesloom.session import materialize
+from salesloom.operators.relational import latest_per_key
+from salesloom.session import materialize, release
+from salesloom.sinks.versions import VersionedTable
 
 PARTITIONS = ["reseller_id", "id_range"]
-# Touched (reseller, range) pairs of one merge that may be broadcast to prune partitions.
-TOUCHED_LIMIT = 1_000_000
 
 
 class CurrentSalesTable:
     """The latest version of every (reseller_id, transaction_id) delivered."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order: list[str], id_width: int = 100_000):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = VersionedTable(spark, path, PARTITIONS)
         self.keys = keys
         self.order = order
         self.id_width = id_width
 
-    def _with_range(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("id_range", F.floor(F.col("transaction_id") / F.lit(self.id_width)).cast("bigint"))
-
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("id_range")
+        return self.table.read().drop("id_range")
+
+    def prepare(self, new_rows: DataFrame) -> str:
+        """Store the merged partitions without touching the current ones; returns their version."""
+        incoming = new_rows.withColumn("id_range", F.floor(F.col("transaction_id") / F.lit(self.id_width)).cast("bigint"))
+        touched = materialize(incoming.select(*PARTITIONS).distinct(), "touched")
+        if self.table.current() is not None:
+            stored = self.table.read()
+            same = [stored[c].eqNullSafe(touched[c]) for c in PARTITIONS]
+            incoming = stored.join(touched, same, "left_semi").select(*incoming.columns).unionByName(incoming)
+        merged = materialize(latest_per_key(incoming, self.keys, self.order), "merge")
+        version = self.table.write(merged, touched)
+        release(merged)
+        return version
 
     def merge(self, new_rows: DataFrame) -> DataFrame:
         """Upsert ``new_rows``: update a key only with a later delivery, insert new keys.
 
-        Applying the same rows again leaves the table as it was. The merged
-        partitions are written to the shared folder before the overwrite, so the write never
-        reads the files it replaces.
+        Applying the same rows again leaves the table as it was. After a stop
+        at any point the table is as before the merge; merge the rows again.
         """
-        incoming = self._with_range(new_rows)
-        if self.exists():
-            touched = broadcast_if_small(incoming.select(*PARTITIONS).distinct(), TOUCHED_LIMIT)
-            stored = self.spark.read.parquet(self.path)
-            same = [stored[c].eqNullSafe(touched[c]) for c in PARTITIONS]
-            affected = stored.join(touched, same, "left_semi").select(*incoming.columns)
-            incoming = affected.unionByName(incoming)
-        merged = materialize(latest_per_key(incoming, self.keys, self.order), "merge")
-        (
-            merged.hint("rebalance", *PARTITIONS)  # one task per partition, several only for a large one
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
-            .parquet(self.path)
-        )
+        self.table.switch(self.prepare(new_rows))
         return self.read()

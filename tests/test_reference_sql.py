@@ -3,7 +3,7 @@
 import pytest
 
 from salesloom import jobs
-from salesloom.plans import catalogue, customers, history, landing, models, postcodes, sales
+from salesloom.plans import catalogue, customers, daily, history, landing, models, postcodes, sales
 from tests.bags import bag, sql_bag
 
 CASES = {
@@ -67,6 +67,7 @@ CASES = {
     "sales_customer_as_of": (jobs.sales_customer_as_of, history.SALES_CUSTOMER_AS_OF_SQL),
     "customer_retention": (jobs.customer_retention, history.CUSTOMER_RETENTION_SQL),
     "revenue_restatements": (jobs.revenue_restatements, history.REVENUE_RESTATEMENTS_SQL),
+    "daily_warehouse_run": (jobs.daily_warehouse_run, daily.DAILY_SALES_SQL),
     "load_timestamp": (jobs.load_timestamp_job, jobs.LOAD_TIMESTAMP_SQL),
 }
 

@@ -4,8 +4,10 @@ Pages of one host share templates. Their element trees are merged into one
 style tree per host, keyed by the path of containers with their classes. A
 node whose content hardly varies over the host's pages has low entropy and is
 part of the template; it is cut from every page. Outside articles, a box named
-like a menu, an advert and the like, whose content may vary, is cut unless its
-presentation varies over the pages as that of text does.
+like a menu, a notice and the like, whose content may vary, is cut unless its
+presentation varies over the pages as that of text does. Adverts, share
+buttons, links to other stories and readers' comments vary as text does, so a
+box whose whole name says that it holds these is always cut.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from salesloom.session import materialize
 
 #: A node whose content has less entropy is part of the template; a box whose presentation has more is text.
 NOISE_ENTROPY, TEXT_ENTROPY = 1 / 3, 2 / 3
+#: Inside articles, only a host with so many differing pages tells template from text that articles share.
+FEW_PAGES = 8
 #: Weight of text found on all of a host's pages, against text of one page, in telling what a page is about.
 COPY = 0.1
 
@@ -54,8 +58,16 @@ HINTS = set(
     "sidebar header footer contentinfo complementary cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup "
     "login share sharing social comment comments disqus respond replies related recommended widget pagination pager search toolbar skip".split()
 )
-#: Words in a class that mark bare labels, even in an article, where a host has no other page to compare with.
-LABELS = set("ad ads advert adverts advertisement share sharing".split())
+#: Words that name, also inside an article, what is never part of it.
+ADDED = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion share sharing social comment comments disqus respond replies "
+    "related recommended newsletter cookie cookies consent gdpr".split()
+)
+#: Words that may stand beside those without a meaning of their own.
+FILLERS = set(
+    "area bar block body bottom box button buttons card column container content element form group icons inline inner item items left link links list "
+    "module more outer posts reader readers right row section side slot stories thread top unit user wrap wrapper zone".split()
+)
 
 
 def _is_skipped(tag: str, attributes: dict[str, str], inside: bool) -> bool:
@@ -70,18 +82,18 @@ def _words(text: str) -> set[str]:
 
 
 def _hint(tag: str, attributes: dict[str, str], inside: bool) -> str:
-    """``box`` or ``label`` if the element's name hints at no text, else nothing.
+    """``added`` or ``box`` if a block's name hints at no text, else nothing.
 
-    An id counts only if it has no other words, since headings and sections
-    get ids made of their titles.
+    An id counts only outside articles and if it has no other words, since
+    headings and sections get ids made of their titles.
     """
-    if tag in LEAVES or tag in ("html", "body", "main", "article"):
+    if tag not in BLOCKS or tag in LEAVES or tag in ("html", "body", "main", "article") and not inside:
         return ""
-    named = _words(attributes.get("class", ""))
-    if inside:
-        return "label" if named & LABELS else ""
+    classes = [{w for w in _words(name) if not w.isdigit()} for name in attributes.get("class", "").split()]
     anchor = {w for w in _words(attributes.get("id", "")) if not w.isdigit()}
-    return "box" if named & HINTS or (anchor and anchor <= HINTS) else ""
+    if any(name & ADDED and name <= ADDED | FILLERS | HINTS for name in [*classes, *([] if inside else [anchor])]):
+        return "added"
+    return "box" if not inside and (any(name & HINTS for name in classes) or (anchor and anchor <= HINTS)) else ""
 
 
 class Block(NamedTuple):
@@ -98,20 +110,20 @@ def blocks(html: str) -> list[Block]:
 
     If the page has an ``article`` or ``main`` element with text, only blocks
     inside such elements count. An element whose name hints at a box is one
-    node with all in it. Tags left open are closed by the next block or by
+    node with all in it, but for an article. Tags left open are closed by the next block or by
     their parent's end.
     """
     found: list[tuple[bool, Block]] = []
-    stack: list[tuple[str, str, bool, bool, str]] = []  # tag, path, noise, inside an article, hint
-    outside = ("", False, False, "")
-    path, noise, inside, hint = outside
+    stack: list[tuple[str, str, bool, bool, bool, str]] = []  # tag, path, noise, inside a frame, inside an article, hint
+    outside = ("", False, False, False, "")
+    path, noise, framed, inside, hint = outside
     parts: list[str] = []
 
     def flush() -> None:
         if parts:
             text = " ".join(markup.unescape("".join(parts)).split())
             if text:
-                found.append((inside, Block(path, next((t[0] for t in reversed(stack) if t[0] in BLOCKS), ""), hint, text)))
+                found.append((framed, Block(path, next((t[0] for t in reversed(stack) if t[0] in BLOCKS), ""), hint, text)))
             parts.clear()
 
     at, end = 0, len(html)
@@ -133,7 +145,7 @@ def blocks(html: str) -> list[Block]:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == tag:
                     del stack[i:]
-                    path, noise, inside, hint = stack[-1][1:] if stack else outside
+                    path, noise, framed, inside, hint = stack[-1][1:] if stack else outside
                     break
             continue
         if tag in VOID:
@@ -149,21 +161,28 @@ def blocks(html: str) -> list[Block]:
                 if stack[-1][0] == "li" and tag != "li":
                     break
                 stack.pop()
-            path, noise, inside, hint = stack[-1][1:] if stack else outside
+            path, noise, framed, inside, hint = stack[-1][1:] if stack else outside
         given = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(m[3])} if m[3] else {}
         if m[3] and re.search(r"\shidden(?:\s|$|=|/)", m[3]):
             given["hidden"] = ""
-        noise = noise or _is_skipped(tag, given, inside)
-        inside = inside or tag in ("article", "main") or given.get("role") == "main"
-        if hint != "box":
-            hint = _hint(tag, given, inside) or (hint if tag not in BLOCKS else "")
-            if hint == "box" or (tag in BLOCKS and tag not in LEAVES):
+        noise = noise or _is_skipped(tag, given, framed)
+        own = _hint(tag, given, inside)
+        inside = inside or tag == "article"
+        framed = framed or tag in ("article", "main") or given.get("role") == "main"
+        if tag == "article" and hint == "box":
+            hint = ""
+        if not hint:
+            hint = own
+            if hint or (tag in BLOCKS and tag not in LEAVES):
                 # pages and articles often have classes of their own, such as their number
                 named = () if tag in ("html", "body", "main", "article") else sorted(_DIGITS.sub("0", given.get("class", "")).split())
                 path = f"{path}/{tag}" + "".join(f".{c}" for c in named)
-        stack.append((tag, path, noise, inside, hint))
+        elif own == "added":
+            hint = own
+        stack.append((tag, path, noise, framed, inside, hint))
     flush()
-    plain = [i for i, b in found if b.hint != "box"]
+    found = [(i, b) for i, b in found if b.hint != "added"]
+    plain = [i for i, b in found if not b.hint]
     if any(plain) or (not plain and any(i for i, _ in found)):
         found = [(i, b) for i, b in found if i]
     if not plain:  # a name that covers all of the page's text, such as that of a frame around it, hints at nothing
@@ -219,7 +238,8 @@ def template_nodes(pages: DataFrame, host: str, html_col: str) -> DataFrame:
         sums = same.agg(F.sum("n").alias("on"), F.sum(F.col("n") * log("n")).alias("within")).where("on > 1").join(hosts, "host")
         return sums.withColumn("entropy", 1 - F.col("within") / F.col("on") / log("pages"))
 
-    noise = entropy("content").where(F.col("entropy") < NOISE_ENTROPY).select("host", F.col("node").alias("noise"), F.lit(None).cast("string").alias("varied"))
+    shown = ~F.col("node").rlike("/(article|main)") | (F.col("pages") >= FEW_PAGES)
+    noise = entropy("content").where((F.col("entropy") < NOISE_ENTROPY) & shown).select("host", F.col("node").alias("noise"), F.lit(None).cast("string").alias("varied"))
     varied = entropy("look").where(F.col("box") & (F.col("entropy") >= TEXT_ENTROPY)).select("host", F.lit(None).cast("string").alias("noise"), F.col("node").alias("varied"))
     told = noise.unionByName(varied).groupBy("host").agg(F.collect_set("noise").alias("noise"), F.collect_set("varied").alias("varied"))
     return hosts.join(told, "host", "left")
@@ -231,7 +251,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     Blocks keep their order and are joined by an empty line; character
     references are decoded and white space inside a block becomes one blank.
     A NULL or empty page, or one with only template parts, has the empty
-    text. Pages without a url form one host.
+    text. Pages without a url form one host. Repeated rows appear once each
+    and count as one page of their host.
     """
     hosted = pages.select(
         id_col, url_col, html_col, F.lower(F.coalesce(F.regexp_extract(url_col, "^[^/]*//([^/?#]*)", 1), F.lit(""))).alias("_host")
@@ -240,12 +261,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     def rows(batch: pa.RecordBatch) -> dict:
         texts = []
-        for page, *told in zip(*(batch.column(c).to_pylist() for c in (html_col, "noise", "varied", "pages"))):
-            noise, varied, compared = set(told[0] or ()), set(told[1] or ()), told[2] or 0
-            kept = (b for b in blocks(page or "") if b.node not in noise and (b.hint != "box" or b.node in varied))
-            texts.append("\n\n".join(b.text for b in kept if b.hint != "label" or b.tag in LEAVES or compared > 1))
+        for page, *told in zip(*(batch.column(c).to_pylist() for c in (html_col, "noise", "varied"))):
+            noise, varied = set(told[0] or ()), set(told[1] or ())
+            texts.append("\n\n".join(b.text for b in blocks(page or "") if b.node not in noise and (not b.hint or b.node in varied)))
         return {id_col: batch.column(id_col), url_col: batch.column(url_col), "text": texts}
 
     kind = pages.schema[id_col].dataType.simpleString()
-    joined = hosted.join(noise, hosted["_host"] == noise["host"], "left").select(id_col, url_col, html_col, "noise", "varied", "pages")
+    joined = hosted.join(noise, hosted["_host"] == noise["host"], "left").select(id_col, url_col, html_col, "noise", "varied")
     return map_texts(joined, html_col, rows, f"`{id_col}` {kind}, `{url_col}` string, text string")

@@ -56,7 +56,29 @@ def test_near_copies_of_an_article_are_no_template_and_small_hosts_have_one(spar
     pages += [(200 + i, f"http://small.site/{i}", post.format(i, f"Story {i} is told here", i)) for i in range(3)]
     got = _texts(spark, pages)
     assert all(long.strip() in got[i] for i in [*range(9), *range(100, 130)])
-    assert got[201] == "Story 1 is told here\n\nSeen 1 times" and "rights" not in got[115]
+    assert got[201] == "Story 1 is told here\n\nSeen 1 times\n\nAll rights reserved" and "rights" not in got[115]
+
+
+def test_adverts_comments_and_other_stories_go_on_hosts_of_any_size(spark):
+    page = (
+        '<main><article><h1>Title {0}</h1><p>Text {0}</p><div class="advert"><p>Offer {0}</p></div><section class="related-work"><p>Work {0}</p></section>'
+        '<div class="ad-slot top"><div><ul><li>Deal {0}</ul></div></div><div class="comments"><article class="comment-body"><p>First {0}</p></article></div></article>'
+        '<section class="comments">{1}</section><div class="related-posts"><a>Story {0}</a></div><div id="comments"><p>Last {0}</p></div></main>'
+    )
+    remarks = lambda i: "".join(f"<{'ph'[i >> k & 1]}{'3' * (i >> k & 1)}>Remark {i} {k}</{'ph'[i >> k & 1]}{'3' * (i >> k & 1)}>" for k in range(4))
+    pages = [(1, "http://one.site/1", page.format(1, remarks(1)))] + [(i, f"http://many.site/{i}", page.format(i, remarks(i))) for i in range(2, 14)]
+    got = _texts(spark, pages)
+    assert got == {i: f"Title {i}\n\nText {i}\n\nWork {i}" for i in range(1, 14)}
+
+
+def test_text_that_two_articles_share_stays_and_empty_tables_and_long_pages_work(spark):
+    page = '<article><h1>{}</h1><section class="list"><p>Two eggs, flour, milk.</p></section></article><div class="top">Our kitchen</div>'
+    pages = [(i, f"http://cook.site/{i}", page.format(name)) for i, name in enumerate(["Pancakes", "Waffles"])]
+    long = "<p>" + "word " * 400_000 + "</p>" + "<p>x</p>" * 50_000
+    got = _texts(spark, [*pages, (5, "http://long.site/", f"<article>{long}</article>")])
+    assert got[0] == "Pancakes\n\nTwo eggs, flour, milk." and got[1] == "Waffles\n\nTwo eggs, flour, milk."
+    assert len(got[5]) == 400_000 * 5 - 1 + 50_000 * 3
+    assert style_tree.main_text(spark.createDataFrame([], "page_id int, url string, html string")).count() == 0
 
 
 def _pages(spark):

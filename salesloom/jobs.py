@@ -21,7 +21,7 @@ from salesloom.functions.audit import load_timestamp
 from salesloom.functions.dates import CALENDAR_START, compact_date_text, date_spine, iso_date_text, name_date_text
 from salesloom.functions.files import base_name, feed_filename, reseller_from_filename
 from salesloom.operators.relational import gapless_sequence, key_violations, sort_nulls_last
-from salesloom.plans import catalogue, customers as customer_plans, exports, history, landing, mock_sales, models, neighbours, postcodes, refresh, sales
+from salesloom.plans import catalogue, customers as customer_plans, exports, history, landing, mock_sales, models, neighbours, postcodes, refresh, regions, sales
 from salesloom.plans.daily import DailySales, arrival_span
 from salesloom.plans.sales_history import sales_history
 from salesloom.schemas import RESELLERSCSV_COLUMNS
@@ -31,6 +31,7 @@ from salesloom.sinks.database import DatabaseWarehouse
 from salesloom.sinks.dimension import CustomerDimension
 from salesloom.sinks.files import write_headed_csv
 from salesloom.sinks.merge import CurrentSalesTable
+from salesloom.sinks.staging_customers import StagingCustomersTable
 from salesloom.sinks.warehouse import Warehouse
 from salesloom.sources import jdbc as jdbc_source
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows_with_origin
@@ -308,6 +309,22 @@ def feed_upsert_merge(spark: SparkSession, data_dir: str, target: str | None = N
     return table.merge(rows).select(*sales.FEED_SALE_COLUMNS)
 
 
+def feed_withdrawal(spark: SparkSession, data_dir: str, withdrawn: DataFrame) -> DataFrame:
+    """Store the staging customers of all feed files, then take back the files whose ``file_path`` is in ``withdrawn``."""
+    csv = typed_feed_rows_with_origin(_csv_files(spark, data_dir)).withColumn("reseller_id", reseller_from_filename(F.col("imported_file")))
+    xml = xml_feed_rows(_xml_files(spark, data_dir), keep_origin=True)
+    told = ["file_path", "reseller_id", "transaction_id", "customer_id"]
+    table = StagingCustomersTable(spark, new_run_dir(spark, "staging-customers"), read_input(spark, data_dir, "customers"))
+    table.load(csv.select(told).unionByName(xml.select(told)))
+    table.withdraw(withdrawn)
+    return table.read()
+
+
+def regional_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed sales by city, with the postcodes and states of the localities nearest to it by name."""
+    return regions.regional_feed_sales(_current_feed(spark, data_dir), read_input(spark, data_dir, "postcode_areas"))
+
+
 def daily_warehouse_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the sales of all arrival days, then those of the latest day again; sales and revenue by day and channel.
 

@@ -85,9 +85,7 @@ def export_csv_daily(spark: SparkSession, current_feed: DataFrame, folder: str)
     manifest, rows = csv_daily_files(sales)
     manifest = materialize(manifest, "csv-export-manifest")
     empty = manifest.where(F.col("row_count") == 0).select("file_name")
-    write_named_csv_files(
-        spark, rows, "file_name", FEED_REQUIRED_COLUMNS, ["transaction_id"], folder, header_only_names=empty
-    )
+    write_named_csv_files(spark, rows, FEED_REQUIRED_COLUMNS, ["transaction_id"], folder, header_only=empty)
     return manifest
 
 
@@ -123,5 +121,5 @@ def export_xml_daily(spark: SparkSession, current_feed: DataFrame, folder: str)
     sales = materialize(current_feed.where(F.col("channel") == "xml"), "xml-export-sales")
     manifest, records = xml_daily_files(sales)
     manifest = materialize(manifest, "xml-export-manifest")
-    write_named_xml_files(spark, records, "file_name", ["transactionId"], folder, "transactions", "transaction")
+    write_named_xml_files(spark, records, ["transactionId"], folder, "transactions", "transaction")
     return manifest

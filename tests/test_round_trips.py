@@ -3,11 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesloom import jobs
 from salesloom.plans import exports, refresh
-from salesloom.sinks.files import list_files
+from salesloom.sinks.files import list_files, write_named_csv_files
 from salesloom.sinks.warehouse import Warehouse
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows
 from salesloom.sources.landing import read_landing_folder
@@ -17,7 +18,7 @@ from tests.bags import bag
 
 def test_csv_daily_export_round_trips_through_landing(spark, small_dir):
     current = jobs._current_feed(spark, small_dir).cache()
-    folder = tempfile.mkdtemp(prefix="csv-export-")
+    folder = tempfile.mkdtemp(prefix="csv-export-") + "/new"
     manifest = exports.export_csv_daily(spark, current, folder).collect()
     names = list_files(spark, folder)
     assert sorted(r.file_name for r in manifest) == [n for n in names if n.startswith("DailySales_")]
@@ -37,7 +38,7 @@ def test_csv_daily_export_round_trips_through_landing(spark, small_dir):
 
 def test_xml_daily_export_round_trips_through_extraction(spark, small_dir):
     current = jobs._current_feed(spark, small_dir).cache()
-    folder = tempfile.mkdtemp(prefix="xml-export-")
+    folder = tempfile.mkdtemp(prefix="xml-export-") + "/new"
     manifest = exports.export_xml_daily(spark, current, folder).collect()
     assert sorted(r.file_name for r in manifest) == [n for n in list_files(spark, folder) if n.startswith("DailySales_")]
     back = xml_feed_rows(xml_feed_files(read_landing_folder(spark, folder, "*.xml"))).select(
@@ -91,3 +92,19 @@ def test_operational_load_keeps_the_old_table_on_empty_or_broken_input(spark, sm
     rejected = {r.table_name: (r.outcome, r.row_count) for r in refresh.operational_load(spark, dict(inputs, transactions=broken), wh).collect()}
     assert rejected["transactions"] == ("rejected", good.count())
     assert bag(wh.table("source", "transactions").collect()) == stored
+
+
+def test_a_failed_export_leaves_no_folder_and_an_existing_one_is_kept(spark, tmp_path):
+    rows = spark.createDataFrame([(f"f{i % 5}.csv", i) for i in range(50)], "file_name string, n int")
+    folder = str(tmp_path / "export")
+    broken = rows.withColumn("n", F.when(F.col("n") == 49, F.raise_error(F.lit("broken row"))).otherwise(F.col("n")))
+    with pytest.raises(Exception, match="broken row"):
+        write_named_csv_files(spark, broken, ["n"], ["n"], folder)
+    assert not os.path.exists(folder)
+    write_named_csv_files(spark, rows, ["n"], ["n"], folder, header_only=spark.createDataFrame([("empty.csv",)], "file_name string"))
+    read = lambda: {n: open(f"{folder}/{n}").read() for n in list_files(spark, folder) if n.endswith(".csv")}
+    written = read()
+    assert written == {f"f{k}.csv": "n\n" + "".join(f"{i}\n" for i in range(k, 50, 5)) for k in range(5)} | {"empty.csv": "n\n"}
+    with pytest.raises(Exception, match="exists already"):
+        write_named_csv_files(spark, rows, ["n"], ["n"], folder)
+    assert read() == written

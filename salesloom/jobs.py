@@ -21,7 +21,8 @@ from salesloom.functions.audit import load_timestamp
 from salesloom.functions.dates import CALENDAR_START, compact_date_text, date_spine, iso_date_text, name_date_text
 from salesloom.functions.files import base_name, feed_filename, reseller_from_filename
 from salesloom.operators.relational import gapless_sequence, key_violations, sort_nulls_last
-from salesloom.plans import catalogue, customers as customer_plans, exports, history, landing, mock_sales, models, neighbours, postcodes, refresh, regions, sales
+from salesloom.plans import areas, catalogue, customers as customer_plans, exports, history, insights, landing, mock_sales, models, neighbours, postcodes, refresh, regions, sales
+from salesloom.plans import model_tests as test_plans
 from salesloom.plans.daily import DailySales, arrival_span
 from salesloom.plans.sales_history import sales_history
 from salesloom.schemas import RESELLERSCSV_COLUMNS
@@ -309,6 +310,18 @@ def feed_upsert_merge(spark: SparkSession, data_dir: str, target: str | None = N
     return table.merge(rows).select(*sales.FEED_SALE_COLUMNS)
 
 
+def missing_feed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed sales that never arrived, as runs of missing transaction numbers."""
+    return insights.missing_feed_sales(_current_feed(spark, data_dir))
+
+
+def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the source tables for unique keys, missing values and broken references; failing values are stored."""
+    tables = {t: df for t, df in _inputs(spark, data_dir).items() if t in test_plans.KEYS}
+    tables |= {"resellerscsv": _csv_rows(spark, data_dir), "resellersxmlextracted": _xml_rows(spark, data_dir)}
+    return test_plans.run_tests(tables, test_plans.TESTS, _wh(spark))
+
+
 def feed_withdrawal(spark: SparkSession, data_dir: str, withdrawn: DataFrame) -> DataFrame:
     """Store the staging customers of all feed files, then take back the files whose ``file_path`` is in ``withdrawn``."""
     csv = typed_feed_rows_with_origin(_csv_files(spark, data_dir)).withColumn("reseller_id", reseller_from_filename(F.col("imported_file")))
@@ -492,6 +505,16 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.approx_amount_quantiles(_fact(spark, data_dir))
 
 
+def monthly_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue and customers by month, channel, order method and product, with every subtotal; stored."""
+    return _wh(spark).replace(insights.monthly_sales_cube(_fact(spark, data_dir)), "staging", "monthly_sales_cube")
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought by the same customers, against chance."""
+    return insights.product_affinity(_fact(spark, data_dir))
+
+
 def reseller_commission_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly feed revenue and commission per reseller."""
     return sales.reseller_commission_statement(_current_feed(spark, data_dir), read_input(spark, data_dir, "resellers"))
@@ -609,6 +632,11 @@ def postcode_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy(F.col("postcode").asc_nulls_last())
 
 
+def spatial_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dimension of statistical areas and states, stored."""
+    return _wh(spark).replace(areas.spatial_areas(read_input(spark, data_dir, "postcode_areas")), "public", "spatial_areas")
+
+
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postcode rows with both a statistical-area name and a type."""
     return postcodes.filter_not_null(read_input(spark, data_dir, "postcode_areas"))

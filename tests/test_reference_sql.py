@@ -3,7 +3,7 @@
 import pytest
 
 from salesloom import jobs
-from salesloom.plans import catalogue, customers, daily, history, landing, models, postcodes, sales
+from salesloom.plans import areas, catalogue, customers, daily, history, insights, landing, model_tests, models, postcodes, regions, sales
 from tests.bags import bag, sql_bag
 
 CASES = {
@@ -68,6 +68,12 @@ CASES = {
     "customer_retention": (jobs.customer_retention, history.CUSTOMER_RETENTION_SQL),
     "revenue_restatements": (jobs.revenue_restatements, history.REVENUE_RESTATEMENTS_SQL),
     "daily_warehouse_run": (jobs.daily_warehouse_run, daily.DAILY_SALES_SQL),
+    "regional_feed_sales": (jobs.regional_feed_sales, regions.REGIONAL_FEED_SALES_SQL),
+    "missing_feed_sales": (jobs.missing_feed_sales, insights.MISSING_FEED_SALES_SQL),
+    "monthly_sales_cube": (jobs.monthly_sales_cube, insights.MONTHLY_SALES_CUBE_SQL),
+    "product_affinity": (jobs.product_affinity, insights.PRODUCT_AFFINITY_SQL),
+    "spatial_areas": (jobs.spatial_areas, areas.SPATIAL_AREAS_SQL),
+    "model_tests": (jobs.model_tests, model_tests.TESTS_SQL),
     "load_timestamp": (jobs.load_timestamp_job, jobs.LOAD_TIMESTAMP_SQL),
 }
 

@@ -153,7 +153,8 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     Of equal payloads of at least ``least_bytes`` the largest page id is
     stored, and the others refer to it. Winners are found by a grouped
     maximum over digests, so a payload that a third of all pages share never
-    meets in one task.
+    meets in one task. They are stored first: as long as they are few, pages
+    are joined with them where they are read, and no html is shuffled.
     """
     payload = F.coalesce("html", F.lit(""))
     digested = pages.select("page_id", "url", "html", F.sha1(payload.cast("binary")).alias("_digest"))
@@ -164,6 +165,7 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         .where("_n > 1")
         .drop("_n")
     )
+    kept = materialize(kept, "repeated-payloads")
     other = F.when(~F.col("page_id").eqNullSafe(F.col("_kept")), F.col("_kept"))
     return digested.join(kept, "_digest", "left").select("page_id", "url", "html", other.alias("refers_to"))
 

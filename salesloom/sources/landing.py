@@ -53,6 +53,12 @@ def landing_folder_names(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(unquote(urlsplit(name).path)[skip:],) for name in listed], "file_path string")
 
 
+def empty_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_path`` of every CSV and XML file under ``folder`` without a byte."""
+    feeds = landing_folder_names(spark, folder).where(F.col("file_path").rlike(r"\.(csv|xml)$"))
+    return feeds.join(read_landing_folder(spark, folder, FEED_FILES).select("file_path"), "file_path", "left_anti")
+
+
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of the CSV and XML files that appear under ``folder``, oldest first, as ``read_landing_folder`` gives them.
 

@@ -9,10 +9,12 @@ from salesloom.functions.files import reseller_from_filename
 from salesloom.plans.landing import file_outcomes
 from salesloom.session import materialize, release
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows_with_origin
-from salesloom.sources.landing import stream_landing_folder
+from salesloom.sources.landing import empty_feed_files, stream_landing_folder
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
 from salesloom.streaming.common import run_available, write_batch
 
+#: Batch under which files without a byte are logged.
+EMPTY_FILES = -1
 COLUMNS = [
     "channel",
     "reseller_id",
@@ -54,13 +56,19 @@ class FolderStream:
         release(xml)
 
     def run(self, files_per_batch: int | None = None) -> None:
-        """Process every file that has arrived, then stop."""
+        """Process every file that has arrived, then stop.
+
+        Spark's streams pass over files without a byte, so these are listed
+        anew in each run and logged as failed.
+        """
         stream = stream_landing_folder(self.spark, self.folder, files_per_batch)
         run_available(stream.writeStream.foreachBatch(self._process), self.checkpoint)
+        empty = empty_feed_files(self.spark, self.folder).withColumn("outcome", F.lit("failed"))
+        write_batch(empty, self.log_path, EMPTY_FILES)
 
     def sales(self) -> DataFrame:
         return self.spark.read.parquet(self.sales_path).drop("batch")
 
     def rejected(self) -> DataFrame:
-        """Files that were skipped or failed; zero-byte files never reach the stream."""
+        """Files that were skipped or failed."""
         return self.spark.read.parquet(self.log_path).drop("batch")

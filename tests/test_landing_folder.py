@@ -64,4 +64,9 @@ def test_a_restarted_stream_takes_each_file_once(spark, tmp_path):
         ("csv", 1001, 5, "1", "b/DailySales_20240206_1001.csv"),
         ("xml", 1002, 7, "02", "DailySales_20240206_1002.xml"),
     ]
-    assert {r.outcome for r in stream.rejected().collect()} == {"failed", "skipped"}
+    assert sorted(map(tuple, stream.rejected().select("file_path", "outcome").collect())) == [
+        ("DailySales_20240206_1003.csv", "failed"),
+        ("b/DailySales_20240306_1001.csv", "failed"),
+        ("b/DailySales_20240306_1002.xml", "failed"),
+        ("b/DailySales_20240306_1004.csv", "skipped"),
+    ]

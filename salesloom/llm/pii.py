@@ -12,14 +12,15 @@ from salesloom.llm.text import map_texts
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["email", "ip", "card", "phone", "iban", "national_id", "local_phone"]
 #: Words that make a kind more likely when they stand within NEAR characters before a span.
+_CALLS = tuple("phone tel call mobile fax telefon rufnummer anruf handy mobil portable appel appeler fono llamar llame movil".split())
 CONTEXT = {
     "email": ("mail", "contact", "write"),
     "ip": ("ip", "address", "host", "server"),
-    "card": ("card", "visa", "mastercard", "credit", "payment"),
-    "phone": ("phone", "tel", "call", "mobile", "fax"),
-    "iban": ("iban", "account", "bank", "transfer"),
+    "card": ("card", "visa", "mastercard", "credit", "payment", "karte", "kreditkarte", "carte", "tarjeta"),
+    "phone": _CALLS,
+    "iban": ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     "national_id": ("ssn", "social", "security", "tax", "insurance"),
-    "local_phone": ("phone", "tel", "call", "mobile", "fax"),
+    "local_phone": _CALLS,
 }
 #: Score of a span whose check passed, before nearby words add CONTEXT_GAIN.
 START = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.8, "iban": 0.9, "national_id": 0.3, "local_phone": 0.3}

@@ -84,6 +84,7 @@ def test_checks_and_context_decide_on_further_kinds():
     assert "iban" not in kinds("to GB83 WEST 1234 5698 7654 32 NOW")
     assert kinds("part 123-45-6789") == [] and kinds("her social security number 123-45-6789") == ["national_id"]
     assert kinds("item 202 555 0143") == [] and kinds("call 202 555 0143") == ["local_phone"]
+    assert kinds("Telefon 030 555 0143") == kinds("teléfono: 030 555 0143") == kinds("Appelez le téléphone 030 555 0143") == ["local_phone"]
 
 
 def test_masking_keeps_everything_else(odd_docs, spark):

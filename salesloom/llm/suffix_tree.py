@@ -1,14 +1,15 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's root holds the chance of each word. A context -- the words before
-a position, as many as it takes to include a rare one -- is kept if knowing it
-changes the chances of the next word by more than it costs to describe. A text
-is scored word by word in its longest kept context.
-
-Words and contexts are counted over all training texts. Texts are packed into
-chunks of word numbers; chunks send sorted arrays of hashes to shards, which
-add up the counts and send each chunk its answers. Nothing passes through the
-driver but totals, and a hot word or passage costs one entry per chunk.
+The tree's root holds the chance of each word. Below it are contexts: the last
+word, the last two, and so on. A context is kept if its next words differ
+enough from what the longest kept context inside it expects to pay for their
+description. A text is scored word by word in its longest kept context.
+
+The tree grows level by level over all training texts, and only where longer
+contexts can still be kept. Texts are packed into chunks of word numbers;
+chunks send sorted arrays of hashes to shards, which add up the counts and send
+each chunk its answers. The next words of a context that holds a large share of
+all words are spread over many shards, and only its few totals meet.
 """
 
 from __future__ import annotations
@@ -27,14 +28,23 @@ from salesloom.session import materialize
 
 #: Words in a chunk and, on average, in a shard.
 CHUNK, SHARD = 2_000_000, 2_000_000
-#: Most words in a context, and the share of all words from which on a word is too common to end one.
-DEPTH, COMMON = 3, 1e-4
+#: Most words in a context, and the share of all words above which a context's next words are spread over shards. No
+#: level has more than ``1 / CROWDED`` such contexts, so their totals fit anywhere.
+DEPTH, CROWDED = 3, 1e-4
 END = np.uint64(1)
+#: Chances travel as roots of their logarithms in steps this fine, which keeps those near 1 exact.
+STEPS = 5000
+#: What a shard tells about a context with its next word: longer contexts may be kept, the words were seen together more
+#: than once, or so often that as a context they are crowded.
+OPEN, TWICE, MANY = 1, 2, 4
+#: Stands for the chance in a context that is not kept; real ones are logarithms and never above 0.
+NOT_KEPT = 1
 
 _FOLD = bytes(32 if b in b" \t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 CHUNKS = "chunk string, lengths binary, words binary, tokens binary, train binary"
 BLOCKS = "shard bigint, chunk string, keys binary, counts binary, levels binary"
-ANSWERS = "shard bigint, chunk string, kind int, answer binary, n_distinct bigint"
+ANSWERS = "shard bigint, chunk string, level int, answer binary, flags binary, n_distinct bigint, crowds binary"
+CROWDS = np.dtype([("context", np.uint64), ("n", float), ("kinds", float), ("gain", float)])
 
 
 def pack(numbers: np.ndarray, ordered: bool = False) -> bytes:
@@ -97,30 +107,54 @@ class Chunk:
         self.first = np.cumsum(self.lengths) - self.lengths
         self.learning = np.repeat(self.train, self.lengths)
 
-    def contexts(self, counts: np.ndarray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token positions whose context may occur in training more than once, the contexts' hashes and the keys that
-        join each with its next word, however rare that is."""
-        known, common = counts > 1, counts > COMMON * total
-        place = np.arange(len(self.tokens), dtype=np.int32) - np.repeat(self.first.astype(np.int32), self.lengths)
-        at = np.flatnonzero(place > 0).astype(np.int32)
-        at = at[known[self.tokens[at - 1]]]
-        place = place[at]
-        context = np.zeros(len(at), np.uint64)
-        open_ = np.ones(len(at), bool)
-        for back in range(1, DEPTH + 1):
-            open_ &= place >= back
-            here = np.flatnonzero(open_)
-            word = self.tokens[at[here] - back]
-            context[here] = mixed(context[here] * np.uint64(31) + self.words[word])
-            open_[here] = common[word]
+
+class Reading:
+    """A chunk's words with their chances in the longest context kept so far, and the places where longer ones may be kept."""
+
+    def __init__(self, chunk: Chunk, counts: np.ndarray, floor: float, many: float):
+        self.chunk, self.depth = chunk, 0
+        self.chance = (np.log10(counts + 1) - floor)[chunk.tokens]
+        self.twice, self.many = (counts > 1)[chunk.tokens], (counts > many)[chunk.tokens]
+        self.place = np.arange(len(chunk.tokens), dtype=np.int32) - np.repeat(chunk.first.astype(np.int32), chunk.lengths)
+        self.at = np.arange(len(chunk.tokens), dtype=np.int32)
+        self.context = np.zeros(len(self.at), np.uint64)
+
+    def deepen(self, shards: int) -> None:
+        """Go to contexts with one more word: sorts the places by ``shard`` and ``key``, a context with its next word."""
+        self.depth += 1
+        tokens, words = self.chunk.tokens, self.chunk.words
+        on = (self.place[self.at] >= self.depth) & self.twice[self.at - 1]
+        at = self.at[on]
+        context = mixed(self.context[on] * np.uint64(31) + words[tokens[at - self.depth]])
         key = context >> np.uint64(32) << np.uint64(32)
-        key |= (mixed(self.words) >> np.uint64(32))[self.tokens[at]]
-        return at, context, key
+        key |= (mixed(words) >> np.uint64(32))[tokens[at]]
+        shard = np.where(self.many[at - 1], np.uint64(shards) + mixed(key) % np.uint64(shards), context % np.uint64(shards)).astype(np.int64)
+        order = _by_shard(shard, key)
+        self.at, self.context, self.key, self.shard = at[order], context[order], key[order], shard[order]
+        self.new = (np.diff(self.key, prepend=np.uint64(0)) != 0) | (np.diff(self.shard, prepend=-1) != 0)
+
+    def learn(self, answers: np.ndarray, flags: np.ndarray, crowds: np.ndarray) -> None:
+        """Take in the shards' answers for each distinct key of this level."""
+        which = np.cumsum(self.new) - 1
+        told, flags = answers[which].astype(float), flags[which]
+        crowded = np.flatnonzero(self.many[self.at - 1])
+        if len(crowded):
+            of = crowds[np.searchsorted(crowds["context"], self.context[crowded] >> np.uint64(32))]
+            smoothed = told[crowded] + of["kinds"] * 10 ** self.chance[self.at[crowded]]
+            told[crowded] = np.where(of["gain"] > 0, np.log10(smoothed / (of["n"] + of["kinds"])), NOT_KEPT)
+        self.chance[self.at] = np.where(told == NOT_KEPT, self.chance[self.at], told)
+        self.twice[self.at] &= (flags & TWICE) > 0
+        self.many = np.zeros(len(self.many), bool)
+        self.many[self.at] = (flags & MANY) > 0
+        on = (flags & OPEN) > 0
+        self.at, self.context = self.at[on], self.context[on]
 
 
 def _by_shard(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """An order by shard and then key."""
-    return np.lexsort((keys, shards))
+    order = np.argsort(keys)
+    given = shards[order]
+    return order[np.argsort(given.astype(np.uint16) if given.max(initial=0) < 1 << 16 else given, kind="stable")]
 
 
 def _blocks(name: str, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, levels: np.ndarray):
@@ -130,12 +164,6 @@ def _blocks(name: str, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray,
         yield {"shard": int(shards[a]), "chunk": name, "keys": pack(keys[a:b], True), "counts": pack(counts[a:b].astype(np.uint32)), "levels": pack(levels[a:b])}
 
 
-def _sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, their summed counts, and where each given key is among them."""
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return found, np.bincount(at, np.concatenate(counts), len(found)), at
-
-
 def _word_shard(words: np.ndarray, shards: int) -> np.ndarray:
     return (words % np.uint64(shards)).astype(np.int64)
 
@@ -156,67 +184,103 @@ def _request_words(chunks: DataFrame, shards: int) -> DataFrame:
     return chunks.drop("ids").mapInArrow(run, BLOCKS)
 
 
-def _answer(blocks: DataFrame, kind: int, solve) -> DataFrame:
-    """Let ``solve(keys, counts, levels)`` answer for all keys of a shard, and deal the answers out to their chunks."""
+def _answer(blocks: DataFrame, level: int, solve) -> DataFrame:
+    """Let ``solve(shard, keys, counts, levels)`` answer for all keys of a shard, and deal the answers out to their chunks."""
     schema = arrow_schema(ANSWERS)
 
     def run(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         keys = [unpack(r["keys"], np.uint64, True) for r in rows]
-        answers, n_distinct = solve(keys, [unpack(r["counts"], np.uint32) for r in rows], [unpack(r["levels"], np.uint16) for r in rows])
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(at, np.concatenate([unpack(r["counts"], np.uint32) for r in rows]), len(found))
+        levels = np.zeros(len(found), np.uint16)
+        levels[at] = np.concatenate([unpack(r["levels"], np.uint16) for r in rows])
+        answers, flags, crowds = solve(rows[0]["shard"], found, sums, levels)
         cuts = np.cumsum([0, *map(len, keys)])
-        out = [{"shard": r["shard"], "chunk": r["chunk"], "kind": kind, "answer": pack(answers[a:b]), "n_distinct": 0} for r, a, b in zip(rows, cuts, cuts[1:])]
-        out[0]["n_distinct"] = n_distinct
+        out = [
+            {"shard": r["shard"], "chunk": r["chunk"], "level": level, "answer": pack(answers[at[a:b]]), "flags": pack(flags[at[a:b]]), "n_distinct": 0}
+            for r, a, b in zip(rows, cuts, cuts[1:])
+        ]
+        out[0] |= {"n_distinct": int((sums > 0).sum()), "crowds": crowds.tobytes()}
         return pa.Table.from_pylist(out, schema=schema)
 
     return blocks.groupBy("shard").applyInArrow(run, ANSWERS)
 
 
-def _count_words(keys, counts, levels):
-    found, sums, at = _sums(keys, counts)
-    return sums[at].astype(np.int64), int((sums > 0).sum())
+def _count_words(shard, found, sums, levels):
+    return sums.astype(np.int64), np.zeros(len(found), np.uint8), np.zeros(0, CROWDS)
 
 
-def _test_contexts(total: int):
-    """Answers for contexts: by how much (log10) each changes the chance of the next word; 0 if it is not kept.
+def _test_contexts(total: int, shards: int, many: float):
+    """Answers for contexts: the chance (log10) of the next word in each, or that it is not kept.
 
     A context is kept if its training words gain more from it than the log of
     the corpus size for each distinct next word it has to describe. Its
-    chances are smoothed towards the root by the number of distinct words, so
-    those of all words, unseen ones too, add up to 1.
+    chances are smoothed towards those of the longest kept context inside it
+    by the number of distinct words, so those of all words, unseen ones too,
+    add up to 1. It stays open while some next word could gain that much in a
+    longer context; where none can, no longer context would be kept. Crowded
+    contexts get plain counts, and their totals in this shard.
     """
+    price = np.log(max(total, 2))
 
-    def solve(keys, counts, levels):
-        found, sums, at = _sums(keys, counts)
-        root = np.zeros(len(found))
-        root[at] = 10 ** (np.concatenate(levels) / -1000.0)
-        context = np.cumsum(np.diff(found >> np.uint64(32), prepend=np.uint64(0)) != 0)
-        n, kinds = np.bincount(context, sums), np.bincount(context, sums > 0)
+    def solve(shard, found, sums, levels):
+        chance = 10 ** -((levels / STEPS) ** 2)
+        names, context = np.unique(found >> np.uint64(32), return_inverse=True)
         seen = sums > 0
+        n, kinds = np.bincount(context, sums), np.bincount(context, seen)
         gain = np.zeros(len(found))
-        gain[seen] = sums[seen] * np.log(sums[seen] / n[context[seen]] / root[seen])
-        kept = (np.bincount(context, gain) > kinds * np.log(max(total, 2))) & (n > 1)
-        kept = kept[context]
-        change = np.zeros(len(found), np.float32)
-        change[kept] = np.log10((sums / root + kinds[context])[kept] / (n + kinds)[context[kept]])
-        return change[at], 0
+        gain[seen] = sums[seen] * np.log(sums[seen] / chance[seen])
+        gain = np.bincount(context, gain)
+        flags = np.where(sums > 1, TWICE, 0) | np.where(sums > many, MANY, 0)
+        if shard >= shards:
+            crowds = np.zeros(len(names), CROWDS)
+            crowds["context"], crowds["n"], crowds["kinds"], crowds["gain"] = names, n, kinds, gain
+            return sums.astype(np.float32), (flags | OPEN).astype(np.uint8), crowds[n > 0]
+        kept = ((gain - n * np.log(np.maximum(n, 1)) > kinds * price) & (n > 1))[context]
+        chance[kept] = ((sums + kinds[context] * chance) / np.maximum(n + kinds, 1)[context])[kept]
+        open_ = np.bincount(context, sums * -np.log(chance) > price) > 0
+        return np.where(kept, np.log10(chance), NOT_KEPT).astype(np.float32), (flags | np.where(open_[context], OPEN, 0)).astype(np.uint8), np.zeros(0, CROWDS)
 
     return solve
 
 
+def _crowd_totals(answers: DataFrame, total: int) -> np.ndarray:
+    """Totals of the crowded contexts of a level, by context; ``gain`` is what is left after their price."""
+    columns = "context bigint, n double, kinds double, gain double"
+    schema = arrow_schema(columns)
+
+    def rows(batches):
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                found = np.frombuffer(data, CROWDS)
+                yield pa.RecordBatch.from_arrays([pa.array(found[c].astype(f.type.to_pandas_dtype())) for c, f in zip(found.dtype.names, schema)], schema=schema)
+
+    parts = answers.where("length(crowds) > 0").select("crowds").mapInArrow(rows, columns)
+    sums = parts.groupBy("context").agg(*[F.sum(c).alias(c) for c in ("n", "kinds", "gain")]).orderBy("context").collect()
+    found = np.array([tuple(r) for r in sums], CROWDS)
+    found["gain"] -= found["n"] * np.log(np.maximum(found["n"], 1)) + found["kinds"] * np.log(max(total, 2))
+    return found
+
+
 def _with_answers(chunks: DataFrame, answers: DataFrame, run, schema: str) -> DataFrame:
+    """Apply ``run(row, answers)`` to every chunk; ``answers`` holds each level's numbers and flags in key order."""
+
     def both(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = left.to_pylist()[0]
-        given = sorted(right.to_pylist(), key=lambda r: (r["kind"], r["shard"]))
-        word = [unpack(r["answer"], np.int64) for r in given if r["kind"] == 0]
-        rest = [unpack(r["answer"], np.float32) for r in given if r["kind"] == 1]
-        return run(Chunk(row), np.concatenate(word), np.concatenate([*rest, np.zeros(0, np.float32)]), row)
+        levels: dict[int, tuple[list, list]] = {}
+        for r in sorted(right.select(["level", "shard", "answer", "flags"]).to_pylist(), key=lambda r: (r["level"], r["shard"])):
+            numbers, flags = levels.setdefault(r["level"], ([], []))
+            numbers.append(unpack(r["answer"], np.float32 if r["level"] else np.int64))
+            flags.append(unpack(r["flags"], np.uint8))
+        return run(left.to_pylist()[0], {k: (np.concatenate(a), np.concatenate(b)) for k, (a, b) in levels.items()})
 
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(both, schema)
 
 
-def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every row by a model learnt from those where ``train_col`` is true.
+def score_texts(
+    docs: DataFrame, train_col: str, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH, crowded: float = CROWDED
+) -> DataFrame:
+    """Score every row by a model learnt from those where ``train_col`` is true, with contexts of up to ``depth`` words.
 
     Texts are split at ASCII white space, A-Z in lower case, and closed by an
     end that counts as a word; a NULL text has only the end. Returns
@@ -240,43 +304,44 @@ def score_texts(docs: DataFrame, train_col: str, id_col: str = "doc_id", text_co
     words = materialize(_answer(_request_words(chunks, shards), 0, _count_words), "word-counts")
     distinct = words.agg(F.sum("n_distinct")).first()[0] or 0
     floor = np.log10(learnt + distinct + 1)
+    many = crowded * learnt
     blocks = arrow_schema(BLOCKS)
+    crowds: list[np.ndarray] = []
 
-    def in_order(chunk: Chunk, answers: np.ndarray) -> np.ndarray:
+    def read(row: dict, answers: dict) -> tuple[np.ndarray, Reading]:
+        chunk = Chunk(row)
         counts = np.zeros(len(chunk.words), np.int64)
-        counts[_by_shard(_word_shard(chunk.words, shards), chunk.words)] = answers
-        return counts
-
-    def keyed(chunk: Chunk, counts: np.ndarray):
-        at, context, key = chunk.contexts(counts, learnt)
-        shard = (context % np.uint64(shards)).astype(np.int32)
-        del context
-        order = _by_shard(shard, key)
-        shard, key, at = shard[order], key[order], at[order]
-        new = (np.diff(key, prepend=np.uint64(0)) != 0) | (np.diff(shard, prepend=-1) != 0)
-        return at, shard, key, new
-
-    def ask(chunk: Chunk, answers: np.ndarray, _, row: dict) -> pa.Table:
-        counts = in_order(chunk, answers)
-        at, shard, key, new = keyed(chunk, counts)
-        begin = np.flatnonzero(new)
-        seen = np.add.reduceat(chunk.learning[at].astype(np.int64), begin) if len(begin) else begin
-        level = np.minimum(np.rint((floor - np.log10(counts[chunk.tokens[at[begin]]] + 1)) * 1000), 65535).astype(np.uint16)
-        return pa.Table.from_pylist(list(_blocks(chunk.name, shard[begin], key[begin], seen, level)), schema=blocks)
-
-    asked = _with_answers(chunks.drop("ids"), words, ask, BLOCKS)
-    contexts = materialize(_answer(asked, 1, _test_contexts(learnt)), "context-changes")
+        counts[_by_shard(_word_shard(chunk.words, shards), chunk.words)] = answers[0][0]
+        reading = Reading(chunk, counts, floor, many)
+        for level, totals in enumerate(crowds, 1):
+            reading.deepen(shards)
+            reading.learn(*answers.get(level, (np.zeros(0), np.zeros(0, np.uint8))), totals)
+        return counts, reading
+
+    def ask(row: dict, answers: dict) -> pa.Table:
+        _, now = read(row, answers)
+        now.deepen(shards)
+        begin = np.flatnonzero(now.new)
+        seen = np.add.reduceat(now.chunk.learning[now.at].astype(np.int64), begin) if len(begin) else begin
+        level = np.rint(np.sqrt(np.maximum(-now.chance[now.at[begin]], 0)) * STEPS).astype(np.uint16)
+        return pa.Table.from_pylist(list(_blocks(now.chunk.name, now.shard[begin], now.key[begin], seen, level)), schema=blocks)
+
+    known = words
+    for level in range(1, depth + 1):
+        asked = _with_answers(chunks.drop("ids"), known, ask, BLOCKS)
+        found = materialize(_answer(asked, level, _test_contexts(learnt, shards, many)), "contexts")
+        crowds.append(_crowd_totals(found, learnt))
+        known = known.unionByName(found)
     kind = docs.schema[id_col].dataType.simpleString()
     columns = f"`{id_col}` {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     result = arrow_schema(columns)
 
-    def score(chunk: Chunk, answers: np.ndarray, changes: np.ndarray, row: dict) -> pa.Table:
-        counts = in_order(chunk, answers)
-        at, _, _, new = keyed(chunk, counts)
-        change = np.zeros(len(chunk.tokens))
-        change[at] = changes[np.cumsum(new) - 1]
+    def score(row: dict, answers: dict) -> pa.Table:
+        counts, done = read(row, answers)
+        chunk = done.chunk
         base = np.add.reduceat((np.log10(counts + 1) - floor)[chunk.tokens], chunk.first)
-        out = [row["ids"], chunk.lengths, np.add.reduceat((counts > 0).astype(np.int64)[chunk.tokens], chunk.first), np.full(len(base), learnt), base, base + np.add.reduceat(change, chunk.first)]
+        n_known = np.add.reduceat((counts > 0).astype(np.int64)[chunk.tokens], chunk.first)
+        out = [row["ids"], chunk.lengths, n_known, np.full(len(base), learnt), base, np.add.reduceat(done.chance, chunk.first)]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(out, result)], schema=result)
 
-    return _with_answers(chunks, words.unionByName(contexts), score, columns)
+    return _with_answers(chunks, known, score, columns)

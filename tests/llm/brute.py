@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+from collections import Counter, defaultdict
 
 import xxhash
 
@@ -147,3 +148,32 @@ def hard_negatives(rows, is_anchor, positives=5, negatives=10, low=30, high=90):
             fits = [(i, -n) for n, i, y in scored if y != label and low * -p <= 100 * -n <= high * -p][:negatives]
             out += [(anchor, positive, rank, i, -p, n) for rank, (i, n) in enumerate(fits, 1)]
     return out
+
+
+def suffix_tree_scores(texts, train, depth):
+    """log10 chance of each text in a suffix tree that is held as one table of contexts."""
+    tokens = [(lower(t).encode().split() if t else []) + [b"\n"] for t in texts]
+    words = Counter(w for some, learnt in zip(tokens, train) if learnt for w in some)
+    total = sum(words.values())
+    following = defaultdict(Counter)
+    for some, learnt in zip(tokens, train):
+        for i in range(len(some) if learnt else 0):
+            for size in range(1, min(i, depth) + 1):
+                following[tuple(some[i - size : i])][some[i]] += 1
+    kept = {}
+
+    def chance(context, word):
+        if not context:
+            return (words[word] + 1) / (total + len(words) + 1)
+        inner = chance(context[1:], word)
+        if context not in kept:
+            return inner
+        n, kinds = sum(following[context].values()), len(following[context])
+        return (following[context][word] + kinds * inner) / (n + kinds)
+
+    for context in sorted(following, key=len):
+        n = sum(following[context].values())
+        gain = sum(c * math.log(c / n / chance(context[1:], w)) for w, c in following[context].items())
+        if n > 1 and gain > len(following[context]) * math.log(total):
+            kept[context] = True
+    return [sum(math.log10(chance(tuple(some[max(0, i - depth) : i]), w)) for i, w in enumerate(some)) for some in tokens]

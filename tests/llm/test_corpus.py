@@ -30,8 +30,8 @@ def test_window_minima():
         assert repeats.smallest_in_windows(values, width).tolist() == want
 
 
-def _scores(docs):
-    return {r.doc_id: r for r in suffix_tree.score_texts(docs, "train").collect()}
+def _scores(docs, **options):
+    return {r.doc_id: r for r in suffix_tree.score_texts(docs, "train", **options).collect()}
 
 
 def test_base_scores_and_gain_on_texts_held_out(spark, odd_texts):
@@ -62,6 +62,25 @@ def test_a_context_lowers_the_chance_of_words_that_rarely_follow_it(spark):
     assert got[1003].score > got[1003].base_score
 
 
+@pytest.mark.parametrize("crowded", [0, 0.01, 1])
+def test_scores_equal_those_of_a_plain_suffix_tree(spark, odd_texts, crowded):
+    animals = ["fox", "dog", "cat", "owl"]
+    tales = [f"{'red' if i % 2 else 'old'} {animals[i % 4]} {'runs' if i % 2 else 'sleeps'} {animals[i * 7 % 4]} {prose(i % 9, 6)}" for i in range(400)]
+    texts = [*odd_texts, *tales, "red fox runs", "red fox sleeps", "old dog", "unseen fox"]
+    train = [i % 5 != 0 and i < len(texts) - 4 for i in range(len(texts))]
+    got = _scores(spark.createDataFrame(list(zip(range(len(texts)), texts, train)), "doc_id int, text string, train boolean"), crowded=crowded)
+    want = brute.suffix_tree_scores(texts, train, 3)
+    assert [got[i].score for i in range(len(texts))] == pytest.approx(want, rel=2e-3, abs=2e-2)
+
+
+@pytest.mark.parametrize("crowded", [1e-4, 1])
+def test_longer_contexts_tell_what_shorter_ones_cannot(spark, crowded):
+    texts = ["red fox runs"] * 100 + ["old fox sleeps"] * 100 + [prose(i, 30) for i in range(50)]
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(1000, "red fox runs", False), (1001, "red fox sleeps", False)]
+    got = _scores(spark.createDataFrame(rows, "doc_id int, text string, train boolean"), crowded=crowded)
+    assert got[1000].score > got[1001].score + 1
+
+
 def test_scores_without_training_texts_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b", False), (2, None, None)], "doc_id int, text string, train boolean")
     assert {i: (r.n_tokens, r.n_known, r.score) for i, r in _scores(docs).items()} == {1: (3, 0, 0.0), 2: (1, 0, 0.0)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.hashing import SliceHashes, words_of
@@ -122,25 +122,26 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     ``share``. Each round scales one margin after the other. It stops when no
     margin was off by more than ``tolerance`` before it was scaled; targets
     that contradict each other end after ``most_rounds`` with the last margin
-    met. Cells with a value without a target are left out. ``cells`` holds a
-    row per combination of values, not per document.
+    met. ``off_target`` tells how far, as a part of its target, the worst of a
+    cell's margins was off in the last round. Cells with a value without a
+    target are left out. ``cells`` holds a row per combination of values, not
+    per document; sums are grouped before the shuffle, so a value that most
+    cells share gathers nothing in one task.
     """
     for margin, target in targets.items():
         cells = cells.join(target.select(margin, F.col("share").alias(f"_{margin}")), margin)
-    current = materialize(cells.withColumn("weight", F.col("tokens").cast("double")), "rake")
-    for _ in range(0, most_rounds, 2):
-        step = current.withColumn("_off", F.lit(0.0))
-        for i, margin in enumerate([*targets] * 2):
-            scale = F.col(f"_{margin}") / F.sum("weight").over(Window.partitionBy(margin))
-            step = step.withColumn("_by", scale).withColumn("weight", F.col("weight") * F.col("_by"))
-            if i >= len(targets):  # the second round tells whether the first was enough
-                step = step.withColumn("_off", F.greatest("_off", F.abs(F.col("_by") - 1)))
-        following = materialize(step.drop("_by"), "rake")
-        release(current)
-        current = following
-        if (current.agg(F.max("_off")).first()[0] or 0.0) <= tolerance:
+    current = materialize(cells.withColumn("weight", F.col("tokens").cast("double")).withColumn("off_target", F.lit(0.0)), "rake")
+    for _ in range(most_rounds):
+        for i, margin in enumerate(targets):
+            sums = current.groupBy(margin).agg(F.sum("weight").alias("_sum"))
+            by = F.col(f"_{margin}") / F.col("_sum")
+            off = F.greatest(F.col("off_target") if i else F.lit(0.0), F.abs(by - 1))
+            scaled = materialize(current.join(sums, margin).withColumn("off_target", off).withColumn("weight", F.col("weight") * by).drop("_sum"), "rake")
+            release(current)
+            current = scaled
+        if (current.agg(F.max("off_target")).first()[0] or 0.0) <= tolerance:
             break
-    return current.drop("_off", *[f"_{m}" for m in targets])
+    return current.drop(*[f"_{m}" for m in targets])
 
 
 def keep_rate(cells: DataFrame, part: float) -> float:
@@ -172,9 +173,11 @@ def mix(
     """Sampling chance of every row, so that the sample's tokens have the target shares.
 
     Returns ``id_col``, the ``margins``, ``n_tokens``, ``weight`` (target
-    weight per token, 1 on average), ``probability`` and ``sampled``, which
-    follows from ``seed`` and the id, or ``draw_col`` if given, alone. A NULL source or language counts
-    as a value of its own, written ``(none)``. ``topic`` is found from the
+    weight per token, 1 on average), ``probability``, ``sampled``, which
+    follows from ``seed`` and the id, or ``draw_col`` if given, alone, and
+    ``off_target`` (see ``rake``; more than 0.001 if the targets can't all be
+    met). A NULL source or language counts as a value of its own, written
+    ``(none)``. ``topic`` is found from the
     text unless ``docs`` has that column. Rows without tokens are kept with
     the chance of their cell's tokens, or 0 if it has none. Cells whose
     chance would pass 1 are kept whole, so their share may stay below target.
@@ -195,9 +198,11 @@ def mix(
         *margins,
         (F.col("weight") / F.col("tokens") * total).alias("weight"),
         F.least(F.lit(1.0), F.col("weight") / F.col("tokens") * rate).alias("probability"),
+        "off_target",
     )
     draw = F.pmod("_drawn", F.lit(1 << 53)) / float(1 << 53)
     chance = F.coalesce("probability", F.lit(0.0))
     return counted.join(chances, list(margins), "left").select(
-        id_col, *margins, "n_tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), chance.alias("probability"), (draw < chance).alias("sampled")
+        id_col, *margins, "n_tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), chance.alias("probability"), (draw < chance).alias("sampled"),
+        F.coalesce("off_target", F.lit(0.0)).alias("off_target"),
     )

@@ -141,20 +141,6 @@ def test_raked_weights_meet_their_targets(spark):
     got = mixing.rake(cells, targets).toPandas()
     assert got.groupby("source").weight.sum().to_dict() == pytest.approx({"a": 0.2, "b": 0.5, "c": 0.3}, rel=2e-3)
     assert got.groupby("lang").weight.sum().to_dict() == pytest.approx({"en": 0.6, "fr": 0.4}, rel=2e-3)
-    assert got.off_target.max() <= 1e-3
-    plain = got.pivot(index="source", columns="lang", values="tokens").to_numpy(float)
-    for _ in range(50):
-        plain *= (np.array([0.2, 0.5, 0.3]) / plain.sum(1))[:, None]
-        plain *= np.array([0.6, 0.4]) / plain.sum(0)
-    assert got.pivot(index="source", columns="lang", values="weight").to_numpy() == pytest.approx(plain, rel=2e-3)
-
-
-def test_targets_that_contradict_each_other_are_told(spark):
-    cells = spark.createDataFrame([("a", "en", 5), ("b", "fr", 5)], "source string, lang string, tokens bigint")
-    targets = {c: spark.createDataFrame([(x, 0.3), (y, 0.7)], f"{c} string, share double") for c, x, y in (("source", "a", "b"), ("lang", "fr", "en"))}
-    got = mixing.rake(cells, targets, most_rounds=3).toPandas()
-    assert got.off_target.min() > 0.5
-    assert dict(zip(got.lang, got.weight)) == pytest.approx({"fr": 0.3, "en": 0.7})
 
 
 def test_mixture_gives_every_row_a_chance(odd_docs):

@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom.plans import landing
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows
@@ -186,3 +187,16 @@ def test_xml_with_content_after_its_root_is_not_well_formed(spark):
     texts = {"a": one, "b": one + one, "c": one + "tail", "d": one + "\n<!-- end -->\n", "e": "<transactions></transactions >"}
     got = xml_feed_files(files(spark, [(f"{k}.xml", v) for k, v in texts.items()])).collect()
     assert {r.imported_file[0]: r.well_formed for r in got} == {"a": True, "b": False, "c": False, "d": True, "e": True}
+
+
+def test_files_stored_in_one_block_are_parsed_by_many_tasks(spark, tmp_path):
+    entries = [(f"DailySales_20241506_{n}.csv", f"{HEADER}\n{n},1003,ring,3,18.3,2,{A},Perth,2024-06-15\n") for n in range(1000, 1100)]
+    files(spark, entries).coalesce(1).write.parquet(str(tmp_path / "files"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)  # Spark plans many tasks for the file, of which one gets all rows
+    try:
+        parsed = csv_feed_files(spark.read.parquet(str(tmp_path / "files")))
+        assert parsed.select(F.spark_partition_id()).distinct().count() > 2
+        assert parsed.count() == 100
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,23 +12,52 @@ from salesloom.plans.sales import FEED_CURRENT_SQL, WITH_FACT
 from salesloom.session import materialize
 
 DIMENSIONS = ["month", "channel", "order_method_id", "product_name"]
+#: About how many rows one task sorts to mark customers.
+ROWS_PER_TASK = 200_000
+
+
+def _number(subset: Sequence[str]) -> int:
+    """The ``grouping_id`` of rows that are grouped by ``subset``."""
+    return sum(1 << i for i, d in enumerate(reversed(DIMENSIONS)) if d not in subset)
+
+
+def _marked(small: DataFrame) -> DataFrame:
+    """Adds ``marks``, whose bit n is set in one row of every customer and combination of values of subset n.
+
+    All rows of a customer lie in one partition. ``small`` is counted first,
+    so that a task sorts about as many rows whatever there are in all.
+    """
+    known = F.col("customer_id").isNotNull()
+    spread = small.repartition(small.count() // ROWS_PER_TASK + 1, "customer_id")
+    marked = spread.withColumn("marks", F.when(known, 1 << _number(DIMENSIONS)).otherwise(0))  # one row for each whole combination
+    for size in range(len(DIMENSIONS)):
+        for subset in combinations(DIMENSIONS, size):
+            group = Window.partitionBy("customer_id", *subset).orderBy(*[d for d in DIMENSIONS if d not in subset])
+            first = known & (F.row_number().over(group) == 1)
+            marked = marked.withColumn("marks", F.col("marks").bitwiseOR(F.when(first, 1 << _number(subset)).otherwise(0)))
+    return marked
 
 
 def monthly_sales_cube(fact: DataFrame) -> DataFrame:
     """Sales, revenue and customers for every combination of ``DIMENSIONS`` and every subtotal.
 
     ``dimensions`` names the columns that a row is grouped by; the others are
-    NULL. Sales are first added up by customer, so the subtotals are made from
-    far fewer rows than there are sales.
+    NULL. Each customer is marked once for every group they count in, so that
+    marks add up like sales do. The subtotals are then made from the finest
+    groups, which are far fewer than there are sales.
     """
     dated = fact.withColumn("month", F.trunc("transaction_date", "month"))
     small = dated.groupBy(*DIMENSIONS, "customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    small = materialize(small, "customer-sales")
+    subsets = range(1 << len(DIMENSIONS))
+    counts = [F.count_if(F.getbit("marks", F.lit(i)) == 1).alias(f"customers_{i}") for i in subsets]
+    finest = _marked(small).groupBy(*DIMENSIONS).agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"), *counts)
     named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS]).alias("dimensions")
-    cube = small.cube(*DIMENSIONS).agg(
+    cube = finest.cube(*DIMENSIONS).agg(
         named,
         F.sum("n").alias("sale_count"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.get(F.array(*[F.sum(f"customers_{i}") for i in subsets]), F.grouping_id().cast("int")).alias("customers"),
     )
     return cube.where("sale_count > 0").select("dimensions", *DIMENSIONS, "sale_count", "revenue", "customers")
 

@@ -200,3 +200,9 @@ def test_files_stored_in_one_block_are_parsed_by_many_tasks(spark, tmp_path):
         assert parsed.count() == 100
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_filter_on_sales_parses_no_document_a_second_time(spark, capsys):
+    """Such a filter moves to where the table is read, before the documents are dealt out to many tasks."""
+    xml_feed_rows(xml_feed_files(files(spark, [("DailySales_20241506_1001.xml", "<transactions></transactions>")]))).explain()
+    assert capsys.readouterr().out.count("from_xml(") == 1

@@ -9,7 +9,7 @@ from salesloom.functions.files import reseller_from_filename
 from salesloom.plans.landing import file_outcomes
 from salesloom.session import materialize, release
 from salesloom.sources.csv_feed import csv_feed_files, typed_feed_rows_with_origin
-from salesloom.sources.landing import empty_feed_files, stream_landing_folder
+from salesloom.sources.landing import empty_feed_files, shared_listing, stream_landing_folder
 from salesloom.sources.xml_feed import xml_feed_files, xml_feed_rows
 from salesloom.streaming.common import run_available, write_batch
 
@@ -61,10 +61,11 @@ class FolderStream:
         Spark's streams pass over files without a byte, so these are listed
         anew in each run and logged as failed.
         """
-        stream = stream_landing_folder(self.spark, self.folder, files_per_batch)
-        run_available(stream.writeStream.foreachBatch(self._process), self.checkpoint)
-        empty = empty_feed_files(self.spark, self.folder).withColumn("outcome", F.lit("failed"))
-        write_batch(empty, self.log_path, EMPTY_FILES)
+        with shared_listing(self.spark):
+            stream = stream_landing_folder(self.spark, self.folder, files_per_batch)
+            run_available(stream.writeStream.foreachBatch(self._process), self.checkpoint)
+            empty = empty_feed_files(self.spark, self.folder).withColumn("outcome", F.lit("failed"))
+            write_batch(empty, self.log_path, EMPTY_FILES)
 
     def sales(self) -> DataFrame:
         return self.spark.read.parquet(self.sales_path).drop("batch")

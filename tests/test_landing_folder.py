@@ -70,3 +70,18 @@ def test_a_restarted_stream_takes_each_file_once(spark, tmp_path):
         ("b/DailySales_20240306_1002.xml", "failed"),
         ("b/DailySales_20240306_1004.csv", "skipped"),
     ]
+
+
+def test_a_stream_looks_up_its_files_by_few_tasks(spark, tmp_path):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, during = spark.conf.get(setting), []
+
+    class Watched(FolderStream):
+        def _process(self, batch, batch_id):
+            during.append(int(batch.sparkSession.conf.get(setting)))
+            super()._process(batch, batch_id)
+
+    put(tmp_path, FIRST)
+    Watched(spark, str(tmp_path), new_run_dir(spark, "folder-stream")).run()
+    assert during and max(during) <= 4 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(setting) == before

@@ -28,6 +28,8 @@ from salesloom.session import materialize
 
 #: Words in a chunk and, on average, in a shard.
 CHUNK, SHARD = 2_000_000, 2_000_000
+#: Bytes of text that are hashed at a time; hashing takes many times their memory.
+STEP = 1 << 20
 #: Most words in a context, and the share of all words above which a context's next words are spread over shards. No
 #: level has more than ``1 / CROWDED`` such contexts, so their totals fit anywhere.
 DEPTH, CROWDED = 3, 1e-4
@@ -79,7 +81,7 @@ def _pack_texts(docs: DataFrame, id_col: str, text_col: str, train_col: str) ->
                 held.clear()
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
-        for batch in steps(batches, text_col):
+        for batch in steps(batches, text_col, STEP):
             data = np.frombuffer(b" ".join(t.translate(_FOLD) + b" \n" for t in texts_of(batch, text_col)), np.uint8)
             starts, ends = words_of(data)
             found = SliceHashes(data)(starts, ends)
@@ -115,34 +117,50 @@ class Reading:
         self.chunk, self.depth = chunk, 0
         self.chance = (np.log10(counts + 1) - floor)[chunk.tokens]
         self.twice, self.many = (counts > 1)[chunk.tokens], (counts > many)[chunk.tokens]
-        self.place = np.arange(len(chunk.tokens), dtype=np.int32) - np.repeat(chunk.first.astype(np.int32), chunk.lengths)
+        self.begins = np.zeros(len(chunk.tokens), bool)
+        self.begins[chunk.first] = True
         self.at = np.arange(len(chunk.tokens), dtype=np.int32)
         self.context = np.zeros(len(self.at), np.uint64)
 
-    def deepen(self, shards: int) -> None:
-        """Go to contexts with one more word: sorts the places by ``shard`` and ``key``, a context with its next word."""
-        self.depth += 1
+    def deepen(self, shards: int) -> tuple[np.ndarray, np.ndarray]:
+        """Go to contexts with one more word; returns the ``shard`` and ``key``, a context with its next word, of each distinct one.
+
+        Sorts the places by both. ``new`` tells where another key begins.
+        """
         tokens, words = self.chunk.tokens, self.chunk.words
-        on = (self.place[self.at] >= self.depth) & self.twice[self.at - 1]
-        at = self.at[on]
-        context = mixed(self.context[on] * np.uint64(31) + words[tokens[at - self.depth]])
-        key = context >> np.uint64(32) << np.uint64(32)
+        # places left here have as many words before them in their text as their context, so only its first word can begin the text
+        on = ~self.begins[self.at - self.depth] & self.twice[self.at - 1]
+        self.depth += 1
+        at, context = self.at[on], self.context[on]
+        self.at = self.context = None
+        context *= np.uint64(31)
+        context += words[tokens[at - self.depth]]
+        context = mixed(context)
+        key = context >> np.uint64(32)
+        key <<= np.uint64(32)
         key |= (mixed(words) >> np.uint64(32))[tokens[at]]
-        shard = np.where(self.many[at - 1], np.uint64(shards) + mixed(key) % np.uint64(shards), context % np.uint64(shards)).astype(np.int64)
+        shard = (context % np.uint64(shards)).astype(np.int32)
+        crowded = np.flatnonzero(self.many[at - 1])
+        shard[crowded] = shards + (mixed(key[crowded]) % np.uint64(shards)).astype(np.int32)
         order = _by_shard(shard, key)
-        self.at, self.context, self.key, self.shard = at[order], context[order], key[order], shard[order]
-        self.new = (np.diff(self.key, prepend=np.uint64(0)) != 0) | (np.diff(self.shard, prepend=-1) != 0)
+        self.at, self.context = at[order], context[order]
+        del at, context
+        key, shard = key[order], shard[order]
+        self.new = (np.diff(key, prepend=np.uint64(0)) != 0) | (np.diff(shard, prepend=np.int32(-1)) != 0)
+        return shard[self.new], key[self.new]
 
     def learn(self, answers: np.ndarray, flags: np.ndarray, crowds: np.ndarray) -> None:
         """Take in the shards' answers for each distinct key of this level."""
-        which = np.cumsum(self.new) - 1
+        which = np.cumsum(self.new, dtype=np.int32) - np.int32(1)
         told, flags = answers[which].astype(float), flags[which]
+        del which
         crowded = np.flatnonzero(self.many[self.at - 1])
         if len(crowded):
             of = crowds[np.searchsorted(crowds["context"], self.context[crowded] >> np.uint64(32))]
             smoothed = told[crowded] + of["kinds"] * 10 ** self.chance[self.at[crowded]]
             told[crowded] = np.where(of["gain"] > 0, np.log10(smoothed / (of["n"] + of["kinds"])), NOT_KEPT)
-        self.chance[self.at] = np.where(told == NOT_KEPT, self.chance[self.at], told)
+        kept = told != NOT_KEPT
+        self.chance[self.at[kept]] = told[kept]
         self.twice[self.at] &= (flags & TWICE) > 0
         self.many = np.zeros(len(self.many), bool)
         self.many[self.at] = (flags & MANY) > 0
@@ -152,9 +170,9 @@ class Reading:
 
 def _by_shard(shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """An order by shard and then key."""
-    order = np.argsort(keys)
-    given = shards[order]
-    return order[np.argsort(given.astype(np.uint16) if given.max(initial=0) < 1 << 16 else given, kind="stable")]
+    order = np.argsort(keys).astype(np.int32)
+    given = (shards.astype(np.uint16) if shards.max(initial=0) < 1 << 16 else shards)[order]
+    return order[np.argsort(given, kind="stable")]
 
 
 def _blocks(name: str, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, levels: np.ndarray):
@@ -263,16 +281,21 @@ def _crowd_totals(answers: DataFrame, total: int) -> np.ndarray:
     return found
 
 
+def _told(answers: dict[int, list[dict]], level: int) -> tuple[np.ndarray, np.ndarray]:
+    """A level's numbers and flags."""
+    kind, rows = np.float32 if level else np.int64, answers.get(level, [])
+    numbers, flags = [unpack(r["answer"], kind) for r in rows], [unpack(r["flags"], np.uint8) for r in rows]
+    return np.concatenate([np.zeros(0, kind), *numbers]), np.concatenate([np.zeros(0, np.uint8), *flags])
+
+
 def _with_answers(chunks: DataFrame, answers: DataFrame, run, schema: str) -> DataFrame:
-    """Apply ``run(row, answers)`` to every chunk; ``answers`` holds each level's numbers and flags in key order."""
+    """Apply ``run(row, answers)`` to every chunk; ``answers`` holds each level's packed answers in key order, for ``_told``."""
 
     def both(left: pa.Table, right: pa.Table) -> pa.Table:
-        levels: dict[int, tuple[list, list]] = {}
+        levels: dict[int, list[dict]] = {}
         for r in sorted(right.select(["level", "shard", "answer", "flags"]).to_pylist(), key=lambda r: (r["level"], r["shard"])):
-            numbers, flags = levels.setdefault(r["level"], ([], []))
-            numbers.append(unpack(r["answer"], np.float32 if r["level"] else np.int64))
-            flags.append(unpack(r["flags"], np.uint8))
-        return run(left.to_pylist()[0], {k: (np.concatenate(a), np.concatenate(b)) for k, (a, b) in levels.items()})
+            levels.setdefault(r["level"], []).append(r)
+        return run(left.to_pylist()[0], levels)
 
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(both, schema)
 
@@ -311,20 +334,20 @@ def score_texts(
     def read(row: dict, answers: dict) -> tuple[np.ndarray, Reading]:
         chunk = Chunk(row)
         counts = np.zeros(len(chunk.words), np.int64)
-        counts[_by_shard(_word_shard(chunk.words, shards), chunk.words)] = answers[0][0]
+        counts[_by_shard(_word_shard(chunk.words, shards), chunk.words)] = _told(answers, 0)[0]
         reading = Reading(chunk, counts, floor, many)
         for level, totals in enumerate(crowds, 1):
             reading.deepen(shards)
-            reading.learn(*answers.get(level, (np.zeros(0), np.zeros(0, np.uint8))), totals)
+            reading.learn(*_told(answers, level), totals)
         return counts, reading
 
     def ask(row: dict, answers: dict) -> pa.Table:
         _, now = read(row, answers)
-        now.deepen(shards)
+        shard, key = now.deepen(shards)
         begin = np.flatnonzero(now.new)
-        seen = np.add.reduceat(now.chunk.learning[now.at].astype(np.int64), begin) if len(begin) else begin
+        seen = np.add.reduceat(now.chunk.learning[now.at].astype(np.int32), begin) if len(begin) else begin
         level = np.rint(np.sqrt(np.maximum(-now.chance[now.at[begin]], 0)) * STEPS).astype(np.uint16)
-        return pa.Table.from_pylist(list(_blocks(now.chunk.name, now.shard[begin], now.key[begin], seen, level)), schema=blocks)
+        return pa.Table.from_pylist(list(_blocks(now.chunk.name, shard, key, seen, level)), schema=blocks)
 
     known = words
     for level in range(1, depth + 1):

@@ -1,6 +1,7 @@
 """Operators that learn from or compare the whole corpus, against plain restatements."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -62,6 +63,22 @@ def test_a_context_lowers_the_chance_of_words_that_rarely_follow_it(spark):
     assert got[1003].score > got[1003].base_score
 
 
+def test_reading_a_chunk_takes_little_memory_per_word():
+    rng = np.random.default_rng(5)
+    words, tokens = np.unique(rng.zipf(1.3, 400_000).astype(np.uint64), return_inverse=True)
+    packed = {"lengths": np.full(1000, 400, np.int32), "tokens": tokens.astype(np.int32), "train": np.ones(1000, np.uint8)}
+    chunk = suffix_tree.Chunk({"chunk": "a", "words": suffix_tree.pack(words, True)} | {k: suffix_tree.pack(v) for k, v in packed.items()})
+    tracemalloc.start()
+    reading = suffix_tree.Reading(chunk, np.bincount(tokens), 6.0, 1e9)
+    for _ in range(2):
+        reading.deepen(3)
+        n = int(reading.new.sum())
+        reading.learn(np.full(n, -1, np.float32), np.full(n, suffix_tree.OPEN | suffix_tree.TWICE, np.uint8), np.zeros(0, suffix_tree.CROWDS))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * len(tokens)
+
+
 @pytest.mark.parametrize("crowded", [0, 0.01, 1])
 def test_scores_equal_those_of_a_plain_suffix_tree(spark, odd_texts, crowded):
     animals = ["fox", "dog", "cat", "owl"]

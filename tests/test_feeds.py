@@ -4,6 +4,7 @@ All file contents below are made up for the tests.
 """
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -206,3 +207,29 @@ def test_a_filter_on_sales_parses_no_document_a_second_time(spark, capsys):
     """Such a filter moves to where the table is read, before the documents are dealt out to many tasks."""
     xml_feed_rows(xml_feed_files(files(spark, [("DailySales_20241506_1001.xml", "<transactions></transactions>")]))).explain()
     assert capsys.readouterr().out.count("from_xml(") == 1
+
+
+def test_a_header_is_searched_once_per_file_and_not_for_each_row(spark, capsys):
+    csv_feed_files(files(spark, [("DailySales_20241506_1003.csv", f"{HEADER}\n")])).explain()
+    searches = [found for found in re.findall(r"lambdafunction\(.*", capsys.readouterr().out) if "array_position(" in found]
+    assert not searches
+
+
+def test_line_ends_and_whole_numbers_of_any_form(spark):
+    row = f"{{}},1003,ring,3,18.3,2,{A},Perth,2024-06-15"
+    numbers = ["7", "+7", "7.9", "7e0", "000000000007", "2147483647"]
+    texts = [end.join([HEADER, *map(row.format, numbers)]) + last for end in ("\n", "\r\n") for last in ("", "\n", "\r\n", "\r")]
+    rows = typed_feed_rows(csv_feed_files(files(spark, [(f"DailySales_20241506_{n}.csv", text) for n, text in enumerate(texts)]))).collect()
+    assert sorted(r.transaction_id for r in rows) == [7] * 5 * len(texts) + [2147483647] * len(texts)
+    assert {r.transaction_date for r in rows} == {dt.date(2024, 6, 15)}
+    broken = [(f"DailySales_20241506_{n}.csv", f"{HEADER}\n{row.format(text)}\n") for n, text in enumerate(["2147483648", " 7", "7a", ""])]
+    assert {r.outcome for r in outcomes(spark, broken).values()} == {"failed"}
+
+
+def test_xml_endings_in_documents_with_a_plain_start(spark):
+    sale = '<transaction date="20240615" resellerId="1"><transactionId>0</transactionId></transaction>'
+    start = '<?xml version="1.0"?>\n<transactions>'
+    good = [f"{start}{sale}</transactions>\n", f"{start}{sale}</transactions\n>", f"{start}<!-- </transactions> -->{sale}</transactions>", f"{start}{sale}</transactions><?end?>"]
+    bad = [f"{start}{sale}</transactions>{sale}", f"{start}</transactions>{start[22:]}{sale}</transactions>", f"<transactions/>{start[22:]}{sale}</transactions>", f"{start}{sale}"]
+    got = xml_feed_files(files(spark, [(f"{n}.xml", text) for n, text in enumerate(good + bad)])).collect()
+    assert [r.well_formed for r in sorted(got, key=lambda r: r.imported_file)] == [True] * 4 + [False] * 4
